@@ -1,0 +1,54 @@
+"""CSV text as arrays of records and cells.
+
+Spark's CSV source applies one column order to all the files of a read and numbers no records.
+Tracking files each have their own header order, so they are split here, one file per row.
+
+The dialect: commas; LF or CRLF; blank lines are no records; a cell that starts with a double quote
+may hold commas, line breaks and doubled quotes; a backslash is ordinary. All quantifiers are
+possessive, which keeps matching linear and off the stack however long a cell is.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pitchlake.functions.columns import ColumnOrName, as_column
+
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_QUOTED = r'"(?:[^"]++|"")*+"?+'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n]){_QUOTED}|")++'
+_CELL = rf",((?:{_QUOTED})?+[^,]*+)"
+
+
+def _without_mark(text: ColumnOrName) -> Column:
+    text = as_column(text)
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def split_records(text: ColumnOrName) -> Column:
+    """The records of a file, the header included, each as written."""
+    return F.regexp_extract_all(_without_mark(text), F.lit(_RECORD), 0)
+
+
+def nth_record(text: ColumnOrName, index: int) -> Column:
+    """One record, 0 being the header, without splitting the rest; empty if there is none."""
+    regex = rf"\A[\r\n]*+(?:{_RECORD}[\r\n]++){{{index}}}+({_RECORD})"
+    return F.regexp_extract(_without_mark(text), regex, 1)
+
+
+def split_cells(record: Column) -> Column:
+    """A record's cells without their quoting. Empty cells, quoted or not, are null."""
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), 1)
+    return F.transform(written, _unquoted)
+
+
+def _unquoted(cell: Column) -> Column:
+    return (
+        F.when(cell == "", None)
+        .when(~cell.startswith('"'), cell)
+        .when(~cell.isin('"', '""'), F.regexp_replace(cell, r'\A"|"("?)', "$1"))
+    )
+
+
+def cell_index(headers: Column, header: Column | str) -> Column:
+    """Where the first of the headers so named stands, counted from 0; -1 if there is none."""
+    return (F.array_position(headers, header) - 1).cast("int")

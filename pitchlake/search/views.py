@@ -1,0 +1,32 @@
+"""The joined rows that the player, game and team searches look through."""
+
+from pyspark.sql import DataFrame
+
+BALLPARK_FIELDS = ("ballpark_id", "ballpark_name", "city", "state_code", "dimensions")
+
+
+def players_with_team(players: DataFrame, teams: DataFrame) -> DataFrame:
+    """Every player, with a ``team_name`` that is null if the team is not known."""
+    return players.join(teams.select("team_id", "team_name"), "team_id", "left")
+
+
+def games_with_teams(games: DataFrame, teams: DataFrame, how: str = "inner") -> DataFrame:
+    """Games with ``home_team_name`` and ``visiting_team_name``."""
+    for side in ("home", "visiting"):
+        names = teams.select("team_id", "team_name").toDF(f"{side}_team_id", f"{side}_team_name")
+        games = games.join(names, f"{side}_team_id", how)
+    return games
+
+
+def games_with_names(
+    games: DataFrame, teams: DataFrame, ballparks: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Games with their team and ballpark names; by default only those whose ids all match."""
+    parks = ballparks.select("ballpark_id", "ballpark_name")
+    return games_with_teams(games, teams, how).join(parks, "ballpark_id", how)
+
+
+def teams_with_ballpark(teams: DataFrame, ballparks: DataFrame) -> DataFrame:
+    """The teams that have a home ballpark, with its ``BALLPARK_FIELDS``."""
+    linked = teams.withColumnRenamed("home_ballpark_id", "ballpark_id")
+    return linked.join(ballparks.select(*BALLPARK_FIELDS), "ballpark_id")
