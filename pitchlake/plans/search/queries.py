@@ -21,7 +21,8 @@ def search_pitches(spark: SparkSession, data_dir: str, **parameters: object) ->
         "date_range_end": "2024-11-30",
         "page": 2,
     }
-    return single.search_pitches(load_table(spark, data_dir, "pitches"), **parameters or saved)
+    pitches = load_table(spark, data_dir, "pitches")
+    return exports.compact(single.search_pitches(pitches, **parameters or saved))
 
 
 def search_players(spark: SparkSession, data_dir: str, **parameters: object) -> DataFrame:
