@@ -1,5 +1,6 @@
 """Helpers for composing column expressions."""
 
+import json
 import operator
 from collections.abc import Callable, Iterable
 from functools import reduce
@@ -25,6 +26,11 @@ def all_present(*values: ColumnOrName) -> Column:
     return all_of(F.isnotnull(value) for value in values)
 
 
+def constant_array(values: Iterable[str | int], element_type: str) -> Column:
+    """An array literal that is typed even when empty, and is one node of the plan at any length."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once.
 

@@ -1,14 +1,11 @@
-"""Numbers: finiteness, strict parsing and whole-number division."""
+"""Numbers: finiteness and whole-number division."""
 
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitchlake.functions.columns import ColumnOrName, all_of, as_column, let
-from pitchlake.functions.text import matches_whole
-
-_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+from pitchlake.functions.columns import ColumnOrName, all_of, as_column
 
 
 def is_finite(*values: ColumnOrName) -> Column:
@@ -24,13 +21,3 @@ def finite(value: ColumnOrName) -> Column:
 def ceil_div(dividend: Column, divisor: Column | int) -> Column:
     """Division of whole numbers that are not negative, rounded up."""
     return F.call_function("div", dividend + divisor - 1, F.lit(divisor))
-
-
-def parse_double(text: Column) -> Column:
-    """A finite decimal number, else null. A plain cast would also take '1d', '0x1p3' or 'inf'."""
-    return F.when(matches_whole(text, _DECIMAL), let(text.try_cast("double"), finite))
-
-
-def parse_int(text: Column) -> Column:
-    """A decimal number that is whole and fits 32 bits, such as '1' or '1.0', else null."""
-    return let(parse_double(text), lambda number: F.when(number % 1 == 0, number.try_cast("int")))

@@ -7,6 +7,7 @@ from pyspark.ml.feature import IndexToString, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.functions.columns import constant_array
 from pitchlake.functions.numbers import is_finite
 from pitchlake.models import training
 from pitchlake.models.training import pieces
@@ -32,7 +33,7 @@ def predict_pitch_types(pitches: DataFrame, test_from: date, folder: str) -> Dat
     )
     examples = training.with_split(examples, test_from)
     types = sorted(distinct_values(examples.where(F.col("split") == "train"), "label"))
-    type_index = F.array_position(F.lit(types).cast("array<string>"), F.col("label")) - 1
+    type_index = F.array_position(constant_array(types, "string"), F.col("label")) - 1
     features = [
         *pieces("rel_speed", 65, 85, 105),
         *pieces("spin_rate", 600, 2000, 3400),
@@ -57,9 +58,12 @@ def predict_pitch_types(pitches: DataFrame, test_from: date, folder: str) -> Dat
 
 def cluster_shapes(pitches: DataFrame, clusters: int = 7, seed: int = 1) -> DataFrame:
     """Each measured pitch's ``cluster_id``, by k-means on its standardized shape."""
-    shapes = pitches.where(is_finite(*_READINGS)).withColumn("arm_side_break", F.expr(_ARM_SIDE_BREAK))
-    shapes = shapes.select(*PITCH_KEY, *_SHAPE)
-    if shapes.isEmpty():
+    shapes = (
+        pitches.where(is_finite(*_READINGS))
+        .withColumn("arm_side_break", F.expr(_ARM_SIDE_BREAK))
+        .select(*PITCH_KEY, *_SHAPE)
+    )
+    if not any(shapes.agg(*(F.min(name) < F.max(name) for name in _SHAPE)).first()):
         return shapes.withColumn("cluster_id", F.lit(0))
     vectors = VectorAssembler(inputCols=_SHAPE, outputCol="shape").transform(shapes)
     scaler = StandardScaler(inputCol="shape", outputCol="features", withMean=True)

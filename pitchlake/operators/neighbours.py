@@ -13,9 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.functions.columns import constant_array
 from pitchlake.operators.joins import join_summary
 from pitchlake.operators.ordering import first_rows, number_rows
-from pitchlake.session import materialize
+from pitchlake.session import materialize, spread
 from pitchlake.sources.tables import distinct_values
 
 # Cells at level n are 2**n wide. Points outside this span of scales cost time, never accuracy.
@@ -40,6 +41,7 @@ def nearest_neighbours(
     wanted = count + 1
     targets = (
         first_rows(points, ["group", "site"], ["key"], wanted)
+        .transform(spread)
         .select("group", "key", "site", _z_order(axes).alias("curve"))
         .transform(number_rows, ["group", "curve", "site", "key"], "position")
     )
@@ -86,6 +88,7 @@ def _search_radii(targets: DataFrame, axes: range, wanted: int) -> DataFrame:
     return (
         targets.groupBy("group", "site")
         .agg(F.min("position").alias("position"))
+        .transform(spread)
         .withColumn("position", F.explode(nearby))
         .join(others, ["group", "position"])
         .groupBy("group", "site")
@@ -97,10 +100,10 @@ def _search_radii(targets: DataFrame, axes: range, wanted: int) -> DataFrame:
 def _within_radius(radii: DataFrame, targets: DataFrame, axes: range) -> DataFrame:
     """Each site's targets within its radius. It looks into at most three cells along an axis."""
     level, radius = F.col("level"), F.col("radius")
-    levels = F.lit(distinct_values(radii, "level")).cast("array<bigint>")
-    grids = targets.selectExpr("group", "key AS neighbour", "site AS other_site")
+    levels = constant_array(distinct_values(radii, "level"), "bigint")
+    grids = spread(targets.selectExpr("group", "key AS neighbour", "site AS other_site"))
     grids = grids.withColumn("level", F.explode(levels))
-    probes = radii
+    probes = spread(radii)
     for axis in axes:
         centre = F.col("site")[axis]
         cells = F.sequence(_cell(centre - radius, level), _cell(centre + radius, level))

@@ -6,9 +6,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.functions.columns import ColumnOrName
+from pitchlake.functions.columns import ColumnOrName, constant_array
 from pitchlake.operators.joins import join_summary
-from pitchlake.session import checkpoint
+from pitchlake.session import checkpoint, spread
 
 # Up to this depth a page is cheaper to find with a top-k per task than with a full sort.
 TOP_K_DEPTH = 10_000
@@ -41,7 +41,7 @@ def number_rows(
     sliced = sort_into_slices(rows, order_by)
     sizes = dict(sliced.groupBy("slice").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[F.col("slice")]
+    start = constant_array(starts, "bigint")[F.col("slice")]
     return sliced.withColumn(into, start + F.col("slice_row")).drop("slice", "slice_row")
 
 
@@ -81,6 +81,7 @@ def take_ranges(
     return (
         join_summary(ranges, extents, [group])
         .where(F.col("first_rank") <= F.col("total"))
+        .transform(spread)
         .withColumn("rank", F.explode(F.sequence("first_rank", F.least("last_rank", "total"))))
         .withColumn("_position", F.col("_before") + F.col("rank"))
         .join(numbered.drop(group), "_position")

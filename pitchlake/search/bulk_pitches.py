@@ -12,78 +12,43 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.functions.columns import all_present, once_per_row
+from pitchlake.functions.columns import all_present, constant_array
 from pitchlake.functions.ids import fingerprint
 from pitchlake.functions.numbers import ceil_div
 from pitchlake.operators.joins import join_summary
 from pitchlake.operators.ordering import take_ranges
-from pitchlake.search.endpoints import PITCH_SEARCH, pitch_ordering
+from pitchlake.search.endpoints import PITCH_SEARCH, PITCH_SORT_COLUMNS, pitch_ordering
 from pitchlake.search.requests import valid_requests
 from pitchlake.session import materialize
 from pitchlake.sources.tables import distinct_values
 
-SORT_COLUMNS = ("game_id", "pitch_number", "pitch_date", "pitch_time")
+_DATE_RANGE = ["date_range_start", "date_range_end"]
 
 
 def count_pitch_matches(requests: DataFrame, pitches: DataFrame) -> DataFrame:
     """The ``total`` of matches and the ``pages`` of each valid pitch search."""
-    total = F.aggregate("days", F.lit(0).cast("bigint"), lambda so_far, day: so_far + day["count"])
-    return (
-        _with_matching_days(_PitchSearches(requests, pitches))
-        .withColumn("total", F.coalesce(total, F.lit(0)))
-        .select("request_id", "total", ceil_div(F.col("total"), F.col("limit")).alias("pages"))
-    )
+    requests = _with_criteria(requests)
+    days = _matches_per_day(_offers(pitches, requests), requests)
+    pages = ceil_div(F.col("total"), F.col("limit")).alias("pages")
+    return _with_totals(requests, days).select("request_id", "total", pages)
 
 
 def answer_pitch_searches(requests: DataFrame, pitches: DataFrame) -> DataFrame:
-    """The page of each valid pitch search: every ``place`` on it, with that pitch's sort columns."""
-    searches = _PitchSearches(requests, pitches)
-    ranges = materialize(_ranges_within_days(_with_matching_days(searches)))
+    """The page of each valid pitch search: every ``place`` on it, with the pitch's sort columns."""
+    requests = _with_criteria(requests)
+    offers = _offers(pitches, requests)
+    days = materialize(_matches_per_day(offers, requests))
+    ranges = materialize(_ranges_within_days(_with_totals(requests, days), days))
+
     wanted_days = ranges.select("criteria", "pitch_date", "descending", "day_id").distinct()
-    matches = join_summary(searches.pitches, wanted_days, ["criteria", "pitch_date"])
+    matches = join_summary(offers, wanted_days, ["criteria", "pitch_date"])
     found = take_ranges(
-        matches.select("day_id", "descending", *SORT_COLUMNS),
+        matches.select("day_id", "descending", *PITCH_SORT_COLUMNS),
         ranges.select("request_id", "day_id", "earlier", "first_rank", "last_rank"),
         "day_id",
         pitch_ordering(F.col("descending")),
     )
-    place = F.col("earlier") + F.col("rank")
-    return found.select("request_id", place.alias("place"), *SORT_COLUMNS)
-
-
-class _PitchSearches:
-    """The valid ``requests`` and the ``pitches``, both with the ``criteria`` to join them on.
-
-    A combination of filters is a bit set over the thirteen filters, so at most 8,192 are collected.
-    """
-
-    def __init__(self, requests: DataFrame, pitches: DataFrame):
-        filters = PITCH_SEARCH.filters
-        given = [F.col("given")[rule.name].alias(rule.name) for rule in filters]
-        self.requests = materialize(
-            valid_requests(requests, PITCH_SEARCH)
-            .select(
-                "*",
-                "given.limit",
-                "given.date_range_start",
-                "given.date_range_end",
-                F.struct(*given).alias("criteria"),
-                _presence(given).alias("combination"),
-            )
-            .drop("given")
-        )
-        in_use = F.lit(distinct_values(self.requests, "combination")).cast("array<int>")
-        combination = F.col("combination")
-        criteria = (
-            F.when(F.getbit(combination, F.lit(bit)) == 1, rule.subject).alias(rule.name)
-            for bit, rule in enumerate(filters)
-        )
-        self.pitches = (
-            pitches.withColumn("present", _presence([rule.subject for rule in filters]))
-            .withColumn("combination", F.explode(in_use))
-            .where(combination.bitwiseAND(F.col("present")) == combination)
-            .select(F.struct(*criteria).alias("criteria"), *SORT_COLUMNS)
-        )
+    return found.selectExpr("request_id", "earlier + rank AS place", *PITCH_SORT_COLUMNS)
 
 
 def _presence(values: list[Column]) -> Column:
@@ -92,41 +57,70 @@ def _presence(values: list[Column]) -> Column:
     return reduce(operator.add, bits)
 
 
-def _with_matching_days(searches: _PitchSearches) -> DataFrame:
-    """Give each request the ``days`` on which it has matches, in order; null if it has none.
+def _with_criteria(requests: DataFrame) -> DataFrame:
+    """The valid requests, with their filters' values as ``criteria`` and their ``combination``."""
+    given = [F.col("given")[rule.name].alias(rule.name) for rule in PITCH_SEARCH.filters]
+    return materialize(
+        valid_requests(requests, PITCH_SEARCH)
+        .withColumns({name: F.col("given")[name] for name in ("limit", *_DATE_RANGE)})
+        .withColumns({"criteria": F.struct(*given), "combination": _presence(given)})
+        .drop("given")
+    )
+
+
+def _offers(pitches: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each pitch once per combination in use for which it has values, with those as ``criteria``.
 
-    Each has its ``count`` of matches and the number ``before`` it, regardless of any date range.
-    The window and the array have one entry per day, however many pitches there are.
+    A combination is a bit set over thirteen filters, so at most 8,192 are collected.
     """
-    in_order = Window.partitionBy("criteria").orderBy(F.asc_nulls_last("pitch_date"))
-    calendars = (
-        searches.pitches.groupBy("criteria", "pitch_date")
+    filters, combination = PITCH_SEARCH.filters, F.col("combination")
+    in_use = constant_array(distinct_values(requests, "combination"), "int")
+    criteria = (
+        F.when(F.getbit(combination, F.lit(bit)) == 1, rule.subject).alias(rule.name)
+        for bit, rule in enumerate(filters)
+    )
+    return (
+        pitches.withColumn("present", _presence([rule.subject for rule in filters]))
+        .withColumn("combination", F.explode(in_use))
+        .where(combination.bitwiseAND(F.col("present")) == combination)
+        .select(F.struct(*criteria).alias("criteria"), *PITCH_SORT_COLUMNS)
+    )
+
+
+def _matches_per_day(offers: DataFrame, requests: DataFrame) -> DataFrame:
+    """For the criteria asked for, each day's ``count`` of matches and the number ``before`` it."""
+    by_day = Window.partitionBy("criteria").orderBy(F.asc_nulls_last("pitch_date"))
+    return (
+        offers.groupBy("criteria", "pitch_date")
         .count()
-        .join(searches.requests, "criteria", "left_semi")
-        .withColumn("before", F.sum("count").over(in_order) - F.col("count"))
-        .groupBy("criteria")
-        .agg(F.sort_array(F.collect_list(F.struct("before", "count", "pitch_date"))).alias("days"))
+        .join(requests.select("criteria").distinct(), "criteria", "left_semi")
+        .withColumn("before", F.sum("count").over(by_day) - F.col("count"))
     )
-    start, end = F.col("date_range_start"), F.col("date_range_end")
-    in_range = F.filter("days", lambda day: day["pitch_date"].between(start, end))
-    days = F.when(all_present(start, end), in_range).otherwise(F.col("days"))
-    joined = join_summary(searches.requests, calendars, ["criteria"], "left")
-    return joined.withColumn("days", once_per_row(days))
 
 
-def _ranges_within_days(requests: DataFrame) -> DataFrame:
-    """Cut each request's page into one range of ranks per day that holds a part of it."""
+def _with_totals(requests: DataFrame, days: DataFrame) -> DataFrame:
+    """Add the ``total`` of matches, and how many more its date range has ``passed_over``."""
+    search = ["criteria", *_DATE_RANGE]
+    in_range = ~all_present(*_DATE_RANGE) | F.col("pitch_date").between(*map(F.col, _DATE_RANGE))
+    totals = (
+        requests.select(*search)
+        .distinct()
+        .transform(join_summary, days, ["criteria"])
+        .where(in_range)
+        .groupBy(*search)
+        .agg(F.sum("count").alias("total"), F.min("before").alias("passed_over"))
+    )
+    return join_summary(requests, totals, search, "left").fillna({"total": 0})
+
 
-    def share(day: Column) -> Column:
-        earlier = day["before"] - F.get("days", 0)["before"]
-        return F.struct(
-            day["pitch_date"].alias("pitch_date"),
-            earlier.alias("earlier"),
-            F.greatest(F.col("first_place") - earlier, F.lit(1)).alias("first_rank"),
-            F.least(F.col("last_place") - earlier, day["count"]).alias("last_rank"),
-        )
-
-    shares = F.filter(F.transform("days", share), lambda s: s["first_rank"] <= s["last_rank"])
-    return requests.select("request_id", "criteria", "descending", F.inline(shares)).withColumn(
-        "day_id", fingerprint("criteria", "pitch_date", "descending")
+def _ranges_within_days(requests: DataFrame, days: DataFrame) -> DataFrame:
+    """Cut each request's page into one range of ranks per day that holds a part of it."""
+    earlier = F.col("earlier")
+    return (
+        join_summary(requests, days, ["criteria"])
+        .withColumn("earlier", F.col("before") - F.col("passed_over"))
+        .withColumn("first_rank", F.greatest(F.col("first_place") - earlier, F.lit(1)))
+        .withColumn("last_rank", F.least(F.least("last_place", "total") - earlier, "count"))
+        .where(F.isnotnull("passed_over") & (F.col("first_rank") <= F.col("last_rank")))
+        .withColumn("day_id", fingerprint("criteria", "pitch_date", "descending"))
     )

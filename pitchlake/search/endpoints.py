@@ -21,6 +21,8 @@ from pitchlake.functions.text import like_pattern
 
 MAX_LIMIT = 1000
 
+PITCH_SORT_COLUMNS = ("game_id", "pitch_number", "pitch_date", "pitch_time")
+
 _PAGING = {
     "page": WholeNumber(1),
     "limit": WholeNumber(1, MAX_LIMIT),

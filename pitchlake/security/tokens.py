@@ -39,7 +39,7 @@ def decrypt_tokens(requests: DataFrame, key: bytes) -> DataFrame:
     if len(key) != _KEY_BYTES:
         raise ValueError(f"the token key must be {_KEY_BYTES} bytes long")
     secret = requests.sparkSession.createDataFrame(pa.table({"key": [key]})).scalar()
-    sealed = F.when(matches_whole("token", _TOKEN), F.unhex(F.translate("token", ":", "")))
+    sealed = F.when(matches_whole("token", _TOKEN), F.unhex(F.replace("token", F.lit(":"))))
     opened = F.try_aes_decrypt(sealed, secret, F.lit("CBC"), F.lit("PKCS")).cast("string")
     return (
         requests.withColumn("plain_text", F.try_validate_utf8(opened))

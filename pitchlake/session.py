@@ -39,6 +39,14 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly ahead of a step that multiplies them.
+
+    Spark sizes tasks by their input bytes, so it would leave a large fan-out to very few.
+    """
+    return rows.repartition(parallelism(rows.sparkSession))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

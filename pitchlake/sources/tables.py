@@ -15,8 +15,12 @@ _WHOLE_TABLE = "edition"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the input table ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    """Read the input table ``<data_dir>/<name>.parquet``, or a warehouse's ``<data_dir>/<name>``."""
+    path = f"{data_dir}/{name}"
+    if not path_exists(spark, path):
+        path += ".parquet"
+    stored = spark.read.schema(ddl(TABLES[name])).parquet(path)
+    return stored.drop(*stored.columns[len(TABLES[name]) :])
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -33,6 +37,11 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that it drops any join with it."""
+    return spark.createDataFrame([], ddl(schema)).limit(0)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -62,8 +71,7 @@ class Table:
         """The stored rows; none if nothing has been written yet."""
         if path_exists(self.spark, self.path):
             return self.spark.read.schema(ddl(self.schema)).parquet(self.path).drop(_WHOLE_TABLE)
-        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items())
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        return no_rows(self.spark, self.schema)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of only those top-level partitions that ``rows`` fall into."""

@@ -7,9 +7,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pitchlake import schemas
+from pitchlake.functions.columns import constant_array
 
-# How a cell is read. A "tag" is text in which the placeholders 'Undefined' and 'nan' mean null.
-CELL_TYPES = ("string", "tag", "date", "int", "double")
+# The ways to read a cell, with the type of the value. In a "tag", 'Undefined' and 'nan' mean null.
+CELL_TYPES = {"string": "string", "tag": "string", "date": "date", "int": "int", "double": "double"}
 
 _FIELDER_LABELS = dict(
     zip(schemas.FIELDERS, ("1B", "2B", "3B", "SS", "LF", "CF", "RF"), strict=True)
@@ -69,6 +70,11 @@ class FileLayout:
         """The fields of one type, in the order of that type's array."""
         return [field for field in self.fields if self.cell_type(field) == cell_type]
 
+    @property
+    def headers_by_type(self) -> dict[str, list[str]]:
+        """The headers of each type's fields."""
+        return {name: list(map(header_of, self.fields_of(name))) for name in CELL_TYPES}
+
     def value_sql(self, field: str, parsed: str = "parsed") -> str:
         """SQL for the field's value in a parsed record."""
         cell_type = self.cell_type(field)
@@ -105,20 +111,14 @@ POSITIONING_FILE = FileLayout(
     roles=tuple(Role(name, f"{name}_name", "pitcher_team_code") for name in schemas.FIELDERS),
 )
 
+LAYOUTS = (PITCH_FILE, POSITIONING_FILE)
+
 
 def by_kind(choice: Callable[[FileLayout], Column]) -> Column:
     """``choice(layout)`` for the layout of the row's ``file_kind``; null for other files."""
-    kind = F.col("file_kind")
-    return F.when(kind == PITCH_FILE.kind, choice(PITCH_FILE)).when(
-        kind == POSITIONING_FILE.kind, choice(POSITIONING_FILE)
-    )
-
-
-def needed_headers(cell_type: str | None = None) -> Column:
-    """The headers that the row's ``file_kind`` needs: all of them, or those of one cell type."""
+    return F.coalesce(*(F.when(F.col("file_kind") == each.kind, choice(each)) for each in LAYOUTS))
 
-    def headers(layout: FileLayout) -> Column:
-        fields = layout.fields_of(cell_type) if cell_type else layout.fields
-        return F.split(F.lit(",".join(map(header_of, fields))), ",")
 
-    return by_kind(headers)
+def needed_headers() -> Column:
+    """The headers that the row's ``file_kind`` needs."""
+    return by_kind(lambda layout: constant_array(map(header_of, layout.fields), "string"))

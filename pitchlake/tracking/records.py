@@ -1,23 +1,27 @@
-"""Parsing of tracking files into typed records, with a reason for each record that is refused.
+"""Tracking files as typed records, with a reason for each record that is refused.
 
-A file holds one game, so it is parsed where it is read, within its own row, and nothing is
-shuffled. The work spreads over the cluster file by file.
+A file holds one game, so it is parsed by the task that reads it and nothing is shuffled. The work
+spreads over the cluster file by file.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.columns import let, once_per_row
-from pitchlake.functions.csv_cells import cell_index, nth_record, split_cells, split_records
-from pitchlake.functions.numbers import parse_double, parse_int
-from pitchlake.functions.text import unless_blank, unless_undefined
-from pitchlake.functions.times import parse_date
-from pitchlake.schemas import Schema
-from pitchlake.tracking.layouts import CELL_TYPES, FileLayout, needed_headers
+from pitchlake.schemas import Schema, ddl
+from pitchlake.tracking import csv_batches
+from pitchlake.tracking.layouts import CELL_TYPES, LAYOUTS, FileLayout, needed_headers
 from pitchlake.tracking.names import OTHER_KIND
 
-REFUSED_RECORDS: Schema = {
-    "file_key": "string",
+# Executors then need no copy of this package.
+cloudpickle.register_pickle_by_value(csv_batches)
+
+_OUTLINE: Schema = {"headers": "array<string>", "first_record": "array<string>", "first_date": "string"}
+
+_VERDICT: Schema = {
     "record_number": "int",
     "reason": "string",
     "bad_headers": "string",
@@ -25,50 +29,36 @@ REFUSED_RECORDS: Schema = {
     "cells": "array<string>",
 }
 
-# The cell types in which a cell can be invalid, with the parser of each.
-_STRICT_PARSERS = {"date": parse_date, "int": parse_int, "double": parse_double}
+REFUSED_RECORDS: Schema = {"file_key": "string", **_VERDICT}
 
 
-def with_headers(files: DataFrame) -> DataFrame:
-    """The classified pitch and positioning files, with ``headers`` and ``missing_headers``."""
-    return (
-        files.where(F.col("file_kind") != OTHER_KIND)
-        .withColumn("headers", once_per_row(split_cells(nth_record("csv_text", 0))))
-        .withColumn("missing_headers", F.array_except(needed_headers(), "headers"))
-    )
+def outline_files(files: DataFrame) -> DataFrame:
+    """The classified pitch and positioning files, each with what its first lines say.
 
-
-def body_records() -> Column:
-    """The records of ``csv_text`` that follow its header."""
-    return F.filter(split_records("csv_text"), lambda _, index: index > 0)
+    In place of the text come ``headers``, ``missing_headers``, the cells of the ``first_record``
+    and the ``first_date`` cell that is not blank.
+    """
+    outlines = _map_texts(files, csv_batches.outline_files, _OUTLINE)
+    return outlines.withColumn("missing_headers", F.array_except(needed_headers(), "headers"))
 
 
 def parse_records(files: DataFrame) -> DataFrame:
     """One row per record of the classified files that have all the headers their kind needs.
 
-    Rows keep their file's columns except the text, and gain ``headers``, ``record_number``,
-    ``pitch_number``, ``parsed`` (see :class:`FileLayout`) and ``reason``, which is null for a
-    record that can be loaded and otherwise the first of:
+    Rows keep their file's columns except the text, and gain ``record_number``, ``pitch_number``,
+    ``parsed`` (see :class:`FileLayout`) and ``reason``, which is null for a record that can be
+    loaded and otherwise the first of:
 
     - 'bad_value': a number or date cell is invalid; ``bad_headers`` names those cells.
     - 'no_pitch_number': the pitch number is blank.
     - 'superseded': a later sound record of the file has the same pitch number.
 
-    A refused record also has its original ``cells``.
+    A refused record also has its original ``cells`` and their ``headers``.
     """
-
-    def indexes_of(cell_type: str) -> Column:
-        found = F.transform(needed_headers(cell_type), lambda h: cell_index(F.col("headers"), h))
-        return found.alias(cell_type)
-
-    records = F.transform(body_records(), lambda line, index: _parse_line(line, index + 1))
-    return (
-        with_headers(files)
-        .where(F.size("missing_headers") == 0)
-        .withColumn("indexes", F.struct(*map(indexes_of, CELL_TYPES)))
-        .select("*", F.inline(let(F.sort_array(records), _with_reasons)))
-        .drop("csv_text", "missing_headers", "indexes")
-    )
+    needed = {layout.kind: layout.headers_by_type for layout in LAYOUTS}
+    arrays = ", ".join(f"`{name}`: array<{data_type}>" for name, data_type in CELL_TYPES.items())
+    record = {**_VERDICT, "pitch_number": "int", "parsed": f"struct<{arrays}>"}
+    return _map_texts(files, partial(csv_batches.parse_files, needed_by_kind=needed), record)
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -83,79 +73,12 @@ def refused(records: DataFrame) -> DataFrame:
 
 def read_records(files: DataFrame, layout: FileLayout) -> DataFrame:
     """The accepted records of the classified files of one kind, with a typed column per field."""
-    records = accepted(parse_records(files.where(F.col("file_kind") == layout.kind)))
+    of_kind = files.where(F.col("file_kind") == layout.kind)
+    records = accepted(parse_records(of_kind.select("file_key", "file_kind", "csv_text")))
     fields = (f"{layout.value_sql(field)} AS {field}" for field in layout.fields)
     return records.selectExpr("file_key", "record_number", *fields)
 
 
-def _parse_line(line: Column, record_number: Column) -> Column:
-    """A record, led by its pitch number if it is sound, so that sorting brings repeats together."""
-
-    def record(parsed: Column, bad_headers: Column) -> Column:
-        pitch_number = F.get(parsed["int"], cell_index(needed_headers("int"), "PitchNo"))
-        return F.struct(
-            F.when(F.size(bad_headers) == 0, pitch_number).alias("pitch_number"),
-            record_number.alias("record_number"),
-            bad_headers.alias("bad_headers"),
-            parsed.alias("parsed"),
-            line.alias("line"),
-        )
-
-    def parse(cells: Column) -> Column:
-        return let(
-            _typed_values(cells),
-            lambda parsed: let(_invalid_headers(cells, parsed), lambda bad: record(parsed, bad)),
-        )
-
-    return let(let(split_cells(line), _needed_cells), parse)
-
-
-def _needed_cells(cells: Column) -> Column:
-    """The needed cells by type, in layout order. Numbers and dates lose spaces and blanks."""
-
-    def of_type(cell_type: str) -> Column:
-        picked = F.transform(F.col("indexes")[cell_type], lambda index: F.get(cells, index))
-        if cell_type in _STRICT_PARSERS:
-            picked = F.transform(picked, lambda cell: unless_blank(F.trim(cell)))
-        return picked.alias(cell_type)
-
-    return F.struct(*map(of_type, CELL_TYPES))
-
-
-def _typed_values(cells: Column) -> Column:
-    parsers = {"tag": unless_undefined, **_STRICT_PARSERS}
-    return F.struct(
-        cells["string"].alias("string"),
-        *(F.transform(cells[name], parser).alias(name) for name, parser in parsers.items()),
-    )
-
-
-def _invalid_headers(cells: Column, parsed: Column) -> Column:
-    def of_type(cell_type: str) -> Column:
-        return F.filter(
-            needed_headers(cell_type),
-            lambda _, index: parsed[cell_type][index].isNull() & cells[cell_type][index].isNotNull(),
-        )
-
-    return F.concat(*map(of_type, _STRICT_PARSERS))
-
-
-def _with_reasons(records: Column) -> Column:
-    """Judge a file's records, which are sorted by pitch number and then by record number."""
-
-    def judged(record: Column, index: Column) -> Column:
-        invalid = F.size(record["bad_headers"]) > 0
-        reason = (
-            F.when(invalid, "bad_value")
-            .when(record["pitch_number"].isNull(), "no_pitch_number")
-            .when(F.get(records, index + 1)["pitch_number"] == record["pitch_number"], "superseded")
-        )
-        bad_headers = F.array_join(F.sort_array(record["bad_headers"]), ",")
-        return F.struct(
-            *(record[name].alias(name) for name in ("record_number", "pitch_number", "parsed")),
-            reason.alias("reason"),
-            F.when(invalid, bad_headers).alias("bad_headers"),
-            F.when(reason.isNotNull(), split_cells(record["line"])).alias("cells"),
-        )
-
-    return F.transform(records, judged)
+def _map_texts(files: DataFrame, function: Callable, added: Schema) -> DataFrame:
+    kept = dict(files.drop("csv_text").dtypes)
+    return files.where(F.col("file_kind") != OTHER_KIND).mapInArrow(function, ddl(kept | added))

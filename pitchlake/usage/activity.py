@@ -57,20 +57,23 @@ def visits(facts: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("user_id").orderBy("slot")
     continues = F.col("first_at") <= F.lag("last_at").over(in_order) + F.lit(VISIT_GAP)
-    starts = (
+    later_slots = (
         facts.groupBy("user_id", "slot")
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_at")))
-        .select("user_id", "slot", F.max("opens_at").over(in_order).alias("started_at"))
+        .withColumn("opening", F.when(continues, None).otherwise(F.col("slot")))
+        .select("user_id", "slot", F.max("opening").over(in_order).alias("first_slot"))
+        .where(F.col("first_slot") < F.col("slot"))
     )
     return (
-        join_summary(facts, starts, ["user_id", "slot"])
-        .groupBy("user_id", "started_at")
+        facts.join(later_slots, ["user_id", "slot"], "left")
+        .groupBy("user_id", F.coalesce("first_slot", "slot").alias("visit"))
         .agg(
+            F.min("first_at").alias("started_at"),
             F.max("last_at").alias("ended_at"),
             F.sum("launches").alias("launches"),
             F.count_distinct("widget_id").alias("widget_count"),
         )
+        .drop("visit")
     )
 
 
