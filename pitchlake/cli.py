@@ -59,7 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", help="a name from 'list'")
     run.add_argument("--data", required=True, help="folder of input tables, or a warehouse")
     run.add_argument("--set", **repeated, metavar="NAME=VALUE", help="a parameter of the query")
-    run.add_argument("--save", metavar="FOLDER", help="write the result as Parquet, not to the screen")
+    run.add_argument(
+        "--save", metavar="FOLDER", help="write the result as Parquet, not to the screen"
+    )
 
     ingest = command("ingest", _ingest)
     ingest.add_argument("--landing", required=True, help="root of the YYYY/MM/DD/CSV folders")
@@ -70,7 +72,9 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--url", required=True, help="JDBC address")
     database.add_argument("--warehouse", required=True)
     database.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
-    database.add_argument("--table", **repeated, metavar="OURS=THEIRS", help="a differing table name")
+    database.add_argument(
+        "--table", **repeated, metavar="OURS=THEIRS", help="a differing table name"
+    )
     database.add_argument("--slices", type=int, default=Database.slices, help="id ranges per table")
     return parser
 

@@ -9,8 +9,8 @@ from pitchlake.functions.times import parse_date
 from pitchlake.league.feeds import ENTRY_ORDER, REFUSALS, read_bodies, read_entries, record_refusals
 from pitchlake.operators.joins import keep_last
 from pitchlake.operators.ordering import sort_into_slices
+from pitchlake.operators.staging import checkpoint
 from pitchlake.operators.windows import previous_value, running_sum
-from pitchlake.session import checkpoint
 from pitchlake.sources.tables import Table
 
 _BODY = "struct<games: variant, schedule: variant>"
@@ -47,7 +47,7 @@ _STORED_SCORES = {
 
 
 def scoreboard_entries(documents: DataFrame) -> DataFrame:
-    """Every game entry of every scoreboard fetch, flat and typed, or with a ``reason`` to refuse it.
+    """Every game entry of every fetch, flat and typed, or with a ``reason`` to refuse it.
 
     A body lists its games in ``games``, even if that is empty, or else in ``schedule.game``, which
     is an array or a single object. One bad entry never costs the others in its body.
@@ -65,7 +65,7 @@ def scoreboard_entries(documents: DataFrame) -> DataFrame:
 
 
 def latest_scores(documents: DataFrame) -> DataFrame:
-    """Each game's state in its newest accepted entry, with that fetch's time as ``last_updated``."""
+    """Each game's state in its newest accepted entry, with its fetch time as ``last_updated``."""
     return _as_scores(_newest(_accepted(scoreboard_entries(documents))))
 
 

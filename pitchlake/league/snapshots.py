@@ -8,7 +8,7 @@ from pitchlake.functions.text import matches_whole
 from pitchlake.functions.times import iso_instant
 from pitchlake.league.feeds import read_bodies
 from pitchlake.operators.joins import keep_last
-from pitchlake.session import checkpoint
+from pitchlake.operators.staging import checkpoint
 from pitchlake.sources.objects import write_objects
 
 # The name under which the site looks for each feed's documents.
@@ -21,14 +21,13 @@ def season_snapshots(documents: DataFrame, feed: str) -> DataFrame:
     The document is the body with the top-level members ``year`` and ``updatedAt`` set. Its other
     members are carried as variants, so they keep their values and types whatever their shape.
     """
-    latest = keep_last(
-        read_bodies(documents.where(matches_whole("season", "[0-9]{4}")), feed, "map<string, variant>")
-        .where(F.isnotnull("content"))
-        .select("season", "fetched_at", "fetch_id", F.map_entries("content").alias("members")),
-        ["season"],
-        ["fetched_at", "fetch_id"],
-    ).withColumn("updated_at", iso_instant("fetched_at"))
-
+    latest = (
+        read_bodies(documents, feed, "map<string, variant>")
+        .where(matches_whole("season", "[0-9]{4}") & F.isnotnull("content"))
+        .select("season", "fetched_at", "fetch_id", F.map_entries("content").alias("members"))
+        .transform(keep_last, ["season"], ["fetched_at", "fetch_id"])
+        .withColumn("updated_at", iso_instant("fetched_at"))
+    )
     stamps = (
         F.struct(F.lit(name).alias("key"), F.col(column).cast("variant").alias("value"))
         for name, column in (("year", "season"), ("updatedAt", "updated_at"))

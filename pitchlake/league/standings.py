@@ -7,8 +7,8 @@ from pitchlake.functions.columns import all_present
 from pitchlake.operators.joins import join_summary
 from pitchlake.operators.linear import solve_systems
 from pitchlake.operators.ordering import shared_places
-from pitchlake.search.views import games_with_teams
-from pitchlake.session import checkpoint
+from pitchlake.operators.staging import checkpoint
+from pitchlake.views import games_with_teams
 
 _MATCH = ["game_date", "home_team_name", "visiting_team_name"]
 
@@ -107,4 +107,6 @@ def _results(scores: DataFrame) -> DataFrame:
         )
         for own, other in (("home", "visiting"), ("visiting", "home"))
     )
-    return final_games(scores).select(F.year("game_date").alias("season"), F.inline(F.array(*views)))
+    return final_games(scores).select(
+        F.year("game_date").alias("season"), F.inline(F.array(*views))
+    )

@@ -11,8 +11,8 @@ from pitchlake.functions.columns import constant_array
 from pitchlake.functions.numbers import is_finite
 from pitchlake.models import training
 from pitchlake.models.training import pieces
+from pitchlake.operators.staging import distinct_values
 from pitchlake.schemas import PITCH_KEY
-from pitchlake.sources.tables import distinct_values
 from pitchlake.stats.pitchers import has_pitch_type
 
 _READINGS = ["rel_speed", "spin_rate", "induced_vert_break", "horz_break"]

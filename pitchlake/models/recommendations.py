@@ -7,13 +7,13 @@ against every widget, this takes work in proportion to the history.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.times import as_utc
 from pitchlake.operators.joins import join_summary
 from pitchlake.operators.ordering import first_rows, take_ranges
-from pitchlake.session import materialize
+from pitchlake.operators.staging import materialize
 
 _FAVOURITES = 3
 

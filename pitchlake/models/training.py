@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.session import checkpoint
+from pitchlake.operators.staging import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,9 @@ def fit_saved_model(
     if train.isEmpty():
         return None
     names = [f"feature_{index}" for index in range(len(features))]
-    columns = ", ".join(f"double({sql}) AS {name}" for sql, name in zip(features, names, strict=True))
+    columns = ", ".join(
+        f"double({sql}) AS {name}" for sql, name in zip(features, names, strict=True)
+    )
     preparation = [
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
         VectorAssembler(inputCols=names, outputCol="features"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.operators.joins import join_summary
-from pitchlake.session import checkpoint
+from pitchlake.operators.staging import checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:

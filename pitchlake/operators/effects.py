@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.operators.joins import join_summary
-from pitchlake.session import materialize
+from pitchlake.operators.staging import materialize
 
 # Each pass adds four stages to the plan, and all of it is planned again after every stage.
 _PASSES_PER_CUT = 2

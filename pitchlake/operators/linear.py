@@ -5,8 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.session import checkpoint
-from pitchlake.sources.tables import distinct_values
+from pitchlake.operators.staging import checkpoint, distinct_values
 
 # A system with at most this many unknowns is an 8 MB matrix, which one task solves directly.
 DENSE_LIMIT = 1000
@@ -62,8 +61,9 @@ def _conjugate_gradient(terms: DataFrame) -> DataFrame:
         if worst <= _TOLERANCE:
             return state.select(*_UNKNOWN, "value")
         state = state.withColumn("direction", scaled + direction * (size / previous_size))
+        directions = state.selectExpr("system", "unknown AS other", "direction")
         image = (
-            terms.join(state.selectExpr("system", "unknown AS other", "direction"), ["system", "other"])
+            terms.join(directions, ["system", "other"])
             .groupBy(*_UNKNOWN)
             .agg(F.sum(F.col("coefficient") * direction).alias("image"))
         )

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.columns import constant_array
 from pitchlake.operators.joins import join_summary
 from pitchlake.operators.ordering import first_rows, number_rows
-from pitchlake.session import materialize, spread
-from pitchlake.sources.tables import distinct_values
+from pitchlake.operators.staging import distinct_values, materialize, spread
 
 # Cells at level n are 2**n wide. Points outside this span of scales cost time, never accuracy.
 _COARSEST_LEVEL = 12

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import ColumnOrName, constant_array
 from pitchlake.operators.joins import join_summary
-from pitchlake.session import checkpoint, spread
+from pitchlake.operators.staging import checkpoint, spread
 
 # Up to this depth a page is cheaper to find with a top-k per task than with a full sort.
 TOP_K_DEPTH = 10_000
@@ -48,7 +48,7 @@ def number_rows(
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], count: int
 ) -> DataFrame:
-    """The first few rows of each key, by ``place``. Spark also applies the limit before shuffling."""
+    """The first few rows of each key, by ``place``. Spark also limits them before shuffling."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.league import directory, scoreboard, snapshots, standings
+from pitchlake.league import directory, feeds, scoreboard, snapshots, standings
 from pitchlake.session import scratch_folder
 from pitchlake.sources.tables import load_table, load_tables
 from pitchlake.sources.warehouse import Warehouse
 from pitchlake.streaming.scoreboard import ScoreboardStream
-from pitchlake.tracking.reports import with_stored_id
+from pitchlake.views import with_stored_id
 
 
 def seed_league(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -17,8 +17,9 @@ def seed_league(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     directory.seed_league(_documents(spark, data_dir), teams, ballparks, warehouse)
     listing = directory.directory_listing(warehouse.teams.read(), warehouse.ballparks.read())
     stored_ids = teams.select("team_id").union(ballparks.select("ballpark_id")).toDF("id")
+    attributes = ("team_name", "league", "city", "state_code")
     return with_stored_id(listing, stored_ids, "id").select(
-        "entity", "stored_id", "natural_key", "team_name", "league", "city", "state_code", "linked_key"
+        "entity", "stored_id", "natural_key", *attributes, "linked_key"
     )
 
 
@@ -70,6 +71,11 @@ def find_untracked_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.tracking_of_final_games(_scores(spark, data_dir), *tables)
 
 
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each feed answered with something unreadable, month by month."""
+    return feeds.monthly_health(_documents(spark, data_dir))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "feed_documents")
 

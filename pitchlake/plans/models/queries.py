@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.models import outcomes, pitch_shapes, recommendations
 from pitchlake.models.training import write_report
+from pitchlake.operators.staging import materialize
 from pitchlake.plans.defaults import PITCH_MODELS_TEST_FROM as TEST_FROM
 from pitchlake.plans.defaults import SUGGESTIONS_TEST_FROM
-from pitchlake.session import materialize, scratch_folder
+from pitchlake.session import scratch_folder
 from pitchlake.sources.tables import load_table
 
 

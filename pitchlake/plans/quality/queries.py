@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.operators.staging import materialize
 from pitchlake.quality import audits, duplicates, identities, readings
 from pitchlake.session import scratch_folder
 from pitchlake.sources.tables import load_table, load_tables
@@ -34,6 +35,11 @@ def flag_speed_misreads(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.speed_misreads(load_table(spark, data_dir, "pitches"))
 
 
+def audit_count_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pitches whose count does not follow from the count and call of the pitch before."""
+    return readings.count_mismatches(load_table(spark, data_dir, "pitches"))
+
+
 def deduplicate_pitches(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the pitches with one row per key, set the rest aside, and return each key's fate."""
     outcome = duplicates.deduplicate_pitches(load_table(spark, data_dir, "pitches"))
@@ -67,5 +73,18 @@ def merge_misspelt_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.misspelt_player_groups(load_table(spark, data_dir, "players"))
 
 
+def apply_player_merges(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write players and pitches with misspelt players merged, and list who went into whom."""
+    folder = out or scratch_folder(spark, "merged")
+    players, pitches = load_tables(spark, data_dir, "players", "pitches")
+    groups = materialize(identities.misspelt_player_groups(players))
+    merged = groups.where("player_id != surviving_id")
+    identities.with_surviving_ids(pitches, groups).write.parquet(f"{folder}/pitches.parquet")
+    players.join(merged, "player_id", "left_anti").write.parquet(f"{folder}/players.parquet")
+    survivors = players.selectExpr("player_id AS surviving_id", "player_name AS surviving_name")
+    named = players.join(merged, "player_id").join(survivors, "surviving_id")
+    return named.select("player_id", "player_name", "surviving_id", "surviving_name")
+
+
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: load_table(spark, data_dir, name) for name in WAREHOUSE_TABLES}

@@ -6,10 +6,11 @@ saved search that its description names.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchlake.operators.staging import use_all_cores
 from pitchlake.search import bulk, bulk_pitches, exports, single
 from pitchlake.search.requests import validate_requests
 from pitchlake.session import scratch_folder
-from pitchlake.sources.tables import load_table, load_tables, use_all_cores
+from pitchlake.sources.tables import load_table, load_tables
 
 
 def search_pitches(spark: SparkSession, data_dir: str, **parameters: object) -> DataFrame:

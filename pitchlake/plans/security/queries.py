@@ -16,10 +16,18 @@ def audit_tokens(spark: SparkSession, data_dir: str, key: bytes = SAMPLE_TOKEN_K
     return tokens.token_verdicts(*load_tables(spark, data_dir, *_TABLES), key).drop("requested_at")
 
 
+def audit_expired_sessions(
+    spark: SparkSession, data_dir: str, key: bytes = SAMPLE_TOKEN_KEY
+) -> DataFrame:
+    """The sessions whose tokens were accepted after expiry, which the check does not look at."""
+    requests, sessions = load_tables(spark, data_dir, *_TABLES)
+    return tokens.uses_after_expiry(tokens.token_verdicts(requests, sessions, key), sessions)
+
+
 def stream_token_denials(
     spark: SparkSession, data_dir: str, out: str | None = None, key: bytes = SAMPLE_TOKEN_KEY
 ) -> DataFrame:
-    """Build hourly counts per verdict from the checks as a stream, with restarts, and return them."""
+    """Build and return hourly counts per verdict from the checks as a stream, with restarts."""
     requests, sessions = load_tables(spark, data_dir, *_TABLES)
     # The inbox holds the logged tokens, so it is kept apart from the outputs.
     inbox = scratch_folder(spark, "token-inbox")

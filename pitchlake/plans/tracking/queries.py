@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.operators.staging import checkpoint, materialize, use_all_cores
 from pitchlake.plans.defaults import AS_OF
 from pitchlake.schemas import ARRIVALS, GAME_KEY
 from pitchlake.search.exports import compact
-from pitchlake.session import checkpoint, materialize, scratch_folder
+from pitchlake.session import scratch_folder
 from pitchlake.sources.landing import LandingZone
-from pitchlake.sources.tables import load_table, load_tables, use_all_cores
+from pitchlake.sources.tables import load_table, load_tables
 from pitchlake.sources.warehouse import WAREHOUSE_TABLES, Warehouse
 from pitchlake.stats.details import pitches_by_natural_keys
 from pitchlake.streaming.tracking import TrackingStream
@@ -18,6 +19,7 @@ from pitchlake.tracking import admission, identify, records, reports, rosters, v
 from pitchlake.tracking.ingest import Ingest, ingest
 from pitchlake.tracking.layouts import PITCH_FILE, POSITIONING_FILE
 from pitchlake.tracking.names import classify_files
+from pitchlake.views import with_stored_id
 
 _RUN_DATE = AS_OF.date()
 
@@ -46,6 +48,11 @@ def backfill_vendor_files(
     return files.select("file_key", "folder_date", "days_ago", "first_listed_at", "listings")
 
 
+def changed_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that have changed on the vendor's server, which no landing run notices."""
+    return vendor.changed_files(*load_tables(spark, data_dir, "vendor_files", "tracking_files"))
+
+
 def classify_tracking_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind, date, ballpark, game number and verification that each file's name gives."""
     return _files(spark, data_dir).select(
@@ -94,27 +101,33 @@ def ingest_games(spark: SparkSession, data_dir: str, out: str | None = None) ->
     stored, games = load_table(spark, data_dir, "games"), _warehouse(spark, out).games
     files = admission.assign_games(_identified(spark, data_dir), stored)
     games.replace(admission.register_games(stored, files))
-    return reports.with_stored_id(games.read(), stored, "game_id").select(
+    return with_stored_id(games.read(), stored, "game_id").select(
         "stored_game_id", *GAME_KEY, "ballpark_id", "verified"
     )
 
 
+def sighted_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players that the files due to load name, per team code, with the hands they show."""
+    loading = _loading_records(spark, data_dir, materialize(_admitted(spark, data_dir)))
+    return rosters.summarize_sightings(rosters.player_sightings(loading))
+
+
 def ingest_teams(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write and return the team table with a row for each new team code, with sighting counts."""
     stored, teams = load_table(spark, data_dir, "teams"), _warehouse(spark, out).teams
-    roster = _roster(spark, data_dir)
+    roster = checkpoint(sighted_roster(spark, data_dir))
     teams.replace(rosters.add_sighted_teams(stored, roster))
-    return reports.with_stored_id(rosters.count_team_sightings(teams.read(), roster), stored, "team_id")
+    return with_stored_id(rosters.count_team_sightings(teams.read(), roster), stored, "team_id")
 
 
 def ingest_players(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write and return the player table with new names added and hands brought up to date."""
     stored, stored_teams = load_tables(spark, data_dir, "players", "teams")
-    warehouse, roster = _warehouse(spark, out), _roster(spark, data_dir)
+    warehouse, roster = _warehouse(spark, out), checkpoint(sighted_roster(spark, data_dir))
     warehouse.teams.replace(rosters.add_sighted_teams(stored_teams, roster))
     teams = warehouse.teams.read()
     warehouse.players.replace(rosters.update_players(stored, teams, roster))
-    players = reports.with_stored_id(warehouse.players.read(), stored, "player_id")
+    players = with_stored_id(warehouse.players.read(), stored, "player_id")
     return players.join(teams, "team_id", "left").select(
         "stored_player_id",
         "player_name",
@@ -135,14 +148,15 @@ def ingest_tracking_files(spark: SparkSession, data_dir: str, out: str | None =
 def stream_tracking_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Ingest the tracking files as a stream of arrivals, with restarts, and return the pitches."""
     zone, warehouse = _landed(spark, data_dir, out)
-    TrackingStream(zone, warehouse).replay(load_table(spark, data_dir, "tracking_files"), "arrived_at")
+    arrivals = load_table(spark, data_dir, "tracking_files")
+    TrackingStream(zone, warehouse).replay(arrivals, "arrived_at")
     return _pitches(warehouse)
 
 
 def resume_interrupted_ingest(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Rehearse recovery: abandon an ingest between games and pitches, rerun it, and total by game."""
+    """Rehearse recovery: drop an ingest between games and pitches, rerun it, and total by game."""
     zone, warehouse = _landed(spark, data_dir, out)
     zone.announce(load_table(spark, data_dir, "tracking_files"))
     if abandoned := Ingest(zone, warehouse).start_run(zone.arrivals()):
@@ -154,9 +168,8 @@ def resume_interrupted_ingest(
 def report_unmatched_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pitches that a verified or positioning file cannot update, or leaves uncorrected."""
     admitted = materialize(_admitted(spark, data_dir))
-    return reports.unmatched_corrections(
-        admitted, _loading_records(spark, data_dir, admitted), load_table(spark, data_dir, "pitches")
-    )
+    loading = _loading_records(spark, data_dir, admitted)
+    return reports.unmatched_corrections(admitted, loading, load_table(spark, data_dir, "pitches"))
 
 
 def summarize_verified_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +202,9 @@ def _files_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def _identified(spark: SparkSession, data_dir: str) -> DataFrame:
     files = _files(spark, data_dir)
     contents = checkpoint(identify.describe_contents(files))
-    return identify.identify_games(files, contents, *load_tables(spark, data_dir, "teams", "ballparks"))
+    return identify.identify_games(
+        files, contents, *load_tables(spark, data_dir, "teams", "ballparks")
+    )
 
 
 def _admitted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,15 +221,11 @@ def _loading_records(spark: SparkSession, data_dir: str, admitted: DataFrame) ->
     return records.accepted(records.parse_records(files))
 
 
-def _roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    loading = _loading_records(spark, data_dir, materialize(_admitted(spark, data_dir)))
-    return checkpoint(rosters.summarize_sightings(rosters.player_sightings(loading)))
-
-
 def _landed(spark: SparkSession, data_dir: str, out: str | None) -> tuple[LandingZone, Warehouse]:
     """A landing zone with all the files in it, and a warehouse that starts as the stored tables."""
     folder = out or scratch_folder(spark, "ingest")
-    zone, warehouse = LandingZone(spark, f"{folder}/landing"), Warehouse(spark, f"{folder}/warehouse")
+    zone = LandingZone(spark, f"{folder}/landing")
+    warehouse = Warehouse(spark, f"{folder}/warehouse")
     zone.put(use_all_cores(load_table(spark, data_dir, "tracking_files")))
     if not warehouse.pitches.read().inputFiles():
         warehouse.store(*load_tables(spark, data_dir, *WAREHOUSE_TABLES))

@@ -57,7 +57,9 @@ def approx_rolling_widget_users(
     schema = {**sketches.DAILY_SUMMARIES, "month": "string"}
     table = Table(spark, out or scratch_folder(spark, "summaries"), schema, ["month"])
     summaries = sketches.daily_summaries(_launches(spark, data_dir))
-    table.replace(summaries.withColumn("month", month_label("launch_date")).hint("rebalance", "month"))
+    table.replace(
+        summaries.withColumn("month", month_label("launch_date")).hint("rebalance", "month")
+    )
     return sketches.rolling_users(table.read())
 
 

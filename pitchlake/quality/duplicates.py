@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pitchlake.functions.columns import all_present
 from pitchlake.operators.cleaning import scrub_nan
 from pitchlake.operators.joins import join_summary, without_keys
+from pitchlake.operators.staging import materialize
 from pitchlake.schemas import PITCH_KEY
-from pitchlake.session import materialize
 
 
 @dataclass(frozen=True)
@@ -39,17 +39,17 @@ def deduplicate_pitches(pitches: DataFrame) -> Deduplication:
     keyed = all_present(*PITCH_KEY)
     copies = pitches.groupBy(*PITCH_KEY).agg(F.count("*").alias("copies"))
     suspects = materialize(copies.where((F.col("copies") > 1) | ~keyed).select(*PITCH_KEY))
-    versions = materialize(
-        scrub_nan(join_summary(pitches, suspects, PITCH_KEY, "left_semi")).distinct()
-    )
+    suspect_rows = materialize(join_summary(pitches, suspects, PITCH_KEY, "left_semi"))
+    versions = scrub_nan(suspect_rows).distinct()
     fate = F.when(~keyed, "keyless").when(F.count("*") > 1, "conflict").otherwise("kept")
     fates = materialize(
         versions.groupBy(*PITCH_KEY).agg(F.count("*").alias("versions"), fate.alias("fate"))
     )
     troubled = fates.where(F.col("fate") != "kept").drop("versions")
     singles = scrub_nan(without_keys(pitches, suspects, PITCH_KEY))
+    report = join_summary(copies, fates, PITCH_KEY, "left")
     return Deduplication(
-        report=join_summary(copies, fates, PITCH_KEY, "left").fillna({"versions": 1, "fate": "kept"}),
+        report=report.fillna({"versions": 1, "fate": "kept"}),
         cleaned=singles.union(without_keys(versions, troubled, PITCH_KEY)),
-        set_aside=join_summary(pitches, troubled, PITCH_KEY),
+        set_aside=join_summary(suspect_rows, troubled, PITCH_KEY),
     )

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from pitchlake.functions.ids import fingerprint
 from pitchlake.functions.text import name_key
 from pitchlake.operators.components import connected_components
-from pitchlake.operators.joins import join_summary
+from pitchlake.operators.joins import join_summary, lookup_each
+from pitchlake.schemas import ROLE_COLUMNS
 
 
 def traded_players(players: DataFrame, pitches: DataFrame) -> DataFrame:
-    """One career per ``name_key`` that occurs on several teams, with its pitches thrown and seen."""
+    """One career per ``name_key`` found on several teams, with its pitches thrown and seen."""
     activity = (
         pitches.unpivot("pitch_date", ["pitcher_id", "batter_id"], "role", "player_id")
         .groupBy("player_id")
@@ -53,6 +54,15 @@ def misspelt_player_groups(players: DataFrame) -> DataFrame:
     )
 
 
+def with_surviving_ids(pitches: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pitches with each player id replaced by its group's survivor. Unknown ids stay."""
+    columns = ROLE_COLUMNS.values()
+    moves = groups.where("player_id != surviving_id").select("player_id", "surviving_id")
+    repointed = {name: F.coalesce(F.col("moved")[slot], name) for slot, name in enumerate(columns)}
+    looked_up = lookup_each(pitches, F.array(*columns), moves, "moved")
+    return looked_up.withColumns(repointed).drop("moved")
+
+
 def _spelling_links(players: DataFrame) -> DataFrame:
     """Enough pairs of player ids to connect all linked players, found without comparing names.
 

@@ -1,13 +1,14 @@
-"""How complete each game's tracking is, and which speed readings cannot be right."""
+"""How complete each game's tracking is, and which speeds and counts cannot be right."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.domains import PITCH_TYPES
+from pitchlake.domains import BALL_CALLS, FOUL_CALLS, PITCH_TYPES, STRIKE_CALLS
 from pitchlake.functions.numbers import is_finite
 from pitchlake.operators.joins import join_summary
 from pitchlake.operators.quantiles import order_statistics, percentile_rank
 from pitchlake.schemas import FIELDER_POSITIONS, PITCH_KEY
+from pitchlake.stats.appearances import consecutive_pitches
 
 # Gaps are looked for within blocks of this many pitch numbers, and then between the blocks.
 _BLOCK_SIZE = 4096
@@ -38,7 +39,8 @@ def tracking_coverage(games: DataFrame, pitches: DataFrame) -> DataFrame:
             F.count_if("has_positions").alias("with_positions"),
         )
     )
-    previous_last = F.lag("last_number", default=0).over(Window.partitionBy("game_id").orderBy("block"))
+    by_block = Window.partitionBy("game_id").orderBy("block")
+    previous_last = F.lag("last_number", default=0).over(by_block)
     per_game = (
         blocks.withColumn("gap_before", F.col("first_number") - previous_last - 1)
         .groupBy("game_id")
@@ -63,14 +65,40 @@ def speed_misreads(pitches: DataFrame, tolerance: float = 0.15, min_pitches: int
     of it. A pitcher needs ``min_pitches`` of a type for any to be judged.
     """
     group = ["pitcher_id", "auto_pitch_type"]
-    measured = pitches.where(
-        F.isnotnull("pitcher_id") & F.col("auto_pitch_type").isin(*PITCH_TYPES) & is_finite("rel_speed")
-    ).select(*PITCH_KEY, *group, "rel_speed")
+    measured = (
+        pitches.where(F.isnotnull("pitcher_id") & F.col("auto_pitch_type").isin(*PITCH_TYPES))
+        .where(is_finite("rel_speed"))
+        .select(*PITCH_KEY, *group, "rel_speed")
+    )
     medians = order_statistics(
         measured,
         group,
         "rel_speed",
         median_speed=lambda size: F.when(size >= min_pitches, percentile_rank(50)(size)),
     )
-    deviation = F.abs(F.col("rel_speed") - F.col("median_speed"))
-    return join_summary(measured, medians, group).where(deviation > tolerance * F.col("median_speed"))
+    median = F.col("median_speed")
+    far_off = F.abs(F.col("rel_speed") - median) > tolerance * median
+    return join_summary(measured, medians, group).where(far_off)
+
+
+def count_mismatches(pitches: DataFrame) -> DataFrame:
+    """The pitches whose balls or strikes are not what the previous ball, strike or foul leads to.
+
+    One of the two pitches was tagged wrongly. A count that is null is never a mismatch.
+    """
+    call = F.col("previous.pitch_call")
+    balls, strikes = (F.col("previous")[name].cast("bigint") for name in ("balls", "strikes"))
+    adds_strike = call.isin(*STRIKE_CALLS) | (call.isin(*FOUL_CALLS) & (strikes < 2))
+    return (
+        consecutive_pitches(pitches, ["balls", "strikes", "pitch_call"])
+        .where(call.isin(*BALL_CALLS, *STRIKE_CALLS, *FOUL_CALLS))
+        .select(
+            *PITCH_KEY,
+            call.alias("previous_call"),
+            "balls",
+            "strikes",
+            (balls + call.isin(*BALL_CALLS).cast("int")).alias("expected_balls"),
+            (strikes + adds_strike.cast("int")).alias("expected_strikes"),
+        )
+        .where("balls != expected_balls OR strikes != expected_strikes")
+    )

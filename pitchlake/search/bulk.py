@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake import views
 from pitchlake.functions.ids import fingerprint
 from pitchlake.functions.numbers import ceil_div
 from pitchlake.operators.ordering import take_ranges
-from pitchlake.search import views
+from pitchlake.operators.staging import materialize
 from pitchlake.search.endpoints import (
     BALLPARK_SEARCH,
     GAME_SEARCH,
@@ -16,7 +17,6 @@ from pitchlake.search.endpoints import (
 )
 from pitchlake.search.requests import valid_requests
 from pitchlake.search.term_index import match_searches
-from pitchlake.session import materialize
 
 
 def answer_player_searches(requests: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
@@ -59,7 +59,9 @@ def _answer(
     requests: DataFrame, rows: DataFrame, endpoint: Endpoint, columns: list[str]
 ) -> DataFrame:
     """Requests with equal filters and order are one search, which is matched and sorted once."""
-    operands = (rule.operand(F.col("given")[rule.name]).alias(rule.name) for rule in endpoint.filters)
+    operands = (
+        rule.operand(F.col("given")[rule.name]).alias(rule.name) for rule in endpoint.filters
+    )
     asked = materialize(
         requests.withColumn("operands", F.struct(*operands)).withColumn(
             "search_id", fingerprint("operands", "descending")

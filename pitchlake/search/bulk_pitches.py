@@ -17,10 +17,9 @@ from pitchlake.functions.ids import fingerprint
 from pitchlake.functions.numbers import ceil_div
 from pitchlake.operators.joins import join_summary
 from pitchlake.operators.ordering import take_ranges
+from pitchlake.operators.staging import distinct_values, materialize
 from pitchlake.search.endpoints import PITCH_SEARCH, PITCH_SORT_COLUMNS, pitch_ordering
 from pitchlake.search.requests import valid_requests
-from pitchlake.session import materialize
-from pitchlake.sources.tables import distinct_values
 
 _DATE_RANGE = ["date_range_start", "date_range_end"]
 

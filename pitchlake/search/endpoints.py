@@ -73,7 +73,9 @@ class Filter:
 
     def holds(self, operand: Column) -> Column:
         """Whether a searched row passes. Null never does."""
-        return self.subject == operand if self.match is Match.EQUAL else F.like(self.subject, operand)
+        if self.match is Match.EQUAL:
+            return self.subject == operand
+        return F.like(self.subject, operand)
 
 
 @dataclass(frozen=True)

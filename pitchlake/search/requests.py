@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.domains import Domain
 from pitchlake.functions.columns import once_per_row
-from pitchlake.functions.json_values import (
-    is_absent_or_null,
-    json_cast,
-    json_string,
-    parse_object,
-)
+from pitchlake.functions.json_values import is_absent_or_null, json_cast, json_string, parse_object
 from pitchlake.operators.joins import join_summary
 from pitchlake.search.endpoints import ENDPOINTS, Endpoint, TeamName
 

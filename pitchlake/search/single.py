@@ -11,11 +11,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake import views
 from pitchlake.functions.numbers import ceil_div
 from pitchlake.operators.cleaning import scrub_nan
 from pitchlake.operators.ordering import take_page
 from pitchlake.schemas import PITCHES
-from pitchlake.search import views
 from pitchlake.search.endpoints import (
     BALLPARK_SEARCH,
     GAME_SEARCH,

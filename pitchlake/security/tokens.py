@@ -5,12 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import once_per_row
-from pitchlake.functions.json_values import (
-    is_absent_or_null,
-    json_equal,
-    json_string,
-    parse_object,
-)
+from pitchlake.functions.json_values import is_absent_or_null, json_equal, json_string, parse_object
 from pitchlake.functions.text import matches_whole
 from pitchlake.functions.times import utc_hour
 
@@ -75,6 +70,21 @@ def hourly_verdicts(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def uses_after_expiry(verdicts: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per session, the ``requests`` that were accepted although it had expired, and their times."""
+    return (
+        verdicts.where(F.col("reason") == "ok")
+        .join(sessions.select("sid", "expires_at"), "sid")
+        .where(F.col("requested_at") > F.col("expires_at"))
+        .groupBy("sid", "expires_at")
+        .agg(
+            F.count("*").alias("requests"),
+            F.min("requested_at").alias("first_requested_at"),
+            F.max("requested_at").alias("last_requested_at"),
+        )
+    )
+
+
 def _reason() -> Column:
     user = F.col("session.user")
     user_id = F.try_variant_get(user, "$.user_id", "variant")

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.operators.joins import without_keys
+from pitchlake.operators.staging import checkpoint, distinct_values
 from pitchlake.schemas import TABLES, Schema, ddl
-from pitchlake.session import checkpoint
 
 # A table without partitions is kept in this single one, so that it is replaced in the same way.
 _WHOLE_TABLE = "edition"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the input table ``<data_dir>/<name>.parquet``, or a warehouse's ``<data_dir>/<name>``."""
+    """Read the table ``<data_dir>/<name>.parquet``, or a warehouse's ``<data_dir>/<name>``."""
     path = f"{data_dir}/{name}"
     if not path_exists(spark, path):
         path += ".parquet"
@@ -28,15 +28,6 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [load_table(spark, data_dir, name) for name in names]
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores, ahead of costly work per row.
-
-    A large table has enough splits and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table that the optimizer knows to be empty, so that it drops any join with it."""
     return spark.createDataFrame([], ddl(schema)).limit(0)
@@ -48,11 +39,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
-def distinct_values(rows: DataFrame, column: str) -> list:
-    """Collect the values of a column that has few by nature, such as months or bucket numbers."""
-    return [value for (value,) in rows.select(column).distinct().collect()]
-
-
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files that one job at a time keeps up to date.

@@ -1,7 +1,6 @@
 """The warehouse: pitches, stored by the month of their game, and the four tables they refer to."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchlake import schemas
 from pitchlake.functions.times import month_label

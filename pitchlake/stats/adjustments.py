@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.numbers import is_finite
 from pitchlake.operators.effects import Factor, fit_effects
-from pitchlake.session import materialize
+from pitchlake.operators.staging import materialize
 from pitchlake.stats.appearances import UNFINISHED, outcomes
 from pitchlake.stats.pitchers import has_pitch_type
 from pitchlake.stats.seasons import ON_BASE

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.domains import HALVES, HITS, PLAY_RESULTS
 from pitchlake.operators.windows import running_sum
+from pitchlake.schemas import PITCH_KEY
 
 UNFINISHED = "Unfinished"
 
@@ -23,6 +24,21 @@ def distinct_pitches(pitches: DataFrame, key: Sequence[str], columns: Sequence[s
     return pitches.dropna(subset=list(key)).groupBy(*key).agg(*greatest)
 
 
+def consecutive_pitches(
+    pitches: DataFrame, columns: Sequence[str], same: Sequence[str] = ()
+) -> DataFrame:
+    """Each pitch that directly follows another in its plate appearance, equal in ``same`` too.
+
+    It has its own ``columns`` and, in the struct ``previous``, the other's. Pitches pair up by
+    number through a join, so a missing pitch is never bridged and no game is sorted.
+    """
+    setting = ["inning", "top_or_bottom", "pa_of_inning", *same]
+    merged = distinct_pitches(pitches, PITCH_KEY, [*setting, *columns])
+    next_number = (F.col("pitch_number").cast("bigint") + 1).alias("pitch_number")
+    earlier = merged.select("game_id", next_number, *setting, F.struct(*columns).alias("previous"))
+    return merged.join(earlier, [*PITCH_KEY, *setting])
+
+
 def is_live_count() -> Column:
     """Whether ``balls`` and ``strikes`` are a count at which a pitch can be thrown."""
     return F.col("balls").between(0, 3) & F.col("strikes").between(0, 2)
@@ -67,7 +83,8 @@ def line_scores(appearances: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("game_id").orderBy("inning", F.col("top_or_bottom") == "Bottom")
 
     def score(half: str) -> Column:
-        return F.sum(F.when(F.col("top_or_bottom") == half, F.col("runs")).otherwise(0)).over(so_far)
+        runs = F.when(F.col("top_or_bottom") == half, F.col("runs")).otherwise(0)
+        return F.sum(runs).over(so_far)
 
     return (
         appearances.groupBy(*_HALF_INNING)
@@ -86,7 +103,8 @@ def run_expectancy(pitches: DataFrame) -> DataFrame:
     """
     state = ["outs", "balls", "strikes"]
     return (
-        distinct_pitches(_in_halves(pitches), [*_HALF_INNING, "pitch_number"], [*state, "runs_scored"])
+        _in_halves(pitches)
+        .transform(distinct_pitches, [*_HALF_INNING, "pitch_number"], [*state, "runs_scored"])
         .withColumn("block", -F.floor(F.col("pitch_number") / _BLOCK_SIZE))
         .transform(
             running_sum,

@@ -26,7 +26,7 @@ def _is_whiff() -> Column:
 
 
 def _share(part: Column, whole: Column | None = None) -> Column:
-    """The share of rows with ``part`` among all, or those with ``whole``; null if there are none."""
+    """The share of rows with ``part`` among all, or among those with ``whole``, if any."""
     whole = F.lit(True) if whole is None else whole
     return F.try_divide(F.count_if(whole & part), F.count_if(whole))
 
@@ -52,10 +52,11 @@ def plate_discipline(pitches: DataFrame) -> DataFrame:
 
 def contact_profiles(pitches: DataFrame) -> DataFrame:
     """Each batter's exit speeds, shares of hard hits and ground balls, and longest ball."""
-    batted = pitches.where(
-        F.isnotnull("batter_id") & (F.col("pitch_call") == "InPlay") & is_finite("exit_speed", "angle")
+    in_play = F.isnotnull("batter_id") & (F.col("pitch_call") == "InPlay")
+    batted = pitches.where(in_play & is_finite("exit_speed", "angle"))
+    peaks = order_statistics(
+        batted, ["batter_id"], "exit_speed", p90_exit_speed=percentile_rank(90)
     )
-    peaks = order_statistics(batted, ["batter_id"], "exit_speed", p90_exit_speed=percentile_rank(90))
     totals = batted.groupBy("batter_id").agg(
         F.count("*").alias("batted_balls"),
         F.avg("exit_speed").alias("mean_exit_speed"),

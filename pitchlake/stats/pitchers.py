@@ -7,11 +7,12 @@ from pitchlake.domains import PITCH_TYPES
 from pitchlake.functions.numbers import finite, is_finite
 from pitchlake.operators.neighbours import nearest_neighbours
 from pitchlake.schemas import PITCH_KEY
-from pitchlake.stats.appearances import distinct_pitches
+from pitchlake.stats.appearances import consecutive_pitches
 
 # For each mean of an arsenal, the difference that counts as one unit of distance.
 _PROFILE_SCALES = {"mean_speed": 2, "mean_spin": 150, "mean_vert_break": 3, "mean_horz_break": 3}
 
+_SCALED_READINGS = ["rel_speed", "spin_rate", "exit_speed"]
 _PERCENTILES = (10, 50, 90, 99)
 
 # The rank error of the percentile sketch is at most the number of values over this.
@@ -42,10 +43,11 @@ def arsenals(pitches: DataFrame) -> DataFrame:
 
 
 def similar_pitchers(profiles: DataFrame, count: int = 5) -> DataFrame:
-    """For each row of :func:`arsenals`, the other pitchers whose version of that type is closest."""
+    """For each row of :func:`arsenals`, the pitchers whose version of that type is closest."""
     scaled = {name: F.col(name) / scale for name, scale in _PROFILE_SCALES.items()}
     points = profiles.where(is_finite(*scaled)).withColumns(scaled)
-    return nearest_neighbours(points, "auto_pitch_type", "pitcher_id", list(scaled), count).selectExpr(
+    nearest = nearest_neighbours(points, "auto_pitch_type", "pitcher_id", list(scaled), count)
+    return nearest.selectExpr(
         "pitcher_id", "auto_pitch_type", "place", "neighbour AS similar_pitcher_id", "distance"
     )
 
@@ -69,21 +71,13 @@ def workload(pitches: DataFrame) -> DataFrame:
 
 
 def sequences(pitches: DataFrame) -> DataFrame:
-    """How often each pitcher follows one pitch type with another within a plate appearance.
-
-    Only consecutive pitch numbers pair up, so a missing or untyped pitch is never bridged.
-    """
-    setting = ["pitcher_id", "inning", "top_or_bottom", "pa_of_inning"]
-    typed = distinct_pitches(pitches, PITCH_KEY, [*setting, "auto_pitch_type"]).where(has_pitch_type())
-
-    def side(name: str, offset: int) -> DataFrame:
-        pair = F.col("pitch_number").cast("bigint") + offset
-        return typed.select("game_id", pair.alias("pair"), *setting, F.col("auto_pitch_type").alias(name))
-
+    """How often each pitcher follows one pitch type with another within a plate appearance."""
+    types = {"previous_type": "previous.auto_pitch_type", "next_type": "auto_pitch_type"}
     after_type = F.sum("pairs").over(Window.partitionBy("pitcher_id", "previous_type"))
     return (
-        side("previous_type", 1)
-        .join(side("next_type", 0), ["game_id", "pair", *setting])
+        consecutive_pitches(pitches, ["auto_pitch_type"], same=["pitcher_id"])
+        .withColumns({name: F.col(source) for name, source in types.items()})
+        .where(F.col("previous_type").isin(*PITCH_TYPES) & F.col("next_type").isin(*PITCH_TYPES))
         .groupBy("pitcher_id", "previous_type", "next_type")
         .agg(F.count("*").alias("pairs"))
         .withColumn("share", F.col("pairs") / after_type)
@@ -96,9 +90,7 @@ def league_percentiles(pitches: DataFrame) -> DataFrame:
     return (
         pitches.where(F.isnotnull("pitch_date") & has_pitch_type())
         .withColumn("season", F.year("pitch_date"))
-        .unpivot(
-            ["season", "auto_pitch_type"], ["rel_speed", "spin_rate", "exit_speed"], "measure", "value"
-        )
+        .unpivot(["season", "auto_pitch_type"], _SCALED_READINGS, "measure", "value")
         .where(is_finite("value"))
         .groupBy("season", "auto_pitch_type", "measure")
         .agg(

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.domains import HITS
-from pitchlake.search.views import players_with_team
 from pitchlake.stats.appearances import UNFINISHED, outcomes
+from pitchlake.views import players_with_team
 
 ON_BASE = (*HITS, "Walk", "HitByPitch")
 

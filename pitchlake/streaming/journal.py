@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.times import month_label
+from pitchlake.operators.staging import checkpoint, distinct_values
 from pitchlake.schemas import Schema
-from pitchlake.session import checkpoint
-from pitchlake.sources.tables import Table, distinct_values
+from pitchlake.sources.tables import Table
 
 
 class Journal:

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pitchlake.functions.times import month_label, utc_date
 from pitchlake.operators.joins import upsert
@@ -13,7 +12,12 @@ from pitchlake.sources.tables import Table
 from pitchlake.streaming.job import StreamJob
 from pitchlake.streaming.journal import Journal
 
-_VERDICTS = {"request_id": "bigint", "requested_at": "timestamp", "reason": "string", "status": "int"}
+_VERDICTS = {
+    "request_id": "bigint",
+    "requested_at": "timestamp",
+    "reason": "string",
+    "status": "int",
+}
 
 _HOURLY_VERDICTS = {
     "hour_start": "timestamp",

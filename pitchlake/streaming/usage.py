@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.times import month_label, utc_date
 from pitchlake.operators.joins import join_summary, upsert
+from pitchlake.operators.staging import checkpoint
 from pitchlake.schemas import WIDGET_LAUNCHES
-from pitchlake.session import checkpoint
 from pitchlake.sources.tables import Table
 from pitchlake.streaming.job import StreamJob
 from pitchlake.streaming.journal import Journal
@@ -82,7 +82,9 @@ class VisitStream(StreamJob):
         formed = activity.visits(self._facts_within(widened)).withColumns(
             {"absorbed": F.lit(False), "month": month_label(utc_date("started_at"))}
         )
-        changes = upsert(outdated.withColumn("absorbed", F.lit(True)), checkpoint(formed), _VISIT_KEY)
+        changes = upsert(
+            outdated.withColumn("absorbed", F.lit(True)), checkpoint(formed), _VISIT_KEY
+        )
         self._visits.merge(changes, partial(upsert, keys=_VISIT_KEY))
 
     def read(self) -> DataFrame:
@@ -115,4 +117,6 @@ class VisitStream(StreamJob):
 
 
 def _extents(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("user_id").agg(F.min("first_at").alias("since"), F.max("last_at").alias("until"))
+    return spans.groupBy("user_id").agg(
+        F.min("first_at").alias("since"), F.max("last_at").alias("until")
+    )

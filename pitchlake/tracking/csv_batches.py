@@ -35,7 +35,9 @@ def outline_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for files in batches:
         outlines = [_outline(text.as_py()) for text in files["csv_text"]]
         columns = pa.RecordBatch.from_pylist(outlines, _OUTLINE).columns
-        yield _extended(files.drop_columns("csv_text"), dict(zip(_OUTLINE.names, columns, strict=True)))
+        yield _extended(
+            files.drop_columns("csv_text"), dict(zip(_OUTLINE.names, columns, strict=True))
+        )
 
 
 def parse_files(
@@ -114,14 +116,18 @@ def _parse(files: pa.RecordBatch, needed: NeededHeaders) -> pa.RecordBatch:
     reasons = _reasons(rows, pitch_numbers.to_pylist(), bad_headers)
 
     def if_refused(cells: Iterable[list[str]]) -> pa.Array:
-        return pa.array([c if reason else None for c, reason in zip(cells, reasons, strict=True)], _TEXTS)
+        return pa.array(
+            [c if reason else None for c, reason in zip(cells, reasons, strict=True)], _TEXTS
+        )
 
     return _extended(
         files.drop_columns("csv_text").take(records.file_rows),
         {
             "record_number": pa.array(records.numbers),
             "reason": pa.array(reasons, pa.string()),
-            "bad_headers": pa.array([",".join(sorted(bad)) or None for bad in bad_headers], pa.string()),
+            "bad_headers": pa.array(
+                [",".join(sorted(bad)) or None for bad in bad_headers], pa.string()
+            ),
             "headers": if_refused(records.headers[row] for row in rows),
             "cells": if_refused(records.cells),
             "pitch_number": pitch_numbers,
@@ -133,7 +139,7 @@ def _parse(files: pa.RecordBatch, needed: NeededHeaders) -> pa.RecordBatch:
 def _reasons(
     files: Sequence[int], numbers: Sequence[int | None], bad_headers: Sequence[list[str]]
 ) -> list[str | None]:
-    """Why each record is refused. Going backwards meets the record that counts before its repeats."""
+    """Why each record is refused. Going backwards, the record that counts is met first."""
     reasons, seen = [], set()
     for file, number, bad in reversed(list(zip(files, numbers, bad_headers, strict=True))):
         if bad or number is None:
@@ -167,7 +173,8 @@ def _whole_numbers(cells: pa.Array) -> pa.Array:
 
 
 def _dates(cells: pa.Array) -> pa.Array:
-    written = _only(pc.and_(pc.match_substring_regex(cells, _ISO_DATE), pc.greater(cells, "0001")), cells)
+    well_formed = pc.and_(pc.match_substring_regex(cells, _ISO_DATE), pc.greater(cells, "0001"))
+    written = _only(well_formed, cells)
     days = pc.strptime(written, "%Y-%m-%d", "s", error_is_null=True).cast(pa.date32())
     # The parser turns 30 February into a day in March, which then reads back differently.
     return _only(pc.equal(days.cast(pa.string()), cells), days)

@@ -19,7 +19,11 @@ from pitchlake.tracking.names import OTHER_KIND
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(csv_batches)
 
-_OUTLINE: Schema = {"headers": "array<string>", "first_record": "array<string>", "first_date": "string"}
+_OUTLINE: Schema = {
+    "headers": "array<string>",
+    "first_record": "array<string>",
+    "first_date": "string",
+}
 
 _VERDICT: Schema = {
     "record_number": "int",

@@ -25,11 +25,9 @@ def unlanded_files(listings: DataFrame, landed: DataFrame) -> DataFrame:
 
     Only keys are compared, so a file that changes on the server is not fetched again.
     """
-    day = F.regexp_extract("folder", _DAY_FOLDER, 1)
     return (
-        listings.withColumn("folder_date", parse_date(F.translate(day, "/", "-")))
-        .where(F.isnotnull("folder_date"))
-        .groupBy(F.concat(day, F.lit("/CSV/"), "file_name").alias("file_key"))
+        _with_keys(listings)
+        .groupBy("file_key")
         .agg(
             F.min("folder_date").alias("folder_date"),
             F.min("listed_at").alias("first_listed_at"),
@@ -40,6 +38,23 @@ def unlanded_files(listings: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def changed_files(listings: DataFrame, landed: DataFrame) -> DataFrame:
+    """The landed files that the vendor has replaced since, as far as the listed sizes show."""
+    sighting = F.struct("listed_at", "size_bytes")
+    return (
+        _with_keys(listings.where(F.isnotnull("size_bytes")))
+        .groupBy("file_key")
+        .agg(
+            F.min(sighting)["size_bytes"].alias("first_size_bytes"),
+            F.max(sighting)["size_bytes"].alias("last_size_bytes"),
+            F.max("listed_at").alias("last_listed_at"),
+        )
+        .where(F.col("first_size_bytes") != F.col("last_size_bytes"))
+        .join(landed.select("file_key", "arrived_at"), "file_key")
+        .where(F.col("last_listed_at") > F.col("arrived_at"))
+    )
+
+
 def files_to_land(
     listings: DataFrame, landed: DataFrame, run_date: date, days_ago: int = 1
 ) -> DataFrame:
@@ -62,3 +77,13 @@ def write_manifests(files: DataFrame, folder: str) -> None:
     spark = files.sparkSession
     by_day = files.repartitionByRange(parallelism(spark), "file_key")
     Table(spark, folder, MANIFEST, ["folder_date"]).append_new(by_day, ["file_key"])
+
+
+def _with_keys(listings: DataFrame) -> DataFrame:
+    """The listings of real days' folders, with their ``folder_date`` and ``file_key``."""
+    day = F.regexp_extract("folder", _DAY_FOLDER, 1)
+    return (
+        listings.withColumn("folder_date", parse_date(F.translate(day, "/", "-")))
+        .where(F.isnotnull("folder_date"))
+        .withColumn("file_key", F.concat(day, F.lit("/CSV/"), "file_name"))
+    )

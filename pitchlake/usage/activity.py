@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.times import EPOCH, periods_since, utc_date
-from pitchlake.operators.joins import join_summary
 
 # A longer pause than this between two launches ends a visit.
 VISIT_GAP = timedelta(minutes=30)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.times import EPOCH, as_utc, microseconds, periods_since
 from pitchlake.operators.joins import insert_absent, upsert
+from pitchlake.operators.staging import checkpoint
 from pitchlake.schemas import Schema
-from pitchlake.session import checkpoint
 from pitchlake.sources.tables import Table
 
 TRAILING_TIMEFRAMES = {

@@ -42,7 +42,7 @@ def estimated_metrics(launches: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def daily_summaries(launches: DataFrame) -> DataFrame:
-    """One row of bounded size per widget and day: its ``launches`` and a sketch of its ``users``."""
+    """One row of bounded size per widget and day: its ``launches`` and a sketch of ``users``."""
     return (
         launches.dropna(subset=["widget_id", "launched_at"])
         .groupBy("widget_id", utc_date("launched_at").alias("launch_date"))

@@ -65,7 +65,9 @@ def test_name_key_folds_case_and_spaces_only(spark):
 
 def test_only_one_well_formed_object_is_readable(spark):
     # The broken documents are made up for the test.
-    unreadable = ['{"a":1} x', '{"a":1}{}', '{"a":', "{'a':1}", '{"a":NaN}', "[{}]", "null", '""', ""]
+    unreadable = [
+        '{"a":1} x', '{"a":1}{}', '{"a":', "{'a':1}", '{"a":NaN}', "[{}]", "null", '""', ""
+    ]
     unreadable += ['{},"seal":0}', '{"b":[1,]}', None]
     cases = {' {"a": [1]}\n': True, "{}": True, '{"a":1,"a":2}': True}
     check(
@@ -90,7 +92,9 @@ def test_json_values_compare_by_type(spark):
 
 def test_ids_tell_keys_apart_and_look_like_uuids(spark):
     keys = table(spark, "a string, b string", [("x", None), (None, "x"), ("", "x"), ("x", "")])
-    found = keys.select(derived_id("one", "a", "b"), derived_id("two", "a", "b"), fingerprint("a", "b"))
+    found = keys.select(
+        derived_id("one", "a", "b"), derived_id("two", "a", "b"), fingerprint("a", "b")
+    )
     ones, twos, prints = zip(*as_rows(found.toDF("one", "two", "print").toArrow()), strict=True)
 
     assert len({*ones, *twos, *prints}) == 12

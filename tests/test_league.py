@@ -23,12 +23,16 @@ NOON = at("2024-06-01T12:00")
 def fetches(spark, feed, bodies, first=0, season="2024"):
     """One fetch a minute. A body that is not text is written as JSON."""
     texts = (body if isinstance(body, str | None) else json.dumps(body) for body in bodies)
-    records = [(n, feed, season, NOON + timedelta(minutes=n), t) for n, t in enumerate(texts, first)]
+    records = [
+        (n, feed, season, NOON + timedelta(minutes=n), t) for n, t in enumerate(texts, first)
+    ]
     return table(spark, "feed_documents", records)
 
 
 def game(game_id, home="Oaks", away="Elms", **members):
-    return {"gameid": game_id, "hometeam": {"teamname": home}, "awayteam": {"teamname": away}, **members}
+    return {
+        "gameid": game_id, "hometeam": {"teamname": home}, "awayteam": {"teamname": away}, **members
+    }
 
 
 def boards(spark, *entries, first=0):
@@ -74,7 +78,9 @@ def test_a_bad_entry_or_body_is_recorded_and_costs_nothing_else(spark, tmp_path)
 
 def test_the_newest_entry_replaces_everything_in_whatever_order_fetches_come(spark, tmp_path):
     inbox = str(tmp_path / "inbox")
-    newest = fetches(spark, "scoreboard", [{"games": [game(1, homescore=2), game(1, homescore=3)]}], 9)
+    newest = fetches(
+        spark, "scoreboard", [{"games": [game(1, homescore=2), game(1, homescore=3)]}], 9
+    )
     older = [boards(spark, game(1, field="Grove"), game(n), first=n) for n in (2, 4)]
     for batch in (older[0], newest, older[1]):
         batch.write.mode("append").parquet(inbox)
@@ -149,7 +155,9 @@ def test_seeding_takes_attributes_from_the_first_entry_and_links_from_the_last(s
     documents = fetches(spark, "ballparks", [{"ballparks": entries}, "<html>"])
 
     def seed():
-        directory.seed_league(documents, warehouse.teams.read(), warehouse.ballparks.read(), warehouse)
+        directory.seed_league(
+            documents, warehouse.teams.read(), warehouse.ballparks.read(), warehouse
+        )
         return directory.directory_listing(warehouse.teams.read(), warehouse.ballparks.read())
 
     first, listing = rows(seed()), seed()
@@ -169,14 +177,18 @@ def test_publishing_stamps_the_last_readable_body_and_leaves_other_seasons(spark
     body = {"year": 1, "Year": "1", "a": {"year": None, "é": [1.5, 2**70, "3", True]}, "": None}
     repeated_member = '{"a": 0, ' + json.dumps(body)[1:]
     for season, bodies in (("2023", [{}]), ("2024", [{"old": 1}]), ("24", [{}])):
-        snapshots.publish_snapshots(fetches(spark, "leaders", bodies, 0, season), "leaders", str(tmp_path))
+        snapshots.publish_snapshots(
+            fetches(spark, "leaders", bodies, 0, season), "leaders", str(tmp_path)
+        )
     later = fetches(spark, "leaders", [{"older": 1}, repeated_member, '{"cut": '], first=1)
     published = snapshots.publish_snapshots(later, "leaders", str(tmp_path))
 
     assert rows(published, "fetch_id", "member_names") == [(2, ",Year,a,updatedAt,year")]
-    assert {path.name: json.loads(path.read_bytes()) for path in tmp_path.glob("league-leaders/*")} == {
+    written = {path.name: json.loads(path.read_bytes()) for path in tmp_path.glob("*/*")}
+    stamps = {"year": "2024", "updatedAt": "2024-06-01T12:02:00.000Z"}
+    assert written == {
         "2023-league-leaders.json": {"year": "2023", "updatedAt": "2024-06-01T12:00:00.000Z"},
-        "2024-league-leaders.json": body | {"year": "2024", "updatedAt": "2024-06-01T12:02:00.000Z"},
+        "2024-league-leaders.json": body | stamps,
     }
 
 
@@ -188,10 +200,11 @@ def test_published_sample_documents_are_their_bodies_with_stamps(spark, data_dir
     latest = f"""
         SELECT season, fetched_at, body FROM ({sql_definitions()["readable_documents"]})
         WHERE feed = '{feed}' AND season IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY season ORDER BY fetched_at DESC, fetch_id DESC) = 1"""
+        QUALIFY row_number() OVER (PARTITION BY season ORDER BY fetched_at DESC, fetch_id DESC) = 1
+    """
     expected = {
-        season: json.loads(body) | {"year": season, "updatedAt": f"{fetched_at:%FT%T.%f}"[:-3] + "Z"}
-        for season, fetched_at, body in as_rows(run_sql(data_dir, latest))
+        season: json.loads(body) | {"year": season, "updatedAt": f"{time:%FT%T.%f}"[:-3] + "Z"}
+        for season, time, body in as_rows(run_sql(data_dir, latest))
     }
     found = rows(query(spark, data_dir), "season", "document")
     assert {season: json.loads(document) for season, document in found} == expected

@@ -13,8 +13,10 @@ from pitchlake.plans.models import queries
 from tests.support import as_rows, at, rows, run_sql, table
 
 TEST_FROM = date(2024, 7, 1)
-READINGS = "rel_speed spin_rate induced_vert_break horz_break plate_loc_side plate_loc_height".split()
-READINGS += ["exit_speed", "angle", "distance"]
+READINGS = (
+    *("rel_speed", "spin_rate", "induced_vert_break", "horz_break"),
+    *("plate_loc_side", "plate_loc_height", "exit_speed", "angle", "distance"),
+)
 
 
 def report(folder):
@@ -34,18 +36,22 @@ def report(folder):
 def test_models_beat_the_mean_on_later_pitches(
     spark, large_data_dir, tmp_path, query, label, prediction, highest, error_ratio
 ):
-    scored = query(spark, large_data_dir, str(tmp_path)).toArrow().to_pandas()
+    scored = query(spark, large_data_dir, str(tmp_path)).toPandas()
     train, test = scored[scored["split"] == "train"], scored[scored["split"] == "test"]
     error = ((test[prediction] - test[label]) ** 2).mean()
     baseline = ((train[label].mean() - test[label]) ** 2).mean()
 
     assert scored[prediction].between(0, highest).all()
     assert error <= error_ratio * baseline
-    assert list(report(tmp_path).values()) == pytest.approx([len(train), len(test), error, baseline])
+    assert list(report(tmp_path).values()) == pytest.approx(
+        [len(train), len(test), error, baseline]
+    )
 
 
-def test_pitch_types_are_mostly_right_and_the_saved_model_stands_alone(spark, large_data_dir, tmp_path):
-    scored = queries.classify_pitch_types(spark, large_data_dir, str(tmp_path)).toArrow().to_pandas()
+def test_pitch_types_are_mostly_right_and_the_saved_model_stands_alone(
+    spark, large_data_dir, tmp_path
+):
+    scored = queries.classify_pitch_types(spark, large_data_dir, str(tmp_path)).toPandas()
     test = scored[scored["split"] == "test"]
     accuracy = (test["predicted_type"] == test["label"]).mean()
 
@@ -58,7 +64,7 @@ def test_pitch_types_are_mostly_right_and_the_saved_model_stands_alone(spark, la
 
 
 def test_clusters_explain_most_of_the_variance(spark, data_dir, tmp_path):
-    found = queries.cluster_pitch_shapes(spark, data_dir, str(tmp_path)).toArrow().to_pandas()
+    found = queries.cluster_pitch_shapes(spark, data_dir, str(tmp_path)).toPandas()
     shapes = found.drop(columns=["game_id", "pitch_number", "cluster_id"])
     scaled = (shapes - shapes.mean()) / shapes.std()
     residuals = scaled - scaled.groupby(found["cluster_id"]).transform("mean")
@@ -104,17 +110,25 @@ def test_suggestions_are_untried_and_often_taken_up(spark, large_data_dir, tmp_p
         (tried if moment < SUGGESTIONS_TEST_FROM else later)[user].add(widget)
     known = set().union(*tried.values())
     candidates = {user: known - widgets for user, widgets in tried.items()}
-    hits = [bool(later[user] & set(suggested[user])) for user in tried if later[user] & candidates[user]]
+    hits = [
+        bool(later[user] & set(suggested[user])) for user in tried if later[user] & candidates[user]
+    ]
 
     for user, widgets in suggested.items():
         assert len(widgets) == len(candidates[user] & set(widgets)) == min(5, len(candidates[user]))
     assert suggested.keys() == tried.keys()
     assert sum(hits) >= 0.4 * len(hits)
-    assert report(tmp_path) == pytest.approx({"test_users": len(hits), "hit_share": sum(hits) / len(hits)})
+    assert report(tmp_path) == pytest.approx(
+        {"test_users": len(hits), "hit_share": sum(hits) / len(hits)}
+    )
 
 
 def test_users_with_few_candidates_get_them_all(spark):
     pairs = [(1, widget) for widget in range(8)] + [(2, widget) for widget in range(6)] + [(3, 9)]
-    log = table(spark, "widget_launches", [(widget, user, at("2024-01-01")) for user, widget in pairs])
+    log = table(
+        spark, "widget_launches", [(widget, user, at("2024-01-01")) for user, widget in pairs]
+    )
     found = recommendations.suggest_widgets(recommendations.launch_history(log, at("2025-01-01")))
-    assert rows(found) == [(1, 1, 9), (2, 1, 6), (2, 2, 7), (2, 3, 9), *((3, n + 1, n) for n in range(5))]
+    assert rows(found) == [
+        (1, 1, 9), (2, 1, 6), (2, 2, 7), (2, 3, 9), *((3, n + 1, n) for n in range(5))
+    ]

@@ -29,7 +29,9 @@ def many_tasks(spark):
 
 
 def test_join_summary_lets_a_hot_key_be_split(spark, many_tasks):
-    facts = spark.range(0, 40_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, NULL, id) AS k")
+    facts = spark.range(0, 40_000, numPartitions=8).selectExpr(
+        "id", "if(id % 2 = 0, NULL, id) AS k"
+    )
     eager = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
@@ -78,7 +80,9 @@ def test_shallow_and_deep_pages(spark, many_tasks, skip):
 
 def test_ranges_are_clipped_to_their_group(spark, many_tasks):
     values = table(spark, "g int, v int", [(g, v) for g in (None, 1, 2) for v in range(50)])
-    asked = [("a", 1, 49, 60), ("b", None, 1, 1), ("c", 2, 50, None), ("d", 2, 51, 52), ("e", 3, 1, 9)]
+    asked = [
+        ("a", 1, 49, 60), ("b", None, 1, 1), ("c", 2, 50, None), ("d", 2, 51, 52), ("e", 3, 1, 9)
+    ]
     ranges = table(spark, "name string, g int, first_rank bigint, last_rank bigint", asked)
     found = ordering.take_ranges(values, ranges, "g", [F.desc("v")])
     assert rows(found, "name", "rank", "v", "total") == [
@@ -149,7 +153,9 @@ def test_scrub_nan_at_any_depth(spark):
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(3).sample(range(100), 100)
-    links = [*pairwise(chain), *((299, n) for n in range(200, 299)), (300, 300), (401, 400), (400, 401)]
+    links = [
+        *pairwise(chain), *((299, n) for n in range(200, 299)), (300, 300), (401, 400), (400, 401)
+    ]
     found = connected_components(table(spark, "a int, b int", links))
     expected = [(n, 0) for n in range(1, 100)] + [(n, 200) for n in range(201, 300)] + [(401, 400)]
     assert rows(found) == expected
@@ -187,7 +193,9 @@ def test_direct_and_iterative_solvers_agree_with_numpy(spark):
             for cell, change in (((a, a), 1), ((b, b), 1), ((a, b), -1), ((b, a), -1)):
                 cells[cell] += change
         constants = [chance.uniform(-3, 3) for _ in range(size)]
-        terms += [(system, str(a), str(b), c, constants[a] * (a == b)) for (a, b), c in cells.items()]
+        terms += [
+            (system, str(a), str(b), c, constants[a] * (a == b)) for (a, b), c in cells.items()
+        ]
         matrix = [[cells[a, b] for b in range(size)] for a in range(size)]
         expected += [(system, str(n), v) for n, v in enumerate(np.linalg.solve(matrix, constants))]
 

@@ -20,7 +20,9 @@ def test_audits_of_an_empty_warehouse_list_every_rule_with_zeros(spark):
 def test_coverage_finds_gaps_at_the_start_and_across_blocks(spark):
     numbers = {"late": [4, 5, 5, 7], "huge": [1, 4095, 4096, 2**31 - 1], "none": [0, -1, None]}
     pitches = table(spark, "pitches", [(game, n) for game, ns in numbers.items() for n in ns])
-    found = readings.tracking_coverage(table(spark, "games", [(game,) for game in numbers]), pitches)
+    found = readings.tracking_coverage(
+        table(spark, "games", [(game,) for game in numbers]), pitches
+    )
     assert rows(found, "pitch_count", "last_number", "missing_numbers", "longest_gap") == [
         (0, None, 0, 0),
         (3, 7, 4, 3),
@@ -41,7 +43,9 @@ def test_misreads_need_five_finite_speeds_and_repeat_with_their_rows(spark):
 
 def test_deduplication_keeps_agreeing_rows_once_and_sets_all_others_aside(spark, tmp_path):
     speeds = {1: [NAN], 2: [NAN, None, None], 3: [90.0, 90.0, 91.0], None: [80.0, 80.0]}
-    pitches = [{"game_id": "g", "pitch_number": n, "rel_speed": s} for n in speeds for s in speeds[n]]
+    pitches = [
+        {"game_id": "g", "pitch_number": n, "rel_speed": s} for n in speeds for s in speeds[n]
+    ]
     outcome = duplicates.deduplicate_pitches(table(spark, "pitches", pitches))
     outcome.write(str(tmp_path))
     cleaned = load_table(spark, str(tmp_path), "pitches")
@@ -70,10 +74,22 @@ def test_misspellings_chain_within_a_team_only(spark):
     ]
     players = [(f"{g}-{n}", *row) for g, group in enumerate(groups) for n, row in enumerate(group)]
     assert rows(identities.misspelt_player_groups(table(spark, "players", players))) == [
-        (f"{g}-{n}", f"{g}-0", len(group)) for g, group in enumerate(groups) for n in range(len(group))
+        (f"{g}-{n}", f"{g}-0", len(group))
+        for g, group in enumerate(groups)
+        for n in range(len(group))
     ]
 
 
+def test_merged_players_hand_their_pitches_to_the_survivor(spark):
+    players = [("a", "Ash, Al", "t"), ("b", "Ash, Ali", "t"), ("c", "Birch, Bo", "t")]
+    groups = identities.misspelt_player_groups(table(spark, "players", players))
+    pitch = {"pitcher_id": "b", "batter_id": "c", "catcher_id": "lost", "rf_player_id": "b"}
+    found = identities.with_surviving_ids(table(spark, "pitches", [pitch, pitch, {}]), groups)
+
+    repointed = pitch | {"pitcher_id": "a", "rf_player_id": "a"}
+    assert rows(found) == rows(table(spark, "pitches", [repointed, repointed, {}]))
+
+
 def test_a_career_needs_two_known_teams(spark):
     names = [("a", "Ash, Al", "t1"), ("b", "ASH,  AL ", "t2"), ("c", "ash, al", None)]
     players = table(spark, "players", [*names, ("d", "Bo", "t1"), ("e", "Bo", None)])

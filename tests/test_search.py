@@ -22,7 +22,9 @@ DAYS = [date(2024, 6, day) for day in (1, 2, 5, 9)]
 
 def request_log(spark, requests):
     """A log that has every request twice."""
-    lines = [(n, None, endpoint, json.dumps(params)) for n, (endpoint, params) in enumerate(requests)]
+    lines = [
+        (n, None, endpoint, json.dumps(params)) for n, (endpoint, params) in enumerate(requests)
+    ]
     return table(spark, "search_requests", lines * 2)
 
 
@@ -110,17 +112,24 @@ def pitch_searches():
         "page": ["2", "5", "999999999"],
         "limit": ["3", "70", "1000"],
     }
-    picked = [{n: chance.choice(c) for n, c in choices.items() if chance.random() < 0.35} for _ in range(300)]
+    picked = [
+        {n: chance.choice(c) for n, c in choices.items() if chance.random() < 0.35}
+        for _ in range(300)
+    ]
     return [{}, {"page": "5", "limit": "70"}, {"page": "21"}, *picked]
 
 
 def matching_pitches(pitches, params):
     def passes(pitch):
-        texts = {**{name: str(value) for name, value in pitch.items()}, "date": str(pitch["pitch_date"])}
+        texts = {
+            **{name: str(value) for name, value in pitch.items()}, "date": str(pitch["pitch_date"])
+        }
         given = {name: value for name, value in params.items() if name in texts}
         ends = [params.get("date_range_start"), params.get("date_range_end")]
         in_range = None in ends or ends[0] <= texts["date"] <= ends[1]
-        return in_range and all(texts[n].lower().zfill(2) == v.lower().zfill(2) for n, v in given.items())
+        return in_range and all(
+            texts[n].lower().zfill(2) == v.lower().zfill(2) for n, v in given.items()
+        )
 
     by_time = ("pitch_time", params.get("order") != "ASC")
     order = [("pitch_date", False), by_time, ("game_id", False), ("pitch_number", False)]
@@ -235,7 +244,12 @@ def test_exported_documents_read_back_unchanged(spark, tmp_path):
     documents = exports.pitch_documents(table(spark, "pitches", [pitch, pitch]))
     exports.write_documents(documents, str(tmp_path / "out"))
 
-    lines = [line for path in Path(tmp_path / "out").glob("part-*") for line in path.read_bytes().splitlines()]
-    expected = dict.fromkeys(PITCHES) | pitch | {"pitch_date": "2024-06-01", "spin_rate": None, "angle": None}
+    lines = [
+        line
+        for path in Path(tmp_path / "out").glob("part-*")
+        for line in path.read_bytes().splitlines()
+    ]
+    changed = {"pitch_date": "2024-06-01", "spin_rate": None, "angle": None}
+    expected = dict.fromkeys(PITCHES) | pitch | changed
     assert [list(json.loads(line).items()) for line in lines] == [list(expected.items())] * 2
     assert rows(documents, "null_members") == [(165,)] * 2

@@ -101,7 +101,9 @@ def test_a_zone_without_notices_is_listed(spark, tmp_path):
 
 def test_pitches_are_stored_by_their_games_month(spark, tmp_path):
     days = {"may": date(2024, 5, 31), "june": date(2024, 6, 1)}
-    games = table(spark, "games", [{"game_id": name, "game_date": day} for name, day in days.items()])
+    games = table(
+        spark, "games", [{"game_id": name, "game_date": day} for name, day in days.items()]
+    )
     warehouse = Warehouse(spark, str(tmp_path))
     first = [("may", 1, date(2024, 6, 1)), ("june", 1), ("lost", 1), (None, 1)]
     warehouse.store_pitches(table(spark, "pitches", first), games)
@@ -141,7 +143,9 @@ def test_import_declares_names_and_types(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
 
     assert rows(import_warehouse(database, warehouse)) == [(name, 1, 1) for name in sorted(sources)]
-    assert rows(warehouse.games.read(), "game_date", "daily_game_number") == [(date(2024, 6, 29), 2)]
+    assert rows(warehouse.games.read(), "game_date", "daily_game_number") == [
+        (date(2024, 6, 29), 2)
+    ]
     assert rows(warehouse.pitches.read(), "game_month") == [("2024-06",)]
     with pytest.raises(ValueError, match="lacks the columns player_id"):
         read_table(spark, Database(url, table_names={"players": "old_teams"}), "players")

@@ -28,7 +28,9 @@ def alternate(observations, priors):
 
 def test_opponent_adjustment_equals_ten_plain_passes(spark):
     chance = random.Random(11)
-    choices = (["a", "b", "c", None], ["a", "x", None], ["Single", "Walk", "Error", "Out", "Unfinished"])
+    choices = (
+        ["a", "b", "c", None], ["a", "x", None], ["Single", "Walk", "Error", "Out", "Unfinished"]
+    )
     given = [tuple(map(chance.choice, choices)) for _ in range(300)]
     used = [(b, p, o in ("Single", "Walk")) for b, p, o in given if b and p and o != "Unfinished"]
     mean = fmean(y for *_, y in used)
@@ -63,7 +65,9 @@ def test_speed_bias_equals_ten_plain_passes(spark):
         speeds = [speed for _, where, speed in used if where == park]
         expected.append((park, len(speeds), fmean(speeds), fmean(speeds) - bias))
 
-    games = table(spark, "games", [{"game_id": g, "ballpark_id": park} for g, park in parks.items()])
+    games = table(
+        spark, "games", [{"game_id": g, "ballpark_id": park} for g, park in parks.items()]
+    )
     found = adjustments.ballpark_speed_bias(table(spark, "pitches", given), games)
     assert_same_rows(rows(found), expected)
 
@@ -101,7 +105,9 @@ def test_league_percentiles_are_values_of_nearly_the_right_rank(spark, large_dat
         WHERE isfinite(reading) AND pitch_date IS NOT NULL AND auto_pitch_type IN {PITCH_TYPES}
         GROUP BY ALL"""
     readings = {row[:3]: row[3] for row in as_rows(run_sql(large_data_dir, exact))}
-    found = {row[:3]: row[3:] for row in rows(queries.approx_pitch_percentiles(spark, large_data_dir))}
+    found = {
+        row[:3]: row[3:] for row in rows(queries.approx_pitch_percentiles(spark, large_data_dir))
+    }
 
     assert found.keys() == readings.keys()
     for group, (count, *estimates) in found.items():
@@ -145,7 +151,9 @@ def test_runs_of_stateless_and_far_later_pitches_count_for_earlier_ones(spark):
 
 def test_edge_cells_of_the_zone_take_everything_beyond_them(spark):
     call = {"pitch_call": "BallCalled", "batter_side": "Left"}
-    spots = [{"plate_loc_side": value, "plate_loc_height": value} for value in (-1e308, -0.01, 1e308)]
+    spots = [
+        {"plate_loc_side": value, "plate_loc_height": value} for value in (-1e308, -0.01, 1e308)
+    ]
     found = catchers.strike_zone_grid(table(spark, "pitches", [call | spot for spot in spots]))
     assert rows(found, "side_cell", "height_cell") == [(-8, 0), (-1, 0), (7, 19)]
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchlake.plans.security import queries
-from pitchlake.security.tokens import STATUSES, token_verdicts
+from pitchlake.security.tokens import STATUSES, token_verdicts, uses_after_expiry
 from pitchlake.streaming.tokens import TokenVerdictStream
 from tests.support import at, rows, table
 
@@ -66,15 +66,21 @@ def test_claims_are_compared_as_typed_json(spark):
     ]
     tokens = seal(spark, [content for content, _, _ in cases])
     found = rows(verdicts(spark, [(token, "w") for token in tokens]))
-    assert [row[2:] for row in found] == [(STATUSES[reason], reason, sid) for _, reason, sid in cases]
+    assert [row[2:] for row in found] == [
+        (STATUSES[reason], reason, sid) for _, reason, sid in cases
+    ]
 
 
 def test_malformed_requests(spark):
     (other_key,) = seal(spark, [{"userId": 1}], KEY[::-1])
-    broken = [FOREIGN_TOKEN[:-2], FOREIGN_TOKEN[:-32], FOREIGN_TOKEN.replace(":", ""), "z:z", other_key]
+    broken = [
+        FOREIGN_TOKEN[:-2], FOREIGN_TOKEN[:-32], FOREIGN_TOKEN.replace(":", ""), "z:z", other_key
+    ]
     cases = {
         (FOREIGN_TOKEN, "w"): "ok",
-        **dict.fromkeys([(FOREIGN_TOKEN, ""), ("z", None), ("", "w"), (None, "w")], "missing_field"),
+        **dict.fromkeys(
+            [(FOREIGN_TOKEN, ""), ("z", None), ("", "w"), (None, "w")], "missing_field"
+        ),
         **{(token, "w"): "undecodable" for token in broken},
     }
     found = rows(verdicts(spark, cases))
@@ -92,6 +98,14 @@ def test_the_key_is_checked_and_shows_in_no_plan(spark):
         token_verdicts(table(spark, "token_requests"), table(spark, "user_sessions"), b"short")
 
 
+def test_only_accepted_checks_after_expiry_are_reported(spark):
+    hours = [NOON + timedelta(hours=n) for n in range(4)]
+    checks = [(n, hour, FOREIGN_TOKEN, "w" if n < 3 else "x") for n, hour in enumerate(hours)]
+    sessions = table(spark, "user_sessions", [("number", SESSIONS["number"], NOON)])
+    audited = token_verdicts(table(spark, "token_requests", checks), sessions, KEY)
+    assert rows(uses_after_expiry(audited, sessions)) == [("number", NOON, 2, hours[1], hours[2])]
+
+
 def test_a_request_repeated_in_a_later_batch_counts_once(spark, tmp_path):
     inbox, hour = str(tmp_path / "inbox"), timedelta(hours=1)
     lines = [(n, NOON + n * hour / 2, FOREIGN_TOKEN, "w") for n in range(3)]

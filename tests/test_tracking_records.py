@@ -31,7 +31,9 @@ from tests.tracking_files import (
 
 def parse_one(header, cell):
     """The value and the reason that a record with this one cell gets."""
-    needed = {"string": ["Notes"], "date": ["Date"], "int": ["Outs", "PitchNo"], "double": ["Angle"]}
+    needed = {
+        "string": ["Notes"], "date": ["Date"], "int": ["Outs", "PitchNo"], "double": ["Angle"]
+    }
     text = csv_text(["Notes", "Date", "Outs", "PitchNo", "Angle"], [{header: cell}])
     batch = pa.record_batch({"file_kind": ["pitch"], "csv_text": [text]})
     (record,) = next(csv_batches.parse_files([batch], {"pitch": needed})).to_pylist()
@@ -57,7 +59,9 @@ def test_names_are_classified_as_a_whole(spark):
     expected |= dict.fromkeys(improper, ("other", None, None, None, None))
 
     classified = files(spark, dict.fromkeys(expected, ""))
-    columns = ("file_key", "file_kind", "name_date", "ballpark_name", "daily_game_number", "verified")
+    columns = (
+        "file_key", "file_kind", "name_date", "ballpark_name", "daily_game_number", "verified"
+    )
     assert {row[0]: row[1:] for row in rows(classified, *columns)} == expected
 
 
@@ -82,7 +86,9 @@ def test_names_are_classified_as_a_whole(spark):
     ],
 )
 def test_valid_and_invalid_cells(header, valid, invalid):
-    assert {cell: parse_one(header, cell) for cell in valid} == {c: (v, None) for c, v in valid.items()}
+    assert {cell: parse_one(header, cell) for cell in valid} == {
+        c: (v, None) for c, v in valid.items()
+    }
     assert [cell for cell in invalid if parse_one(header, cell) != (None, "bad_value")] == []
 
 
@@ -134,7 +140,9 @@ def test_refused_records_get_the_first_reason_and_keep_their_cells(spark):
     parsed = records.parse_records(files(spark, {key(): text, key(game=2): pitch_text({})}))
     refused = records.refused(parsed)
 
-    assert rows(records.accepted(parsed), "record_number", "pitch_number") == [(1, 1), (2, 2), (3, 1)]
+    assert rows(records.accepted(parsed), "record_number", "pitch_number") == [
+        (1, 1), (2, 2), (3, 1)
+    ]
     assert rows(refused, "record_number", "reason", "bad_headers") == [
         (1, "superseded", None),
         (4, "bad_value", "Date,RelSpeed,pfxx"),

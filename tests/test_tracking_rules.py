@@ -95,7 +95,9 @@ def test_admission_equals_taking_files_one_by_one(spark):
     day, arrivals, games, expected, expected_games = date(2024, 6, 29), [], [], {}, []
     for number, (state, kinds) in enumerate(product(states, orders)):
         if state != "absent":
-            games.append((f"{state} {number}", "h", "v", "stored", "verified" in state, day, number))
+            games.append(
+                (f"{state} {number}", "h", "v", "stored", "verified" in state, day, number)
+            )
         decisions, verified = decide_one_by_one(kinds, "loaded" in state, "verified" in state)
         expected_games.append((number, "park 0" if state == "absent" else "stored", verified))
         for turn, (kind, decision) in enumerate(zip(kinds, decisions, strict=True)):
@@ -138,7 +140,9 @@ def test_hands_follow_what_is_stored_and_then_what_is_seen(spark):
     for name, (hands, throws, bats, _) in cases.items():
         stored += [(name, name, "t-oak", *hands)] if hands else []
         cells += [{"Pitcher": name, "PitcherThrows": hand, "Batter": "nan"} for hand in throws]
-        cells += [{"Batter": name, "BatterTeam": "OAK", "BatterSide": s, "Pitcher": ""} for s in bats]
+        cells += [
+            {"Batter": name, "BatterTeam": "OAK", "BatterSide": s, "Pitcher": ""} for s in bats
+        ]
 
     found = rosters.update_players(
         table(spark, "players", stored), table(spark, "teams", TEAMS), roster_of(spark, *cells)
@@ -167,8 +171,12 @@ def test_a_suffixed_code_is_a_team_of_its_own_that_gets_no_games(spark):
 
 
 def test_verification_lag_is_never_negative(spark):
-    order = [key(VERIFIED, 1), key(game=1), key(game=2), key(game=3), key(VERIFIED, 2), key(VERIFIED, 4)]
-    assert rows(verification_lags(files(spark, dict.fromkeys(order, "")))) == [("Grove", 3, 1, 0, 120)]
+    order = [
+        key(VERIFIED, 1), key(game=1), key(game=2), key(game=3), key(VERIFIED, 2), key(VERIFIED, 4)
+    ]
+    assert rows(verification_lags(files(spark, dict.fromkeys(order, "")))) == [
+        ("Grove", 3, 1, 0, 120)
+    ]
 
 
 @pytest.fixture

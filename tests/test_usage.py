@@ -74,8 +74,12 @@ def test_history_equals_counting_for_each_run(spark, days_between_runs):
                 if run - length <= moment <= run:
                     users[widget, run, name, run - length].append(user)
 
-    found = metrics.usage_history(launches(spark, [*log, (1, 1, None)]), NOW, runs[-1] + TICK, every)
-    assert_same_rows(rows(found), [(*key, len(u), len(set(u) - {None})) for key, u in users.items()])
+    found = metrics.usage_history(
+        launches(spark, [*log, (1, 1, None)]), NOW, runs[-1] + TICK, every
+    )
+    assert_same_rows(
+        rows(found), [(*key, len(u), len(set(u) - {None})) for key, u in users.items()]
+    )
 
 
 def assert_close_estimates(found, exact):
@@ -117,7 +121,9 @@ def test_retention_counts_calendar_months(spark):
 
 def test_a_gap_of_exactly_thirty_minutes_continues_a_visit(spark):
     gap = activity.VISIT_GAP
-    log = [(1, 1, NOW), (1, 1, NOW), (None, 1, NOW + gap), (2, 1, NOW + 2 * gap + TICK), (1, None, NOW)]
+    log = [
+        (1, 1, NOW), (1, 1, NOW), (None, 1, NOW + gap), (2, 1, NOW + 2 * gap + TICK), (1, None, NOW)
+    ]
     assert rows(activity.visits(activity.user_slots(launches(spark, log)))) == [
         (1, NOW, NOW + gap, 3, 1),
         (1, NOW + 2 * gap + TICK, NOW + 2 * gap + TICK, 1, 1),
