@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 from pitchlake.functions.columns import all_of
 from pitchlake.functions.ids import fingerprint
 
+_BROADCAST_BYTES = 32 * 2**20
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join a sort-merge join, for when one of its sides has been multiplied.
+
+    The optimizer takes exploded rows to be no larger than their source, and might broadcast them.
+    """
+    return rows.hint("merge")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure the rows. The next join broadcasts them if they are small, else neither side."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= _BROADCAST_BYTES else never_broadcast(rows)
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import constant_array
-from pitchlake.operators.joins import join_summary
+from pitchlake.operators.joins import join_summary, never_broadcast
 from pitchlake.operators.ordering import first_rows, number_rows
 from pitchlake.operators.staging import distinct_values, materialize, spread
 
@@ -89,7 +89,7 @@ def _search_radii(targets: DataFrame, axes: range, wanted: int) -> DataFrame:
         .agg(F.min("position").alias("position"))
         .transform(spread)
         .withColumn("position", F.explode(nearby))
-        .join(others, ["group", "position"])
+        .join(never_broadcast(others), ["group", "position"])
         .groupBy("group", "site")
         .agg(radius.alias("radius"))
         .withColumn("level", F.greatest(F.ceil(F.log2("radius")), F.lit(_FINEST_LEVEL)))
@@ -109,7 +109,7 @@ def _within_radius(radii: DataFrame, targets: DataFrame, axes: range) -> DataFra
         probes = probes.withColumn(f"cell_{axis}", F.explode(cells))
         grids = grids.withColumn(f"cell_{axis}", _cell(F.col("other_site")[axis], level))
     return (
-        probes.join(grids, ["group", "level", *(f"cell_{axis}" for axis in axes)])
+        probes.join(never_broadcast(grids), ["group", "level", *(f"cell_{axis}" for axis in axes)])
         .withColumn("distance", _distance(axes))
         .where(F.col("distance") <= radius)
         .select("group", "site", "neighbour", "distance")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import ColumnOrName, constant_array
-from pitchlake.operators.joins import join_summary
+from pitchlake.operators.joins import join_summary, never_broadcast
 from pitchlake.operators.staging import checkpoint, spread
 
 # Up to this depth a page is cheaper to find with a top-k per task than with a full sort.
@@ -58,6 +58,7 @@ def take_page(
 ) -> DataFrame:
     """The ``limit`` rows after the first ``skip``, or all of them, each with its ``place``."""
     if limit is not None and skip + limit <= TOP_K_DEPTH:
+        # The window sees only the rows of the page.
         place = F.row_number().over(Window.orderBy(*order_by)).cast("bigint") + skip
         return rows.orderBy(*order_by).offset(skip).limit(limit).withColumn("place", place)
     page = number_rows(rows, order_by).where(F.col("place") > skip)
@@ -84,7 +85,7 @@ def take_ranges(
         .transform(spread)
         .withColumn("rank", F.explode(F.sequence("first_rank", F.least("last_rank", "total"))))
         .withColumn("_position", F.col("_before") + F.col("rank"))
-        .join(numbered.drop(group), "_position")
+        .join(never_broadcast(numbered.drop(group)), "_position")
         .drop("_position", "_before", "first_rank", "last_rank")
     )
 

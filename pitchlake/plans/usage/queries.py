@@ -5,10 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.functions.times import as_utc, month_label
+from pitchlake.functions.times import as_utc
 from pitchlake.plans.defaults import AS_OF, FIRST_METRICS_RUN
 from pitchlake.session import scratch_folder
-from pitchlake.sources.tables import Table, load_table
+from pitchlake.sources.tables import load_table
 from pitchlake.streaming.usage import DailyUsageStream, VisitStream
 from pitchlake.usage import activity, metrics, sketches
 
@@ -54,12 +54,8 @@ def approx_rolling_widget_users(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Store daily summaries, and estimate from them each widget's users of the last 30 days."""
-    schema = {**sketches.DAILY_SUMMARIES, "month": "string"}
-    table = Table(spark, out or scratch_folder(spark, "summaries"), schema, ["month"])
-    summaries = sketches.daily_summaries(_launches(spark, data_dir))
-    table.replace(
-        summaries.withColumn("month", month_label("launch_date")).hint("rebalance", "month")
-    )
+    table = sketches.SummaryTable(spark, out or scratch_folder(spark, "summaries"))
+    table.update(_launches(spark, data_dir))
     return sketches.rolling_users(table.read())
 
 

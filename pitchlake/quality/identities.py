@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.ids import fingerprint
 from pitchlake.functions.text import name_key
 from pitchlake.operators.components import connected_components
-from pitchlake.operators.joins import join_summary, lookup_each
+from pitchlake.operators.joins import join_summary, lookup_each, never_broadcast
 from pitchlake.schemas import ROLE_COLUMNS
 
 
@@ -85,4 +85,4 @@ def _spelling_links(players: DataFrame) -> DataFrame:
         .agg(F.min("player_id").alias("smallest_id"), F.count("*").alias("names"))
         .where(F.col("names") > 1)
     )
-    return join_summary(cuts, shared, ["cut"]).select("player_id", "smallest_id")
+    return join_summary(never_broadcast(cuts), shared, ["cut"]).select("player_id", "smallest_id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.columns import all_present, constant_array
 from pitchlake.functions.ids import fingerprint
 from pitchlake.functions.numbers import ceil_div
-from pitchlake.operators.joins import join_summary
+from pitchlake.operators.joins import broadcast_if_small, join_summary
 from pitchlake.operators.ordering import take_ranges
 from pitchlake.operators.staging import distinct_values, materialize
 from pitchlake.search.endpoints import PITCH_SEARCH, PITCH_SORT_COLUMNS, pitch_ordering
@@ -40,7 +40,7 @@ def answer_pitch_searches(requests: DataFrame, pitches: DataFrame) -> DataFrame:
     ranges = materialize(_ranges_within_days(_with_totals(requests, days), days))
 
     wanted_days = ranges.select("criteria", "pitch_date", "descending", "day_id").distinct()
-    matches = join_summary(offers, wanted_days, ["criteria", "pitch_date"])
+    matches = join_summary(offers, broadcast_if_small(wanted_days), ["criteria", "pitch_date"])
     found = take_ranges(
         matches.select("day_id", "descending", *PITCH_SORT_COLUMNS),
         ranges.select("request_id", "day_id", "earlier", "first_rank", "last_rank"),

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import all_of
 from pitchlake.functions.text import literal_runs
-from pitchlake.operators.joins import join_summary
+from pitchlake.operators.joins import broadcast_if_small, join_summary
+from pitchlake.operators.staging import checkpoint
 from pitchlake.search.endpoints import Filter, Match
 
 _STRETCH_LENGTHS = [1, 2, 4, 8]
@@ -26,18 +27,18 @@ def match_searches(rows: DataFrame, searches: DataFrame, filters: Sequence[Filte
     :meth:`Filter.operand`, or null if the search doesn't use it.
     """
     demanded = searches.select("search_id", _each_term([_demanded(rule) for rule in filters]))
-    postings = rows.select("*", _each_term([_offered(rule) for rule in filters])).join(
-        demanded, "term", "left_semi"
-    )
-    rarest = (
-        join_summary(demanded, postings.groupBy("term").count(), ["term"], "left")
+    offered = rows.select("*", _each_term([_offered(rule) for rule in filters]))
+    frequencies = offered.groupBy("term").count().join(demanded, "term", "left_semi")
+    anchored = checkpoint(
+        join_summary(demanded, frequencies, ["term"], "left")
         .groupBy("search_id")
         .agg(F.min_by("term", F.struct("count", "term")).alias("term"))
+        .join(searches, "search_id")
     )
     operands = F.col("operands")
     passes = (operands[rule.name].isNull() | rule.holds(operands[rule.name]) for rule in filters)
     return (
-        postings.join(searches.join(rarest, "search_id"), "term")
+        offered.join(broadcast_if_small(anchored), "term")
         .where(all_of(passes))
         .drop("term", "operands")
     )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.operators.joins import without_keys
+from pitchlake.operators.joins import upsert, without_keys
 from pitchlake.operators.staging import checkpoint, distinct_values
 from pitchlake.schemas import TABLES, Schema, ddl
 
@@ -78,6 +78,10 @@ class Table:
         merged = combine(self.read_partitions_of(rows), rows)
         self.replace(merged.hint("rebalance", *self.partition_by))
 
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert the rows, each replacing any stored row of its key. A key fixes its partition."""
+        self.merge(rows, lambda stored, new: upsert(stored, new, keys))
+
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that a rerun adds nothing twice."""
         self._write(without_keys(rows, self.read(), keys), "append")

@@ -1,11 +1,8 @@
 """Hourly counts of token verdicts, kept current as checks are logged."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from pitchlake.functions.times import month_label, utc_date
-from pitchlake.operators.joins import upsert
 from pitchlake.schemas import TOKEN_REQUESTS
 from pitchlake.security.tokens import hourly_verdicts, token_verdicts
 from pitchlake.sources.tables import Table
@@ -48,10 +45,8 @@ class TokenVerdictStream(StreamJob):
         verdicts = token_verdicts(batch, self._sessions, self._key)
         facts = self._journal.record(verdicts.withColumn("day", utc_date("requested_at")), batch_id)
         recounted = hourly_verdicts(self._journal.read_days_of(facts))
-        self._hourly.merge(
-            recounted.withColumn("month", month_label(utc_date("hour_start"))),
-            partial(upsert, keys=["hour_start", "reason"]),
-        )
+        month = month_label(utc_date("hour_start"))
+        self._hourly.upsert(recounted.withColumn("month", month), ["hour_start", "reason"])
 
     def read(self) -> DataFrame:
         """The hourly table."""

@@ -1,7 +1,5 @@
 """Daily widget usage and visits, kept current as launches arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,10 +48,8 @@ class DailyUsageStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         facts = self._journal.record(activity.user_days(batch), batch_id)
         recounted = activity.daily_usage(self._journal.read_days_of(facts))
-        self._daily.merge(
-            recounted.withColumn("month", month_label("launch_date")),
-            partial(upsert, keys=["widget_id", "launch_date"]),
-        )
+        month = month_label("launch_date")
+        self._daily.upsert(recounted.withColumn("month", month), ["widget_id", "launch_date"])
 
     def read(self) -> DataFrame:
         """The daily table."""
@@ -82,10 +78,8 @@ class VisitStream(StreamJob):
         formed = activity.visits(self._facts_within(widened)).withColumns(
             {"absorbed": F.lit(False), "month": month_label(utc_date("started_at"))}
         )
-        changes = upsert(
-            outdated.withColumn("absorbed", F.lit(True)), checkpoint(formed), _VISIT_KEY
-        )
-        self._visits.merge(changes, partial(upsert, keys=_VISIT_KEY))
+        absorbed = outdated.withColumn("absorbed", F.lit(True))
+        self._visits.upsert(upsert(absorbed, checkpoint(formed), _VISIT_KEY), _VISIT_KEY)
 
     def read(self) -> DataFrame:
         """The visits, those still open included."""

@@ -2,21 +2,23 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchlake.functions.times import utc_date
+from pitchlake.functions.times import month_label, utc_date
 from pitchlake.schemas import Schema
+from pitchlake.sources.tables import Table
 from pitchlake.usage.metrics import METRICS_KEY, in_each_timeframe, shortest_timeframe
 
 # 2**14 registers: at most about 8 KB per sketch, and a standard error of 0.8%.
 _SKETCH_BITS = 14
 
-DAILY_SUMMARIES: Schema = {
+_DAILY_SUMMARIES: Schema = {
     "widget_id": "bigint",
     "launch_date": "date",
     "launches": "bigint",
     "users": "binary",
+    "month": "string",
 }
 
 
@@ -63,3 +65,19 @@ def rolling_users(summaries: DataFrame, days: int = 30) -> DataFrame:
         F.sum("launches").over(trailing).alias("total_launches"),
         F.hll_sketch_estimate(F.hll_union_agg("users").over(trailing)).alias("unique_launches"),
     )
+
+
+class SummaryTable:
+    """The stored :func:`daily_summaries`, from which any span of days can be answered."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = Table(spark, f"{folder}/daily_summaries", _DAILY_SUMMARIES, ["month"])
+
+    def read(self) -> DataFrame:
+        """One summary per widget and day."""
+        return self._table.read().drop("month")
+
+    def update(self, launches: DataFrame) -> None:
+        """Summarize whole days of launches, replacing what is stored for their widgets and days."""
+        summaries = daily_summaries(launches).withColumn("month", month_label("launch_date"))
+        self._table.upsert(summaries, ["widget_id", "launch_date"])

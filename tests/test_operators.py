@@ -44,6 +44,13 @@ def test_join_summary_lets_a_hot_key_be_split(spark, many_tasks):
     assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize(("limit", "strategy"), [(10_000, "BroadcastHash"), (10, "SortMerge")])
+def test_a_broadcast_depends_on_the_measured_size(spark, monkeypatch, limit, strategy):
+    monkeypatch.setattr(joins, "_BROADCAST_BYTES", limit)
+    joined = spark.range(5).join(joins.broadcast_if_small(spark.range(50)), "id")
+    assert f"{strategy}Join" in physical_plan(joined)
+
+
 def test_lookup_each_keeps_order_repeats_and_gaps(spark):
     given = table(spark, "a string, b string", [("y", "x"), ("y", "x"), (None, "y"), ("z", None)])
     lookup = table(spark, "key string, value int", [("x", 1), ("y", 2)])
