@@ -12,6 +12,7 @@ from pitchlake.search.endpoints import InvalidSearch
 from pitchlake.session import get_session
 from pitchlake.sources.database import Database, import_warehouse
 from pitchlake.sources.landing import LandingZone
+from pitchlake.sources.tables import path_exists
 from pitchlake.sources.warehouse import Warehouse
 from pitchlake.streaming.tracking import TrackingStream
 from pitchlake.tracking.ingest import Ingest
@@ -66,7 +67,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest)
     ingest.add_argument("--landing", required=True, help="root of the YYYY/MM/DD/CSV folders")
     ingest.add_argument("--warehouse", required=True)
-    ingest.add_argument("--follow", metavar="INTERVAL", help="keep running, as in '1 minute'")
+    mode = ingest.add_mutually_exclusive_group()
+    mode.add_argument("--follow", metavar="INTERVAL", help="keep running, as in '1 minute'")
+    mode.add_argument("--retry-rejected", action="store_true", help="try rejected files again")
 
     database = command("import", _import)
     database.add_argument("--url", required=True, help="JDBC address")
@@ -125,11 +128,15 @@ def _ingest(options: argparse.Namespace) -> None:
     """Load a landing zone's new tracking files into a warehouse."""
     spark = get_session()
     zone, warehouse = LandingZone(spark, options.landing), Warehouse(spark, options.warehouse)
+    if not path_exists(spark, zone.root):
+        raise UsageError(f"there is no folder {zone.root}")
     if options.follow:
+        if not path_exists(spark, zone.notices_dir):
+            raise UsageError(f"--follow needs arrival notices in {zone.notices_dir}")
         TrackingStream(zone, warehouse).follow(options.follow).awaitTermination()
     else:
         job = Ingest(zone, warehouse)
-        job.load(zone.arrivals())
+        job.load(zone.arrivals(), options.retry_rejected)
         job.decisions().groupBy("decision", "reject_reason").count().sort("decision").show()
 
 

@@ -16,9 +16,9 @@ def seed_league(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     warehouse = Warehouse(spark, out or scratch_folder(spark, "warehouse"))
     directory.seed_league(_documents(spark, data_dir), teams, ballparks, warehouse)
     listing = directory.directory_listing(warehouse.teams.read(), warehouse.ballparks.read())
-    stored_ids = teams.select("team_id").union(ballparks.select("ballpark_id")).toDF("id")
+    stored_ids = teams.select("team_id").union(ballparks.select("ballpark_id")).distinct()
     attributes = ("team_name", "league", "city", "state_code")
-    return with_stored_id(listing, stored_ids, "id").select(
+    return with_stored_id(listing, stored_ids.toDF("id"), "id").select(
         "entity", "stored_id", "natural_key", *attributes, "linked_key"
     )
 

@@ -13,7 +13,8 @@ _TABLES = ("token_requests", "user_sessions")
 
 def audit_tokens(spark: SparkSession, data_dir: str, key: bytes = SAMPLE_TOKEN_KEY) -> DataFrame:
     """The verdict on every logged token check."""
-    return tokens.token_verdicts(*load_tables(spark, data_dir, *_TABLES), key).drop("requested_at")
+    verdicts = tokens.token_verdicts(*load_tables(spark, data_dir, *_TABLES), key)
+    return verdicts.select("request_id", "status", "reason", "sid")
 
 
 def audit_expired_sessions(
@@ -21,7 +22,7 @@ def audit_expired_sessions(
 ) -> DataFrame:
     """The sessions whose tokens were accepted after expiry, which the check does not look at."""
     requests, sessions = load_tables(spark, data_dir, *_TABLES)
-    return tokens.uses_after_expiry(tokens.token_verdicts(requests, sessions, key), sessions)
+    return tokens.uses_after_expiry(tokens.token_verdicts(requests, sessions, key))
 
 
 def stream_token_denials(

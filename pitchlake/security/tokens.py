@@ -44,10 +44,11 @@ def decrypt_tokens(requests: DataFrame, key: bytes) -> DataFrame:
 
 
 def token_verdicts(requests: DataFrame, sessions: DataFrame, key: bytes) -> DataFrame:
-    """One row per request with its ``status`` and ``reason``, and the ``sid`` of its session.
+    """One row per request with its ``status`` and ``reason``, and its session's ``sid``.
 
     The reason is the first of ``STATUSES`` that applies. Claims compare as typed JSON values.
-    Session expiry is not checked. Neither tokens nor claims are in the result.
+    The session's ``expires_at`` is shown but not checked. Neither tokens nor claims are in the
+    result.
     """
     complete = F.coalesce((F.col("token") != "") & (F.col("public_widget_id") != ""), F.lit(False))
     checks = (
@@ -55,11 +56,12 @@ def token_verdicts(requests: DataFrame, sessions: DataFrame, key: bytes) -> Data
         .withColumn("complete", complete)
         .withColumn("claimed_sid", F.when(complete, json_string(F.col("claims.sessionId"))))
     )
-    users = sessions.select("sid", parse_object("sess", "struct<user: variant>").alias("session"))
+    users = sessions.withColumn("session", parse_object("sess", "struct<user: variant>"))
     return (
         checks.join(users, F.col("claimed_sid") == F.col("sid"), "left")
         .withColumn("reason", _reason())
-        .select("request_id", "requested_at", _status().alias("status"), "reason", "sid")
+        .withColumn("status", _status())
+        .select("request_id", "requested_at", "status", "reason", "sid", "expires_at")
     )
 
 
@@ -70,12 +72,10 @@ def hourly_verdicts(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def uses_after_expiry(verdicts: DataFrame, sessions: DataFrame) -> DataFrame:
+def uses_after_expiry(verdicts: DataFrame) -> DataFrame:
     """Per session, the ``requests`` that were accepted although it had expired, and their times."""
     return (
-        verdicts.where(F.col("reason") == "ok")
-        .join(sessions.select("sid", "expires_at"), "sid")
-        .where(F.col("requested_at") > F.col("expires_at"))
+        verdicts.where((F.col("reason") == "ok") & (F.col("requested_at") > F.col("expires_at")))
         .groupBy("sid", "expires_at")
         .agg(
             F.count("*").alias("requests"),

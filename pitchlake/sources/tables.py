@@ -1,10 +1,9 @@
 """Parquet tables with declared schemas."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchlake.operators.joins import upsert, without_keys
 from pitchlake.operators.staging import checkpoint, distinct_values
@@ -46,6 +45,7 @@ class Table:
     Updates use Spark's dynamic partition overwrite, which swaps a partition's folder in only once
     the whole write has succeeded. So new contents may be computed from the old ones, and a failed
     write leaves the table as it was. A DataFrame from :meth:`read` is stale after an update.
+    Partition values are months, dates or numbers, which need no escaping in a folder name.
     """
 
     spark: SparkSession
@@ -55,18 +55,19 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows; none if nothing has been written yet."""
-        if path_exists(self.spark, self.path):
-            return self.spark.read.schema(ddl(self.schema)).parquet(self.path).drop(_WHOLE_TABLE)
-        return no_rows(self.spark, self.schema)
+        return self._read_folders([self.path])
+
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The stored rows of some top-level partitions. The others are not even listed."""
+        return self._read_folders(map(self._folder_of, values))
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of only those top-level partitions that ``rows`` fall into."""
-        column = self.partition_by[0]
-        return self.read().where(F.col(column).isin(distinct_values(rows, column)))
+        """The stored rows of the top-level partitions that ``rows`` fall into."""
+        return self.read_partitions(distinct_values(rows, self.partition_by[0]))
 
     def has_partition(self, value: object) -> bool:
         """Whether the top-level partition has been written."""
-        return path_exists(self.spark, f"{self.path}/{self.partition_by[0]}={value}")
+        return path_exists(self.spark, self._folder_of(value))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and leave all others alone."""
@@ -86,6 +87,16 @@ class Table:
         """Append the rows whose key is not stored yet, so that a rerun adds nothing twice."""
         self._write(without_keys(rows, self.read(), keys), "append")
 
+    def _folder_of(self, value: object) -> str:
+        return f"{self.path}/{self.partition_by[0]}={value}"
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        written = [folder for folder in folders if path_exists(self.spark, folder)]
+        if not written:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
+        return reader.parquet(*written).drop(_WHOLE_TABLE)
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         columns = [f"`{name}`" for name in self.schema]
         if not self.partition_by:

@@ -1,5 +1,7 @@
 """The facts that a stream has seen so far, kept so that results can be worked out again."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +28,14 @@ class Journal:
         self._table.replace(facts.hint("rebalance", "month").withColumn("batch", F.lit(batch_id)))
         return facts
 
-    def read(self) -> DataFrame:
-        """All facts. A filter on ``month`` or ``day`` skips the files of other times."""
-        return self._table.read()
+    def read_months(self, months: Iterable[str]) -> DataFrame:
+        """All facts, of any batch, in the months written YYYY-MM."""
+        return self._table.read_partitions(months)
 
     def read_days_of(self, facts: DataFrame) -> DataFrame:
         """All facts, of any batch, on the days that ``facts`` fall on."""
         days = [day.isoformat() for day in distinct_values(facts, "day")]
-        return self.read().where(F.col("month").isin({day[:7] for day in days}) & _on_days(days))
+        return self.read_months({day[:7] for day in days}).where(_on_days(days))
 
 
 def _on_days(days: list[str]) -> Column:

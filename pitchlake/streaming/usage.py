@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.times import month_label, utc_date
 from pitchlake.operators.joins import join_summary, upsert
-from pitchlake.operators.staging import checkpoint
+from pitchlake.operators.staging import checkpoint, distinct_values
 from pitchlake.schemas import WIDGET_LAUNCHES
 from pitchlake.sources.tables import Table
 from pitchlake.streaming.job import StreamJob
@@ -101,15 +101,21 @@ class VisitStream(StreamJob):
 
     def _facts_within(self, spans: DataFrame) -> DataFrame:
         """Each user's facts from the start of their first span to the end of their last."""
-        months = (month_label(utc_date(end)) for end in (F.min("first_at"), F.max("last_at")))
         return (
-            self._journal.read()
-            .where(F.col("month").between(*spans.agg(*months).first()))
+            self._journal.read_months(_months(spans))
             .transform(join_summary, _extents(spans), ["user_id"])
             .where(F.col("first_at").between(F.col("since"), F.col("until")))
         )
 
 
+def _months(spans: DataFrame) -> list[str]:
+    """The months that spans reach into."""
+    numbers = F.sequence(*(F.unix_date(utc_date(end)) for end in ("first_at", "last_at")))
+    days = spans.select(F.explode(numbers).alias("day"))
+    month = month_label(F.date_from_unix_date("day"))
+    return distinct_values(days.select(month.alias("month")), "month")
+
+
 def _extents(spans: DataFrame) -> DataFrame:
     return spans.groupBy("user_id").agg(
         F.min("first_at").alias("since"), F.max("last_at").alias("until")

@@ -4,8 +4,8 @@ import pytest
 
 from pitchlake.cli import TOKEN_KEY_VARIABLE, main
 from pitchlake.plans.catalogue import all_queries
-from tests.support import rows
-from tests.tracking_files import key, new_league, pitch_text
+from tests.support import rows, table
+from tests.tracking_files import TEAMS, files, key, new_league, pitch_text
 
 
 def test_every_query_is_listed_with_a_description(capsys):
@@ -27,6 +27,24 @@ def test_files_dropped_into_a_folder_can_be_ingested_and_searched(spark, tmp_pat
     assert rows(spark.read.parquet(result), "total", "pitch_number") == [(1, 2)]
 
 
+def test_rejected_files_load_on_request_once_their_team_is_known(spark, tmp_path):
+    zone, warehouse = new_league(spark, tmp_path)
+    zone.put(files(spark, {key(): pitch_text({"AwayTeam": "FIR"})}))
+    command = ["ingest", "--landing", zone.root, "--warehouse", warehouse.root]
+
+    main(command)
+    assert warehouse.pitches.read().isEmpty()
+    warehouse.teams.replace(table(spark, "teams", [*TEAMS, ("t-fir", "FIR", "Firs")]))
+    main([*command, "--retry-rejected"])
+    assert warehouse.pitches.read().count() == 1
+
+
+def test_a_mistyped_landing_folder_is_an_error(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["ingest", "--landing", str(tmp_path / "absent"), "--warehouse", str(tmp_path)])
+    assert "there is no folder" in capsys.readouterr().err
+
+
 def test_the_token_key_comes_from_the_environment(spark, data_dir, tmp_path, monkeypatch):
     # A made-up key, which is not the one of the sample tokens.
     monkeypatch.setenv(TOKEN_KEY_VARIABLE, "x" * 32)

@@ -95,6 +95,19 @@ def test_the_newest_entry_replaces_everything_in_whatever_order_fetches_come(spa
     ]
 
 
+def test_a_running_stream_picks_up_new_fetches(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = ScoreboardStream(spark, str(inbox), str(tmp_path))
+    running = job.follow("1 second")
+    try:
+        boards(spark, game(1)).write.mode("append").parquet(str(inbox))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows(job.read(), "game_id") == [("1",)]
+
+
 def test_history_starts_a_version_at_each_change_and_return(spark):
     scores = [None, None, 1, "1", "bad", None, None]
     found = scoreboard.score_history(boards(spark, *(game(1, homescore=score) for score in scores)))

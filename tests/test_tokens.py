@@ -66,7 +66,7 @@ def test_claims_are_compared_as_typed_json(spark):
     ]
     tokens = seal(spark, [content for content, _, _ in cases])
     found = rows(verdicts(spark, [(token, "w") for token in tokens]))
-    assert [row[2:] for row in found] == [
+    assert [row[2:5] for row in found] == [
         (STATUSES[reason], reason, sid) for _, reason, sid in cases
     ]
 
@@ -103,7 +103,7 @@ def test_only_accepted_checks_after_expiry_are_reported(spark):
     checks = [(n, hour, FOREIGN_TOKEN, "w" if n < 3 else "x") for n, hour in enumerate(hours)]
     sessions = table(spark, "user_sessions", [("number", SESSIONS["number"], NOON)])
     audited = token_verdicts(table(spark, "token_requests", checks), sessions, KEY)
-    assert rows(uses_after_expiry(audited, sessions)) == [("number", NOON, 2, hours[1], hours[2])]
+    assert rows(uses_after_expiry(audited)) == [("number", NOON, 2, hours[1], hours[2])]
 
 
 def test_a_request_repeated_in_a_later_batch_counts_once(spark, tmp_path):

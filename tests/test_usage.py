@@ -179,9 +179,13 @@ def test_a_late_launch_joins_visits_even_if_its_batch_dies_halfway(
     assert rows(job.read()) == [(1, midnight - 50 * minute, midnight + 75 * minute, 6, 2)]
 
 
-def test_a_replay_runs_one_batch_per_stretch(spark, tmp_path):
+@pytest.mark.parametrize("per_day", [(10, 10, 10), (27, 1, 1, 1), (1, 1, 1, 27), (29, 1), (30,)])
+def test_a_replay_runs_one_batch_per_stretch_and_delivers_nothing_twice(spark, tmp_path, per_day):
+    days = [NOW + timedelta(days=n) for n in range(len(per_day))]
+    log = [(1, user, day) for day, n in zip(days, per_day, strict=True) for user in range(n)]
     job = DailyUsageStream(spark, str(tmp_path / "inbox"), str(tmp_path))
-    job.replay(launches(spark, [(1, n, NOW + n * TICK * 1000) for n in range(30)]), "launched_at")
+    for _ in range(2):
+        job.replay(launches(spark, log), "launched_at")
 
-    assert len(list(tmp_path.glob("daily_usage_progress/commits/[0-9]"))) == 3
-    assert rows(job.read()) == [(1, NOW.date(), 30, 30)]
+    assert len(list(tmp_path.glob("daily_usage_progress/commits/[0-9]"))) == min(3, len(days))
+    assert rows(job.read()) == [(1, day.date(), n, n) for day, n in zip(days, per_day, strict=True)]
