@@ -1,4 +1,4 @@
-"""The command line: list and run queries, ingest a landing zone, or import a database."""
+"""The command line: list and run queries, and start or load a warehouse."""
 
 import argparse
 import inspect
@@ -7,10 +7,12 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pitchlake.league.directory import seed_league
 from pitchlake.plans.catalogue import all_queries
 from pitchlake.search.endpoints import InvalidSearch
 from pitchlake.session import get_session
 from pitchlake.sources.database import Database, import_warehouse
+from pitchlake.sources.documents import read_documents
 from pitchlake.sources.landing import LandingZone
 from pitchlake.sources.tables import path_exists
 from pitchlake.sources.warehouse import Warehouse
@@ -71,6 +73,10 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--follow", metavar="INTERVAL", help="keep running, as in '1 minute'")
     mode.add_argument("--retry-rejected", action="store_true", help="try rejected files again")
 
+    seed = command("seed", _seed)
+    seed.add_argument("--directory", required=True, help="JSON file, or a folder of them")
+    seed.add_argument("--warehouse", required=True)
+
     database = command("import", _import)
     database.add_argument("--url", required=True, help="JDBC address")
     database.add_argument("--warehouse", required=True)
@@ -140,6 +146,13 @@ def _ingest(options: argparse.Namespace) -> None:
         job.decisions().groupBy("decision", "reject_reason").count().sort("decision").show()
 
 
+def _seed(options: argparse.Namespace) -> None:
+    """Add a league directory's teams and ballparks to a warehouse."""
+    warehouse = Warehouse(get_session(), options.warehouse)
+    documents = read_documents(warehouse.spark, options.directory, "ballparks")
+    seed_league(documents, warehouse.teams.read(), warehouse.ballparks.read(), warehouse)
+
+
 def _import(options: argparse.Namespace) -> None:
     """Copy a relational database's five tables into a warehouse."""
     login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}

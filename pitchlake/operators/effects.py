@@ -9,7 +9,7 @@ from pitchlake.operators.joins import join_summary
 from pitchlake.operators.staging import materialize
 
 # Each pass adds four stages to the plan, and all of it is planned again after every stage.
-_PASSES_PER_CUT = 2
+_PASSES_PER_CUT = 5
 
 
 @dataclass(frozen=True)

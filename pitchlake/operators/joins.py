@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import all_of
-from pitchlake.functions.ids import fingerprint
 
 _BROADCAST_BYTES = 32 * 2**20
 
@@ -19,10 +18,15 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured and not estimated, are small enough to send to every executor."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= _BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure the rows. The next join broadcasts them if they are small, else neither side."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= _BROADCAST_BYTES else never_broadcast(rows)
+    """Make the next join broadcast the rows if they fit, and otherwise neither of its sides."""
+    return F.broadcast(rows) if fits_broadcast(rows) else never_broadcast(rows)
 
 
 def join_summary(
@@ -39,27 +43,6 @@ def join_summary(
     return rows.join(summary.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def lookup_each(rows: DataFrame, keys: Column, lookup: DataFrame, into: str) -> DataFrame:
-    """Add the array ``into`` with the value for each element of the short array ``keys``.
-
-    ``lookup`` has two columns, a unique key and its value; unknown keys give null. The same players
-    stand on the field pitch after pitch, so each distinct array is resolved once, and ``rows`` go
-    through one join instead of one for every element.
-    """
-    found = F.sort_array(F.collect_list(F.struct("_slot", "_value")))
-    resolved = (
-        rows.select(keys.alias("_keys"))
-        .distinct()
-        .select(fingerprint("_keys").alias("_lineup"), "_keys")
-        .select("_lineup", F.posexplode_outer("_keys").alias("_slot", "_key"))
-        .transform(join_summary, lookup.toDF("_key", "_value"), ["_key"], "left")
-        .groupBy("_lineup")
-        .agg(found["_value"].alias(into))
-    )
-    marked = rows.withColumn("_lineup", fingerprint(keys))
-    return join_summary(marked, resolved, ["_lineup"], "left").drop("_lineup")
-
-
 def smallest_ids(table: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
     """The id that each natural key stands for: the smallest, where a key is stored twice."""
     return table.dropna(subset=list(keys)).groupBy(*keys).agg(F.min(id_column).alias(id_column))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pitchlake.functions.ids import fingerprint
 from pitchlake.functions.text import name_key
 from pitchlake.operators.components import connected_components
-from pitchlake.operators.joins import join_summary, lookup_each, never_broadcast
+from pitchlake.operators.joins import join_summary, never_broadcast
+from pitchlake.operators.lookups import lookup_each
 from pitchlake.schemas import ROLE_COLUMNS
 
 
@@ -56,10 +57,10 @@ def misspelt_player_groups(players: DataFrame) -> DataFrame:
 
 def with_surviving_ids(pitches: DataFrame, groups: DataFrame) -> DataFrame:
     """The pitches with each player id replaced by its group's survivor. Unknown ids stay."""
-    columns = ROLE_COLUMNS.values()
+    columns = list(ROLE_COLUMNS.values())
     moves = groups.where("player_id != surviving_id").select("player_id", "surviving_id")
     repointed = {name: F.coalesce(F.col("moved")[slot], name) for slot, name in enumerate(columns)}
-    looked_up = lookup_each(pitches, F.array(*columns), moves, "moved")
+    looked_up = lookup_each(pitches, columns, moves, "moved")
     return looked_up.withColumns(repointed).drop("moved")
 
 

@@ -1,5 +1,7 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from pitchlake.cli import TOKEN_KEY_VARIABLE, main
@@ -14,15 +16,18 @@ def test_every_query_is_listed_with_a_description(capsys):
     assert listed.keys() == all_queries().keys()
 
 
-def test_files_dropped_into_a_folder_can_be_ingested_and_searched(spark, tmp_path):
-    zone, warehouse = new_league(spark, tmp_path)
+def test_plain_files_can_be_seeded_ingested_and_searched(spark, tmp_path):
+    directory = tmp_path / "directory.json"
+    entries = [{"teamCode": code, "name": "Grove"} for code in ("OAK", "ELM")]
+    directory.write_text(json.dumps({"ballparks": entries}, indent=2))
     dropped = tmp_path / "landing" / key()
     dropped.parent.mkdir(parents=True)
     dropped.write_text(pitch_text({"Outs": 0}, {"Outs": 1}), newline="")
-    result = str(tmp_path / "result")
+    warehouse, result = str(tmp_path / "warehouse"), str(tmp_path / "result")
 
-    main(["ingest", "--landing", zone.root, "--warehouse", warehouse.root])
-    main(["run", "search_pitches", "--data", warehouse.root, "--set", "outs=1", "--save", result])
+    main(["seed", "--directory", str(directory), "--warehouse", warehouse])
+    main(["ingest", "--landing", str(tmp_path / "landing"), "--warehouse", warehouse])
+    main(["run", "search_pitches", "--data", warehouse, "--set", "outs=1", "--save", result])
 
     assert rows(spark.read.parquet(result), "total", "pitch_number") == [(1, 2)]
 

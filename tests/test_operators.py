@@ -13,6 +13,7 @@ from pitchlake.operators import joins, ordering, quantiles, windows
 from pitchlake.operators.cleaning import scrub_nan
 from pitchlake.operators.components import connected_components
 from pitchlake.operators.linear import solve_systems
+from pitchlake.operators.lookups import lookup_each
 from pitchlake.operators.neighbours import nearest_neighbours
 from tests.support import assert_same_rows, physical_plan, rows, settings, table
 
@@ -51,10 +52,12 @@ def test_a_broadcast_depends_on_the_measured_size(spark, monkeypatch, limit, str
     assert f"{strategy}Join" in physical_plan(joined)
 
 
-def test_lookup_each_keeps_order_repeats_and_gaps(spark):
+@pytest.mark.parametrize("limit", [10_000, 10])
+def test_lookups_keep_order_repeats_and_gaps_with_or_without_broadcast(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "_BROADCAST_BYTES", limit)
     given = table(spark, "a string, b string", [("y", "x"), ("y", "x"), (None, "y"), ("z", None)])
     lookup = table(spark, "key string, value int", [("x", 1), ("y", 2)])
-    found = joins.lookup_each(given, F.array("a", "b"), lookup, "values")
+    found = lookup_each(given, ["a", "b"], lookup, "values")
     assert rows(found, "values") == [((None, None),), ((None, 2),), ((2, 1),), ((2, 1),)]
 
 
