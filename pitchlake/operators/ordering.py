@@ -22,7 +22,7 @@ def sort_into_slices(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataF
 
     Slices are ranges of the sort order of about equal size. Rows that tie are spread by the input
     partition they came from, which stays the same when a task is retried. The ranges come from a
-    sample, so the result is checkpointed for all readers to see the same ones.
+    sample, so ``rows`` are read twice, and the result is checkpointed for all readers to agree.
     """
     return checkpoint(
         rows.withColumn("_origin", F.spark_partition_id())
@@ -75,7 +75,7 @@ def take_ranges(
     inputs and the group's size as ``total``. The groups are laid end to end in one sort, so a rank
     becomes a position, and each page is fetched by an equality join on that unique number.
     """
-    numbered = number_rows(rows, [group, *order_by], "_position")
+    numbered = number_rows(checkpoint(rows), [group, *order_by], "_position")
     extents = numbered.groupBy(group).agg(
         (F.min("_position") - 1).alias("_before"), F.count("*").alias("total")
     )

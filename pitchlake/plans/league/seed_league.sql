@@ -6,7 +6,12 @@ WITH listed AS (
 ),
 entries AS (
     SELECT *
-    FROM (SELECT (fetched_at, fetch_id, generate_subscripts(entries, 1)) AS turn, unnest(entries) AS entry FROM listed)
+    FROM (
+        SELECT
+            (fetched_at, fetch_id, generate_subscripts(entries, 1)) AS turn,
+            unnest(entries) AS entry
+        FROM listed
+    )
     WHERE json_type(entry, '$.teamCode') = 'VARCHAR' AND json_type(entry, '$.name') = 'VARCHAR'
 ),
 named AS (

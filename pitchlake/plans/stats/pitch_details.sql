@@ -6,7 +6,8 @@ SELECT
     (SELECT team_name FROM teams WHERE team_id = home_team_id) AS home_team_name,
     (SELECT team_name FROM teams WHERE team_id = visiting_team_id) AS visiting_team_name,
     (SELECT ballpark_name FROM ballparks WHERE ballpark_id = games.ballpark_id) AS ballpark_name,
-    (SELECT team_name FROM players JOIN teams USING (team_id) WHERE player_id = pitcher_id) AS pitcher_team_name,
+    (SELECT team_name FROM players JOIN teams USING (team_id) WHERE player_id = pitcher_id)
+        AS pitcher_team_name,
     (SELECT player_name FROM players WHERE player_id = pitcher_id) AS pitcher_name,
     (SELECT player_name FROM players WHERE player_id = batter_id) AS batter_name,
     (SELECT player_name FROM players WHERE player_id = catcher_id) AS catcher_name,

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.operators.cleaning import scrub_nan
 from pitchlake.operators.staging import checkpoint, materialize, use_all_cores
 from pitchlake.plans.defaults import AS_OF
 from pitchlake.schemas import ARRIVALS, GAME_KEY
@@ -233,5 +234,5 @@ def _landed(spark: SparkSession, data_dir: str, out: str | None) -> tuple[Landin
 
 
 def _pitches(warehouse: Warehouse) -> DataFrame:
-    tables = (warehouse.pitches, warehouse.games, warehouse.players)
-    return compact(pitches_by_natural_keys(*(table.read() for table in tables)))
+    pitches = compact(scrub_nan(warehouse.pitches.read().drop("game_month")))
+    return pitches_by_natural_keys(pitches, warehouse.games.read(), warehouse.players.read())

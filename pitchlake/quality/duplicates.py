@@ -31,7 +31,7 @@ class Deduplication:
 
 
 def deduplicate_pitches(pitches: DataFrame) -> Deduplication:
-    """Judge each key: 'keyless' with a null in it, 'conflict' if its rows differ, else 'kept'.
+    """Give each key a fate: 'keyless' with a null in it, 'conflict' if rows differ, else 'kept'.
 
     Rows are compared in all columns, null and NaN being alike. A first pass over the key columns
     finds the few keys that need this, so that only their rows are shuffled at full width.

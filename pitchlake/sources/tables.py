@@ -34,8 +34,19 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def _anything_matches(spark: SparkSession, glob: str) -> bool:
+    file_system, pattern = _resolve(spark, glob)
+    return bool(file_system.globStatus(pattern))
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects. PySpark has no other way to look at storage."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 @dataclass(frozen=True)
@@ -91,6 +102,13 @@ class Table:
         return f"{self.path}/{self.partition_by[0]}={value}"
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        # Between deleting a partition and renaming its successor, the partition would read as
+        # empty, and a job that built on that would make the loss permanent.
+        if _anything_matches(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
+            raise RuntimeError(
+                f"{self.path} is partly swapped: unless its writer is still running, move the"
+                " partitions of its .spark-staging folder into place and remove that folder"
+            )
         written = [folder for folder in folders if path_exists(self.spark, folder)]
         if not written:
             return no_rows(self.spark, self.schema)

@@ -42,5 +42,5 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
-    """The largest sample tables, which have enough rows to judge models and sketches by."""
+    """The largest sample tables, which have enough rows to assess models and sketches."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")

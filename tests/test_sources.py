@@ -65,6 +65,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows(stored.read(), "k", "v") == [(1, "a"), (2, "b")]
 
 
+def test_a_table_whose_swap_was_cut_short_is_not_taken_for_empty(spark, tmp_path):
+    staging = tmp_path / "t" / ".spark-staging-1"
+    notes(spark, (1, "a", "01")).write.partitionBy("part").parquet(str(staging))
+    with pytest.raises(RuntimeError, match="partly swapped"):
+        Table(spark, str(tmp_path / "t"), NOTES, ["part"]).read()
+
+
 def test_append_new_adds_no_key_twice(spark, tmp_path):
     stored = Table(spark, str(tmp_path / "t"), NOTES)
     stored.append_new(notes(spark, (None, "a"), (1, "a")), ["k"])
