@@ -1,8 +1,15 @@
 """Control over where a plan is cut, and over how many tasks take its next step."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 
 from pitchlake.session import parallelism, scratch_folder, shared_folder
+from pitchlake.sources.storage import remove_folder
+
+_CLEAN_UP: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -19,10 +26,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
+    if clean_up := _CLEAN_UP.get():
+        clean_up.callback(remove_folder, spark, folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove the folders that :func:`materialize` makes inside this block when it ends."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_CLEAN_UP.reset, _CLEAN_UP.set(clean_up))
+        yield
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly ahead of a step that multiplies them.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchlake.operators.joins import upsert, without_keys
 from pitchlake.operators.staging import checkpoint, distinct_values
 from pitchlake.schemas import TABLES, Schema, ddl
+from pitchlake.sources.storage import matching_names, path_exists
 
 # A table without partitions is kept in this single one, so that it is replaced in the same way.
 _WHOLE_TABLE = "edition"
@@ -32,23 +33,6 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.createDataFrame([], ddl(schema)).limit(0)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can read."""
-    file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
-
-
-def _anything_matches(spark: SparkSession, glob: str) -> bool:
-    file_system, pattern = _resolve(spark, glob)
-    return bool(file_system.globStatus(pattern))
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple:
-    """Hadoop's file system and path objects. PySpark has no other way to look at storage."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files that one job at a time keeps up to date.
@@ -81,8 +65,16 @@ class Table:
         return path_exists(self.spark, self._folder_of(value))
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into, and leave all others alone."""
+        """Replace the partitions that ``rows`` fall into, or all of a table without partitions."""
+        if self.partition_by:
+            self._write(rows, "overwrite")
+            return
+        folder = f"{self.path}/{_WHOLE_TABLE}=current"
+        files = matching_names(self.spark, f"{folder}/part-*")
         self._write(rows, "overwrite")
+        # Without rows Spark swaps nothing in, and the old files are still there.
+        if files and files == matching_names(self.spark, f"{folder}/part-*"):
+            no_rows(self.spark, self.schema).write.parquet(folder, mode="overwrite")
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``rows`` fall into with ``combine(stored, rows)``."""
@@ -104,7 +96,7 @@ class Table:
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         # Between deleting a partition and renaming its successor, the partition would read as
         # empty, and a job that built on that would make the loss permanent.
-        if _anything_matches(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
+        if matching_names(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
             raise RuntimeError(
                 f"{self.path} is partly swapped: unless its writer is still running, move the"
                 " partitions of its .spark-staging folder into place and remove that folder"
