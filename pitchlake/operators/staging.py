@@ -6,9 +6,10 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame
 
-from pitchlake.session import parallelism, scratch_folder, shared_folder
+from pitchlake.session import parallelism, scratch_folder, setting, shared_folder
 from pitchlake.sources.storage import remove_folder
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CLEAN_UP: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
@@ -22,13 +23,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet.
 
     It takes a little longer to write. In return, readers skip the columns they don't need and the
-    optimizer knows the true size, so it broadcasts the result exactly when that is safe.
+    optimizer knows the true size, so it broadcasts the result exactly when that is safe. The
+    shuffle files behind the result are freed at once.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     if clean_up := _CLEAN_UP.get():
         clean_up.callback(remove_folder, spark, folder)
-    rows.write.parquet(folder)
+    with setting(spark, _DROP_SHUFFLES, "true"):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
