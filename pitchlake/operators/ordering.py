@@ -1,9 +1,9 @@
 """Numbering and paging of sorted rows, without sending a table or a group through one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import ColumnOrName, constant_array
@@ -13,6 +13,8 @@ from pitchlake.operators.staging import checkpoint, spread
 # Up to this depth a page is cheaper to find with a top-k per task than with a full sort.
 TOP_K_DEPTH = 10_000
 
+_STRETCH = 1024
+
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
 _ROW_BITS = 2**33 - 1
 
@@ -45,6 +47,17 @@ def number_rows(
     return sliced.withColumn(into, start + F.col("slice_row")).drop("slice", "slice_row")
 
 
+def even_stretches(
+    rows: DataFrame, order_by: Sequence[ColumnOrName], count: int
+) -> list[DataFrame]:
+    """Cut the sorted rows into ``count`` stretches of equal size, or into single rows if fewer."""
+    numbered = number_rows(rows, order_by, "_place")
+    total = numbered.count()
+    cuts = sorted({total * number // count for number in range(count + 1)})
+    stretches = (F.col("_place").between(start + 1, end) for start, end in pairwise(cuts))
+    return [numbered.where(stretch).drop("_place") for stretch in stretches]
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], count: int
 ) -> DataFrame:
@@ -90,6 +103,30 @@ def take_ranges(
     )
 
 
+def ranges_by_block(ranges: DataFrame, blocks: DataFrame, group: str) -> DataFrame:
+    """Cut each range of a group's ranks into one per block that holds a part of it.
+
+    ``blocks`` has each block's ``count`` of the group's rows and the number ``before`` it. In the
+    result, ``first_rank`` and ``last_rank`` count within the block. The two sides are joined on
+    stretches of ranks, so a range does not meet all of its group's blocks.
+    """
+    first, last, before = F.col("first_rank"), F.col("last_rank"), F.col("before")
+
+    def stretches(low: Column, high: Column) -> Column:
+        return F.explode(F.sequence(F.floor(low / _STRETCH), F.floor(high / _STRETCH)))
+
+    asked = ranges.where(first <= last).withColumn("_stretch", stretches(first, last))
+    held = blocks.withColumn("_stretch", stretches(before + 1, before + F.col("count")))
+    return (
+        join_summary(asked, never_broadcast(held), [group, "_stretch"])
+        .where(F.floor(F.greatest(first, before + 1) / _STRETCH) == F.col("_stretch"))
+        .withColumn("first_rank", F.greatest(first - before, F.lit(1)))
+        .withColumn("last_rank", F.least(last - before, "count"))
+        .where(first <= last)
+        .drop("_stretch", "count")
+    )
+
+
 def shared_places(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     """Add ``place``: 1 plus the number of the key's rows with a greater score.
 

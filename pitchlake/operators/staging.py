@@ -1,8 +1,9 @@
 """Control over where a plan is cut, and over how many tasks take its next step."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame
 
@@ -43,6 +44,16 @@ def temporary_stages() -> Iterator[None]:
         yield
 
 
+def concurrently(*steps: Callable[[], object]) -> None:
+    """Run independent jobs side by side, so that small ones do not leave the cluster idle in turn.
+
+    All of them have ended when this returns or raises.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for running in [pool.submit(copy_context().run, step) for step in steps]:
+            running.result()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly ahead of a step that multiplies them.
 

@@ -5,24 +5,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.league.directory import seed_league
 from pitchlake.operators.cleaning import scrub_nan
-from pitchlake.operators.staging import checkpoint, materialize, use_all_cores
+from pitchlake.operators.ordering import even_stretches
+from pitchlake.operators.staging import checkpoint, concurrently, materialize, use_all_cores
 from pitchlake.plans.defaults import AS_OF
 from pitchlake.schemas import ARRIVALS, GAME_KEY
 from pitchlake.search.exports import compact
 from pitchlake.session import scratch_folder
-from pitchlake.sources.landing import LandingZone
+from pitchlake.sources.landing import LandingZone, list_day
 from pitchlake.sources.tables import load_table, load_tables
-from pitchlake.sources.warehouse import WAREHOUSE_TABLES, Warehouse
+from pitchlake.sources.warehouse import PITCH_FOLDERS, WAREHOUSE_TABLES, Warehouse
 from pitchlake.stats.details import pitches_by_natural_keys
-from pitchlake.streaming.tracking import TrackingStream
+from pitchlake.streaming.tracking import FolderStream, TrackingStream
 from pitchlake.tracking import admission, identify, records, reports, rosters, vendor
-from pitchlake.tracking.ingest import Ingest, ingest
+from pitchlake.tracking.ingest import UNKNOWN_TO_THE_LEAGUE, Ingest, ingest, retry_rejected
 from pitchlake.tracking.layouts import PITCH_FILE, POSITIONING_FILE
-from pitchlake.tracking.names import classify_files
+from pitchlake.tracking.names import classify_files, in_landing_order
 from pitchlake.views import with_stored_id
 
 _RUN_DATE = AS_OF.date()
+_GAME_STATE = ("verified", *reports.GAME_TOTALS)
 
 
 def land_vendor_files(
@@ -54,6 +57,19 @@ def changed_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor.changed_files(*load_tables(spark, data_dir, "vendor_files", "tracking_files"))
 
 
+def list_landing_day(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    run_date: date = _RUN_DATE,
+    days_ago: int = 1,
+) -> DataFrame:
+    """Land all tracking files, and list yesterday's folder without opening any of them."""
+    zone = LandingZone(spark, out or scratch_folder(spark, "landing"))
+    zone.put(use_all_cores(load_table(spark, data_dir, "tracking_files")), "arrived_at")
+    return list_day(spark, zone.root, run_date, days_ago)
+
+
 def classify_tracking_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind, date, ballpark, game number and verification that each file's name gives."""
     return _files(spark, data_dir).select(
@@ -166,6 +182,50 @@ def resume_interrupted_ingest(
     return reports.control_totals(warehouse.games.read(), warehouse.pitches.read())
 
 
+def follow_landing_folder(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Watch the files land in a plain folder, with restarts, and say what became of each."""
+    zone, warehouse = _zone_and_warehouse(spark, out)
+    _stock(warehouse, data_dir)
+    files = load_table(spark, data_dir, "tracking_files")
+    for delivery in even_stretches(files, ["arrived_at", "file_key"], 3):
+        zone.put(delivery, "arrived_at")
+        FolderStream(zone, warehouse).catch_up()
+    sibling_key = F.when(F.isnull("reject_reason"), F.col("sibling_key")).alias("sibling_key")
+    return (
+        _outcomes(Ingest(zone, warehouse))
+        .join(in_landing_order(checkpoint(zone.listing())), "file_key")
+        .select("file_key", "decision", "reject_reason", sibling_key, *_GAME_STATE)
+    )
+
+
+def retry_rejected_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Ingest, apply the directory's updates, and retry the files that lacked a team or ballpark."""
+    zone, warehouse = _landed(spark, data_dir, out)
+    job = Ingest(zone, warehouse)
+    job.load(load_table(spark, data_dir, "tracking_files"))
+    updates = load_table(spark, data_dir, "directory_updates")
+    updates = updates.withColumn("feed", F.lit("ballparks"))
+    seed_league(updates, warehouse.teams.read(), warehouse.ballparks.read(), warehouse)
+    retry_rejected(spark, zone.root, warehouse.root)
+
+    retried = (
+        job.log.read()
+        .groupBy("file_key")
+        .agg(F.min_by("reject_reason", "run").alias("first_reason"))
+        .where(F.col("first_reason").isin(*UNKNOWN_TO_THE_LEAGUE))
+    )
+    codes = warehouse.teams.read().select("team_id", "team_code")
+    names = ("home_team_code", "visiting_team_code", "ballpark_name")
+    game = (*names, "game_date", "daily_game_number")
+    return (
+        retried.join(_outcomes(job), "file_key")
+        .join(codes.toDF("home_team_id", "home_team_code"), "home_team_id", "left")
+        .join(codes.toDF("visiting_team_id", "visiting_team_code"), "visiting_team_id", "left")
+        .join(warehouse.ballparks.read().drop("home_team_id"), "ballpark_id", "left")
+        .select("file_key", "first_reason", "reject_reason", "decision", *game, *_GAME_STATE)
+    )
+
+
 def report_unmatched_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pitches that a verified or positioning file cannot update, or leaves uncorrected."""
     admitted = materialize(_admitted(spark, data_dir))
@@ -222,17 +282,32 @@ def _loading_records(spark: SparkSession, data_dir: str, admitted: DataFrame) ->
     return records.accepted(records.parse_records(files))
 
 
+def _zone_and_warehouse(spark: SparkSession, out: str | None) -> tuple[LandingZone, Warehouse]:
+    folder = out or scratch_folder(spark, "ingest")
+    return LandingZone(spark, f"{folder}/landing"), Warehouse(spark, f"{folder}/warehouse")
+
+
+def _stock(warehouse: Warehouse, data_dir: str) -> None:
+    """Start a new warehouse as the stored tables."""
+    if not warehouse.pitches.partitions():
+        warehouse.store(*load_tables(warehouse.spark, data_dir, *WAREHOUSE_TABLES))
+
+
 def _landed(spark: SparkSession, data_dir: str, out: str | None) -> tuple[LandingZone, Warehouse]:
     """A landing zone with all the files in it, and a warehouse that starts as the stored tables."""
-    folder = out or scratch_folder(spark, "ingest")
-    zone = LandingZone(spark, f"{folder}/landing")
-    warehouse = Warehouse(spark, f"{folder}/warehouse")
-    zone.put(use_all_cores(load_table(spark, data_dir, "tracking_files")))
-    if not warehouse.pitches.read().inputFiles():
-        warehouse.store(*load_tables(spark, data_dir, *WAREHOUSE_TABLES))
+    zone, warehouse = _zone_and_warehouse(spark, out)
+    files = use_all_cores(load_table(spark, data_dir, "tracking_files"))
+    concurrently(lambda: zone.put(files), lambda: _stock(warehouse, data_dir))
     return zone, warehouse
 
 
+def _outcomes(job: Ingest) -> DataFrame:
+    """Each file's latest decision, with its game as stored now."""
+    games = reports.game_totals(job.warehouse.games.read(), job.warehouse.pitches.read())
+    decisions = job.decisions().select("file_key", "decision", "reject_reason", "game_id")
+    return decisions.join(games, "game_id", "left")
+
+
 def _pitches(warehouse: Warehouse) -> DataFrame:
-    pitches = compact(scrub_nan(warehouse.pitches.read().drop("game_month")))
+    pitches = compact(scrub_nan(warehouse.pitches.read().drop(*PITCH_FOLDERS)))
     return pitches_by_natural_keys(pitches, warehouse.games.read(), warehouse.players.read())

@@ -184,6 +184,8 @@ FEED_DOCUMENTS: Schema = {
     "body": "string",
 }
 
+DIRECTORY_UPDATES: Schema = {"fetch_id": "bigint", "fetched_at": "timestamp", "body": "string"}
+
 WIDGET_LAUNCHES: Schema = {"widget_id": "bigint", "user_id": "bigint", "launched_at": "timestamp"}
 
 USER_SESSIONS: Schema = {"sid": "string", "sess": "string", "expires_at": "timestamp"}
@@ -211,6 +213,7 @@ TABLES: dict[str, Schema] = {
     "tracking_files": TRACKING_FILES,
     "vendor_files": VENDOR_FILES,
     "feed_documents": FEED_DOCUMENTS,
+    "directory_updates": DIRECTORY_UPDATES,
     "widget_launches": WIDGET_LAUNCHES,
     "user_sessions": USER_SESSIONS,
     "token_requests": TOKEN_REQUESTS,

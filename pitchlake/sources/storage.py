@@ -15,6 +15,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def same_place(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths are spellings of one location."""
+    return _physical_location(spark, path).equals(_physical_location(spark, other))
+
+
 def matching_names(spark: SparkSession, glob: str) -> list[str]:
     """The last path segment of everything that matches a pattern, sorted."""
     file_system, pattern = _resolve(spark, glob)

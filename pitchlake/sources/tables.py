@@ -12,6 +12,7 @@ from pitchlake.sources.storage import matching_names, path_exists
 
 # A table without partitions is kept in this single one, so that it is replaced in the same way.
 _WHOLE_TABLE = "edition"
+_CURRENT = "current"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +29,13 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [load_table(spark, data_dir, name) for name in names]
 
 
+def save_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Write the table ``<data_dir>/<name>.parquet`` anew, and return it as written."""
+    path = f"{data_dir}/{name}.parquet"
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table that the optimizer knows to be empty, so that it drops any join with it."""
     return spark.createDataFrame([], ddl(schema)).limit(0)
@@ -53,28 +61,35 @@ class Table:
         return self._read_folders([self.path])
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
-        """The stored rows of some top-level partitions. The others are not even listed."""
+        """The stored rows of some partitions, nested ones as tuples. No other is even listed."""
         return self._read_folders(map(self._folder_of, values))
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the top-level partitions that ``rows`` fall into."""
         return self.read_partitions(distinct_values(rows, self.partition_by[0]))
 
-    def has_partition(self, value: object) -> bool:
-        """Whether the top-level partition has been written."""
-        return path_exists(self.spark, self._folder_of(value))
+    def partitions(self) -> list[str]:
+        """The values of the top-level partitions that have been written."""
+        names = matching_names(self.spark, self._folder_of("*"))
+        return [name.partition("=")[2] for name in names]
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, or all of a table without partitions."""
         if self.partition_by:
             self._write(rows, "overwrite")
             return
-        folder = f"{self.path}/{_WHOLE_TABLE}=current"
-        files = matching_names(self.spark, f"{folder}/part-*")
+        data_files = f"{self._folder_of(_CURRENT)}/part-*"
+        before = matching_names(self.spark, data_files)
         self._write(rows, "overwrite")
         # Without rows Spark swaps nothing in, and the old files are still there.
-        if files and files == matching_names(self.spark, f"{folder}/part-*"):
-            no_rows(self.spark, self.schema).write.parquet(folder, mode="overwrite")
+        if before and before == matching_names(self.spark, data_files):
+            self.clear(_CURRENT)
+
+    def clear(self, partition: object) -> None:
+        """Replace a partition of the lowest level, if there is one, with no rows."""
+        if path_exists(self.spark, folder := self._folder_of(partition)):
+            nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+            nothing.write.parquet(folder, mode="overwrite")
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``rows`` fall into with ``combine(stored, rows)``."""
@@ -90,8 +105,10 @@ class Table:
         """Append the rows whose key is not stored yet, so that a rerun adds nothing twice."""
         self._write(without_keys(rows, self.read(), keys), "append")
 
-    def _folder_of(self, value: object) -> str:
-        return f"{self.path}/{self.partition_by[0]}={value}"
+    def _folder_of(self, partition: object) -> str:
+        values = partition if isinstance(partition, tuple) else [partition]
+        levels = zip(self.partition_by or [_WHOLE_TABLE], values, strict=False)
+        return "/".join([self.path, *(f"{column}={value}" for column, value in levels)])
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         # Between deleting a partition and renaming its successor, the partition would read as
@@ -110,7 +127,7 @@ class Table:
     def _write(self, rows: DataFrame, mode: str) -> None:
         columns = [f"`{name}`" for name in self.schema]
         if not self.partition_by:
-            columns.append(f"'current' AS {_WHOLE_TABLE}")
+            columns.append(f"'{_CURRENT}' AS {_WHOLE_TABLE}")
         (
             rows.selectExpr(*columns)
             .write.mode(mode)

@@ -1,15 +1,26 @@
 """The warehouse: pitches, stored by the month of their game, and the four tables they refer to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchlake import schemas
 from pitchlake.functions.times import month_label
+from pitchlake.operators.staging import concurrently
+from pitchlake.sources.layers import MonthBounds
 from pitchlake.sources.tables import Table
 
 WAREHOUSE_TABLES = ("pitches", "games", "players", "teams", "ballparks")
 
 UNKNOWN_MONTH = "unknown"
 
+# A month is made of parts with whole games. Those that an ingest run adds have its number.
+PITCH_FOLDERS: schemas.Schema = {"game_month": "string", "part": "int"}
+
+_GAMES_PER_PART = 1000
+
 
 class Warehouse:
     """A folder with one :class:`Table` for each of ``WAREHOUSE_TABLES``."""
@@ -17,9 +28,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.pitches = self.table(
-            "pitches", {**schemas.PITCHES, "game_month": "string"}, "game_month"
-        )
+        self.pitches = self.table("pitches", {**schemas.PITCHES, **PITCH_FOLDERS}, *PITCH_FOLDERS)
+        self.pitch_dates = MonthBounds(spark, f"{root}/pitch_dates", "date")
         self.games = self.table("games", schemas.GAMES)
         self.players = self.table("players", schemas.PLAYERS)
         self.teams = self.table("teams", schemas.TEAMS)
@@ -38,21 +48,36 @@ class Warehouse:
         ballparks: DataFrame,
     ) -> None:
         """Fill the warehouse from existing tables."""
-        self.ballparks.replace(ballparks)
-        self.teams.replace(teams)
-        self.players.replace(players)
-        self.games.replace(games)
+        concurrently(
+            partial(self.ballparks.replace, ballparks),
+            partial(self.teams.replace, teams),
+            partial(self.players.replace, players),
+            partial(self.games.replace, games),
+        )
         self.store_pitches(pitches, self.games.read())
 
     def store_pitches(self, pitches: DataFrame, games: DataFrame) -> None:
         """Write pitches under their game's month, replacing just the months that occur.
 
-        A pitch's own date never decides, so a game is never split and a load rewrites one month.
-        Rebalancing gives a small month one file and spreads a large one over many tasks.
+        A pitch's own date never decides, so a game is never split. A month gets a part for every
+        thousand games, so a later correction rewrites no more than that.
         """
         months = games.select("game_id", month_label("game_date").alias("game_month"))
-        self.pitches.replace(
-            pitches.join(months, "game_id", "left")
-            .fillna({"game_month": UNKNOWN_MONTH})
-            .hint("rebalance", "game_month")
-        )
+        part = -F.pmod(F.hash("game_id"), F.ceil(F.col("count") / _GAMES_PER_PART)).cast("int")
+        folders = months.join(F.broadcast(months.groupBy("game_month").count()), "game_month")
+        folders = folders.select("game_id", "game_month", part.alias("part"))
+        unplaced = {"game_month": UNKNOWN_MONTH, "part": 0}
+        placed = pitches.join(folders, "game_id", "left").fillna(unplaced)
+
+        stale = []
+        if self.pitches.partitions():
+            old = self.pitches.read_partitions_of(placed).select(*PITCH_FOLDERS)
+            stale = old.subtract(placed.select(*PITCH_FOLDERS)).collect()
+        self.pitch_dates.widen(placed.select("game_month", "pitch_date", "pitch_date"))
+        self.pitches.replace(placed.hint("rebalance", *PITCH_FOLDERS))
+        for folder in stale:
+            self.pitches.clear(folder)
+
+    def months_dated(self, first: date, last: date) -> Column:
+        """A filter on pitches that skips the months without any from ``first`` to ``last``."""
+        return ~F.col("game_month").isin(self.pitch_dates.months_outside(F.lit(first), F.lit(last)))

@@ -8,24 +8,24 @@ from pyspark.sql import functions as F
 from pitchlake.functions.times import month_label
 from pitchlake.operators.staging import checkpoint, distinct_values
 from pitchlake.schemas import Schema
-from pitchlake.sources.tables import Table
+from pitchlake.sources.layers import LayeredTable
 
 
 class Journal:
-    """A table of facts with a ``day``, in one folder per month and batch.
+    """A table of facts with a ``day``, in a few folders per month however many batches there are.
 
-    Recording a batch again replaces its own folders. Results that are counted afresh from the
-    journal, rather than added to, are therefore safe against replays and exact for late rows.
+    A fact counts once per batch that has it, so recording a batch again adds nothing. Results that
+    are counted afresh from the journal are therefore safe against replays and exact for late rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
-        columns = {**schema, "day": "date", "month": "string", "batch": "bigint"}
-        self._table = Table(spark, path, columns, ["month", "batch"])
+        columns = {**schema, "day": "date", "batch": "bigint", "month": "string"}
+        self._table = LayeredTable(spark, path, columns, lambda facts: facts.distinct(), ["month"])
 
     def record(self, facts: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's facts, and return them in a form that is cheap to read again."""
         facts = checkpoint(facts.withColumn("month", month_label("day")))
-        self._table.replace(facts.hint("rebalance", "month").withColumn("batch", F.lit(batch_id)))
+        self._table.add(facts.withColumn("batch", F.lit(batch_id)))
         return facts
 
     def read_months(self, months: Iterable[str]) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from pitchlake.schemas import ARRIVALS
+from pitchlake.schemas import ARRIVALS, ddl
 from pitchlake.sources.landing import LandingZone
 from pitchlake.sources.warehouse import Warehouse
 from pitchlake.streaming.job import StreamJob
-from pitchlake.tracking.ingest import Ingest
+from pitchlake.tracking.ingest import FolderIngest, Ingest
 
 
 class TrackingStream(StreamJob):
@@ -24,3 +24,30 @@ class TrackingStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.ingest.load(batch)
+
+
+class FolderStream(StreamJob):
+    """Watches a plain folder of tracking files, and runs the ingest whenever one appears.
+
+    Spark's file source notices new files but yields no row for an empty one. So a batch only starts
+    the ingest, which lists the folder itself.
+    """
+
+    schema = {
+        "path": "string",
+        "modificationTime": "timestamp",
+        "length": "bigint",
+        "content": "binary",
+    }
+
+    def __init__(self, zone: LandingZone, warehouse: Warehouse):
+        super().__init__(zone.spark, zone.root, f"{warehouse.root}/folder_progress")
+        self.ingest = FolderIngest(zone, warehouse)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.ingest.load_landed()
+
+    def _source(self) -> DataFrame:
+        reader = self.spark.readStream.format("binaryFile").schema(ddl(self.schema))
+        # By default, a file dated a week before the newest would go unnoticed.
+        return reader.load(self.inbox, recursiveFileLookup=True, maxFileAge="36500d").select("path")

@@ -7,6 +7,7 @@ from pitchlake.functions.times import month_label, utc_date
 from pitchlake.operators.joins import join_summary, upsert
 from pitchlake.operators.staging import checkpoint, distinct_values
 from pitchlake.schemas import WIDGET_LAUNCHES
+from pitchlake.sources.layers import MonthBounds
 from pitchlake.sources.tables import Table
 from pitchlake.streaming.job import StreamJob
 from pitchlake.streaming.journal import Journal
@@ -69,17 +70,19 @@ class VisitStream(StreamJob):
         super().__init__(spark, inbox, f"{folder}/visits_progress")
         self._journal = Journal(spark, f"{folder}/user_slots", _USER_SLOTS)
         self._visits = Table(spark, f"{folder}/visits", _VISITS, ["month"])
+        self._bounds = MonthBounds(spark, f"{folder}/visit_times", "timestamp")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         slots = activity.user_slots(batch).withColumn("day", utc_date("first_at"))
         spans = self._journal.record(slots, batch_id).select("user_id", "first_at", "last_at")
         outdated = checkpoint(self._visits_near(spans))
         widened = spans.union(outdated.select("user_id", "started_at", "ended_at"))
-        formed = activity.visits(self._facts_within(widened)).withColumns(
+        formed = checkpoint(activity.visits(self._facts_within(widened))).withColumns(
             {"absorbed": F.lit(False), "month": month_label(utc_date("started_at"))}
         )
         absorbed = outdated.withColumn("absorbed", F.lit(True))
-        self._visits.upsert(upsert(absorbed, checkpoint(formed), _VISIT_KEY), _VISIT_KEY)
+        self._bounds.widen(formed.select("month", "started_at", "ended_at"))
+        self._visits.upsert(upsert(absorbed, formed, _VISIT_KEY), _VISIT_KEY)
 
     def read(self) -> DataFrame:
         """The visits, those still open included."""
@@ -88,11 +91,11 @@ class VisitStream(StreamJob):
     def _visits_near(self, spans: DataFrame) -> DataFrame:
         """The stored visits that lie within the gap of their user's spans, or between them."""
         gap = F.lit(activity.VISIT_GAP)
-        # As a constant, the earliest time reaches the Parquet reader, which then skips old files.
-        earliest = F.lit(spans.agg(F.unix_micros(F.min("first_at"))).first()[0])
+        reach = spans.agg(F.unix_micros(F.min("first_at")), F.unix_micros(F.max("last_at"))).first()
+        earliest, latest = (F.timestamp_micros(F.lit(micros)) for micros in reach)
+        far_off = self._bounds.months_outside(earliest - gap, latest + gap)
         return (
-            self._visits.read()
-            .where(F.col("ended_at") >= F.timestamp_micros(earliest) - gap)
+            self._visits.read_partitions(set(self._visits.partitions()) - set(far_off))
             .transform(join_summary, _extents(spans), ["user_id"])
             .where(F.col("ended_at") >= F.col("since") - gap)
             .where(F.col("started_at") <= F.col("until") + gap)

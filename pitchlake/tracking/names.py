@@ -1,6 +1,6 @@
 """What a tracking file's name says: ``YYYYMMDD-<ballpark>-<game number>[suffixes].csv``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.times import parse_date
@@ -69,3 +69,31 @@ def sibling_candidates(files: DataFrame) -> DataFrame:
         .select("file_key", F.posexplode(F.array(*keys)).alias("candidate", "sibling_key"))
         .withColumn("candidate", F.col("candidate") + 1)
     )
+
+
+def in_landing_order(landed: DataFrame) -> DataFrame:
+    """Each file's ``sibling_key`` and the time at which it takes effect, knowing only its past.
+
+    A positioning file takes its best candidate among the files that landed before it. With none,
+    it takes the next to land and counts as arriving just after that. Files that land in the same
+    millisecond are spaced a microsecond apart, so that ``arrived_at`` alone gives their order.
+    """
+    files = landed.select("file_key", arrival_order().alias("own"))
+    earlier = F.col("theirs") < F.col("own")
+    preference = F.struct(~earlier, F.when(earlier, F.col("candidate")), "theirs")
+    siblings = (
+        sibling_candidates(classify_files(files))
+        .join(files, "file_key")
+        .join(files.toDF("sibling_key", "theirs"), "sibling_key")
+        .groupBy("file_key")
+        .agg(F.min_by("theirs", preference).alias("sibling"))
+    )
+    waited = F.col("turn") != F.col("own")
+    ties = Window.partitionBy("turn.arrived_at").orderBy("turn.file_key", waited, "own")
+    moment = F.timestamp_micros(F.unix_micros("turn.arrived_at") + F.row_number().over(ties) - 1)
+    return (
+        files.join(siblings, "file_key", "left")
+        .withColumn("turn", F.greatest("own", "sibling"))
+        .withColumn("sibling_key", F.col("sibling.file_key"))
+        .select("file_key", moment.alias("arrived_at"), "sibling_key")
+    )

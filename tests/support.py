@@ -5,9 +5,11 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import zip_longest
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,9 +19,20 @@ from pitchlake.schemas import TABLES, ddl
 
 def table(spark: SparkSession, schema: str, records: Iterable[Mapping | tuple] = ()) -> DataFrame:
     """A DataFrame with an input table's schema or one in DDL. Columns left out are null."""
+    return spark.createDataFrame(*_arrow_table(schema, records))
+
+
+def data_folder(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
+    """Write the given input tables for a query to read."""
+    for name, records in tables.items():
+        pq.write_table(_arrow_table(name, records)[0], folder / f"{name}.parquet")
+    return str(folder)
+
+
+def _arrow_table(schema: str, records: Iterable[Mapping | tuple]) -> tuple[pa.Table, StructType]:
     struct = StructType.fromDDL(ddl(TABLES[schema]) if schema in TABLES else schema)
     named = [r if isinstance(r, Mapping) else dict(zip_longest(struct.names, r)) for r in records]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(named, to_arrow_schema(struct)), struct
 
 
 def at(text: str) -> datetime:

@@ -3,6 +3,7 @@
 import os
 from datetime import date
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import duckdb
@@ -11,10 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchlake import session
-from pitchlake.operators.joins import upsert
+from pitchlake.operators.joins import keep_last, upsert
+from pitchlake.operators.staging import materialize, temporary_stages
 from pitchlake.schemas import TABLES
 from pitchlake.sources.database import Database, import_warehouse, read_table, slice_conditions
 from pitchlake.sources.landing import LandingZone
+from pitchlake.sources.layers import LayeredTable
 from pitchlake.sources.objects import read_objects, write_objects
 from pitchlake.sources.tables import Table, load_table
 from pitchlake.sources.warehouse import WAREHOUSE_TABLES, Warehouse
@@ -156,3 +159,45 @@ def test_import_declares_names_and_types(spark, tmp_path):
     assert rows(warehouse.pitches.read(), "game_month") == [("2024-06",)]
     with pytest.raises(ValueError, match="lacks the columns player_id"):
         read_table(spark, Database(url, table_names={"players": "old_teams"}), "players")
+
+
+def test_replacing_a_table_with_no_rows_empties_it(spark, tmp_path):
+    stored = Table(spark, str(tmp_path / "t"), NOTES)
+    stored.replace(notes(spark, (1, "a")))
+    stored.replace(stored.read().where("k = 2"))
+    assert rows(stored.read()) == []
+
+
+def test_small_updates_leave_the_deep_layers_alone(spark, tmp_path):
+    newest = partial(keep_last, keys=["k"], order_by=["v"])
+    stored = LayeredTable(spark, str(tmp_path), NOTES, newest, top_rows=2)
+    stored.add(notes(spark, *((k, "0") for k in range(100))))
+    history = set(tmp_path.glob("layer=2/*"))
+    for k in (0, 1, 2, 2):
+        stored.add(notes(spark, (k, "1")))
+
+    assert history and set(tmp_path.glob("layer=2/*")) == history
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+    assert rows(stored.read(), "k", "v") == [(k, "1" if k < 3 else "0") for k in range(100)]
+
+
+def test_temporary_stages_are_removed(spark):
+    with temporary_stages():
+        staged = Path(materialize(notes(spark, (1, "a"))).inputFiles()[0].removeprefix("file://"))
+        assert staged.exists()
+    assert not staged.parent.exists()
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    default = hadoop.get("fs.defaultFS")
+    hadoop.set(f"fs.viewfs.mounttable.league.link.{tmp_path}/seen", (tmp_path / "real").as_uri())
+    (tmp_path / "real").mkdir()
+    given, root = table(spark, "key string, text string", [("a.csv", "1")]), f"{tmp_path}/seen/new"
+    hadoop.set("fs.defaultFS", "viewfs://league")
+    try:
+        write_objects(given, root, "key", "text")
+        assert rows(read_objects(given.select("key"), root, "key", "text")) == [("a.csv", "1")]
+    finally:
+        hadoop.set("fs.defaultFS", default)
+    assert (tmp_path / "real" / "new" / "a.csv").exists() and not (tmp_path / "seen").exists()

@@ -187,5 +187,13 @@ def test_a_replay_runs_one_batch_per_stretch_and_delivers_nothing_twice(spark, t
     for _ in range(2):
         job.replay(launches(spark, log), "launched_at")
 
-    assert len(list(tmp_path.glob("daily_usage_progress/commits/[0-9]"))) == min(3, len(days))
+    assert len(list(tmp_path.glob("daily_usage_progress/commits/[0-9]"))) == 3
     assert rows(job.read()) == [(1, day.date(), n, n) for day, n in zip(days, per_day, strict=True)]
+
+
+def test_a_replay_delivers_what_a_log_has_gained(spark, tmp_path):
+    log = [(1, user % 4, NOW) for user in range(12)]
+    job = DailyUsageStream(spark, str(tmp_path / "inbox"), str(tmp_path))
+    for length in (6, 12):
+        job.replay(launches(spark, log[:length]), "launched_at", stretches=1)
+    assert rows(job.read()) == [(1, NOW.date(), 12, 4)]
