@@ -1,6 +1,6 @@
 """Strict JSON: whole documents, and members that keep their JSON type as variants."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import ColumnOrName, let
@@ -12,6 +12,14 @@ _STRICT = {
 }
 
 
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let the last of a repeated member count, as in a browser, whoever built the session.
+
+    Spark has no option for this on a single call, and by default fails the whole text.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_object(text: ColumnOrName, data_type: str) -> Column:
     """The text as a struct or map of variants; null unless it is one well-formed JSON object.
 

@@ -9,8 +9,9 @@ from pitchlake.functions.times import parse_date
 from pitchlake.league.feeds import ENTRY_ORDER, REFUSALS, read_bodies, read_entries, record_refusals
 from pitchlake.operators.joins import keep_last
 from pitchlake.operators.ordering import sort_into_slices
-from pitchlake.operators.staging import checkpoint
+from pitchlake.operators.staging import checkpoint, concurrently
 from pitchlake.operators.windows import previous_value, running_sum
+from pitchlake.sources.layers import LayeredTable
 from pitchlake.sources.tables import Table
 
 _BODY = "struct<games: variant, schedule: variant>"
@@ -42,7 +43,6 @@ _STORED_SCORES = {
     "game_id": "string",
     **{column: data_type for column, (_, data_type) in _STATE.items()},
     **{column: REFUSALS[column] for column in ENTRY_ORDER},
-    "bucket": "int",
 }
 
 
@@ -94,28 +94,29 @@ def score_history(documents: DataFrame) -> DataFrame:
 class Scoreboard:
     """The stored scores table, with a table of what was refused beside it.
 
-    Games are hashed into ``buckets`` folders, since a correction may change everything else about
-    them, and an update rewrites only the folders it touches. The number must never change.
+    An update adds its games' new states to the table's small top layer, and reading takes each
+    game's newest. So the games in progress never cause the finished ones to be rewritten.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
-        self._buckets = buckets
-        self._scores = Table(spark, f"{folder}/scores", _STORED_SCORES, ["bucket"])
+    def __init__(self, spark: SparkSession, folder: str):
+        self._scores = LayeredTable(spark, f"{folder}/scores", _STORED_SCORES, _newest)
         self.refusals = Table(spark, f"{folder}/scoreboard_refusals", REFUSALS)
 
     def update(self, documents: DataFrame) -> None:
         """Apply fetches, in any order and any number of times: only a newer entry replaces one."""
         entries = checkpoint(scoreboard_entries(documents))
-        record_refusals(entries, self.refusals)
-        bucket = F.pmod(F.hash("game_id"), self._buckets)
-        self._scores.merge(
-            _newest(_accepted(entries)).withColumn("bucket", bucket),
-            lambda stored, fetched: _newest(stored.unionByName(fetched)),
+        concurrently(
+            lambda: record_refusals(entries, self.refusals),
+            lambda: self._scores.add(_newest(_accepted(entries))),
         )
 
+    def entries(self) -> DataFrame:
+        """Each game's stored state, with the fetch that supplied it."""
+        return self._scores.read()
+
     def read(self) -> DataFrame:
         """The scores, as :func:`latest_scores` gives them."""
-        return _as_scores(self._scores.read())
+        return _as_scores(self.entries())
 
 
 def _typed(member: str, data_type: str) -> Column:

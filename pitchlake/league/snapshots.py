@@ -1,57 +1,79 @@
 """The season documents that the site serves as the league sends them: standings and leaders."""
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.functions.columns import let
 from pitchlake.functions.text import matches_whole
 from pitchlake.functions.times import iso_instant
-from pitchlake.league.feeds import read_bodies
+from pitchlake.league import stamping
+from pitchlake.league.feeds import ANY_OBJECT, read_bodies
+from pitchlake.league.stamping import with_members
 from pitchlake.operators.joins import keep_last
 from pitchlake.operators.staging import checkpoint
 from pitchlake.sources.objects import write_objects
+from pitchlake.sources.tables import Table
+
+cloudpickle.register_pickle_by_value(stamping)
 
 # The name under which the site looks for each feed's documents.
 PUBLISHED_NAMES = {"standings": "standings", "leaders": "league-leaders"}
 
+_STAMPS = ["year", "updatedAt"]
+_SNAPSHOTS = {
+    "season": "string",
+    "object_key": "string",
+    "fetch_id": "bigint",
+    "fetched_at": "timestamp",
+    "updated_at": "string",
+    "member_names": "string",
+    "document": "string",
+}
+
 
 def season_snapshots(documents: DataFrame, feed: str) -> DataFrame:
     """Each season's ``document`` and ``object_key``, from the feed's last readable fetch.
 
     The document is the body with the top-level members ``year`` and ``updatedAt`` set. Its other
-    members are carried as variants, so they keep their values and types whatever their shape.
+    members keep their text, and so their values and types.
     """
-    latest = (
-        read_bodies(documents, feed, "map<string, variant>")
+
+    def stamped(bodies: pa.Array, stamps: pa.Array) -> pa.Array:
+        return pa.array(map(with_members, bodies.to_pylist(), stamps.to_pylist()), pa.string())
+
+    name, updated_at = PUBLISHED_NAMES[feed], iso_instant("fetched_at")
+    stamps = F.struct(F.col("season").alias(_STAMPS[0]), updated_at.alias(_STAMPS[1]))
+    names = F.array_join(F.sort_array(F.array_union(F.map_keys("content"), F.lit(_STAMPS))), ",")
+    return (
+        read_bodies(documents, feed, ANY_OBJECT)
         .where(matches_whole("season", "[0-9]{4}") & F.isnotnull("content"))
-        .select("season", "fetched_at", "fetch_id", F.map_entries("content").alias("members"))
-        .transform(keep_last, ["season"], ["fetched_at", "fetch_id"])
-        .withColumn("updated_at", iso_instant("fetched_at"))
-    )
-    stamps = (
-        F.struct(F.lit(name).alias("key"), F.col(column).cast("variant").alias("value"))
-        for name, column in (("year", "season"), ("updatedAt", "updated_at"))
-    )
-    # Of members with one name the last counts, which lets the stamps replace the body's own.
-    last_of_each_name = let(
-        F.reverse(F.concat("members", F.array(*stamps))),
-        lambda members: F.filter(
-            members, lambda m, index: F.array_position(members["key"], m["key"]) == index + 1
-        ),
-    )
-    name = PUBLISHED_NAMES[feed]
-    return latest.withColumn("members", F.reverse(last_of_each_name)).select(
-        "season",
-        F.format_string(f"{name}/%s-{name}.json", "season").alias("object_key"),
-        "fetch_id",
-        "updated_at",
-        F.array_join(F.sort_array("members.key"), ",").alias("member_names"),
-        F.to_json(F.map_from_entries("members")).alias("document"),
+        .select("season", "fetched_at", "fetch_id", "body", names.alias("member_names"))
+        .transform(_newest)
+        .withColumn("object_key", F.format_string(f"{name}/%s-{name}.json", "season"))
+        .withColumn("updated_at", updated_at)
+        .withColumn("document", F.arrow_udf(stamped, "string")("body", stamps))
+        .select(*_SNAPSHOTS)
     )
 
 
+def published(spark: SparkSession, feed: str, site_dir: str) -> Table:
+    """The record of what a site serves for a feed, and of the fetches that supplied it."""
+    return Table(spark, f"{site_dir}/published_{feed}", _SNAPSHOTS)
+
+
 def publish_snapshots(documents: DataFrame, feed: str, site_dir: str) -> DataFrame:
-    """Write the :func:`season_snapshots` under their keys and return them. Other seasons stay."""
-    snapshots = checkpoint(season_snapshots(documents, feed))
-    write_objects(snapshots, site_dir, "object_key", "document")
-    return snapshots
+    """Write the :func:`season_snapshots` under their keys, and return what those keys now hold.
+
+    A season that was published from a later fetch keeps that document, and other seasons stay.
+    """
+    record = published(documents.sparkSession, feed, site_dir)
+    fetched = checkpoint(season_snapshots(documents, feed))
+    record.replace(_newest(record.read().union(fetched)))
+    current = checkpoint(record.read().join(fetched, "season", "left_semi"))
+    write_objects(current, site_dir, "object_key", "document")
+    return current.drop("fetched_at")
+
+
+def _newest(fetches: DataFrame) -> DataFrame:
+    return keep_last(fetches, ["season"], ["fetched_at", "fetch_id"])

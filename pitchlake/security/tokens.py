@@ -5,7 +5,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import once_per_row
-from pitchlake.functions.json_values import is_absent_or_null, json_equal, json_string, parse_object
+from pitchlake.functions.json_values import (
+    accept_repeated_members,
+    is_absent_or_null,
+    json_equal,
+    json_string,
+    parse_object,
+)
 from pitchlake.functions.text import matches_whole
 from pitchlake.functions.times import utc_hour
 
@@ -50,6 +56,7 @@ def token_verdicts(requests: DataFrame, sessions: DataFrame, key: bytes) -> Data
     The session's ``expires_at`` is shown but not checked. Neither tokens nor claims are in the
     result.
     """
+    accept_repeated_members(requests.sparkSession)
     complete = F.coalesce((F.col("token") != "") & (F.col("public_widget_id") != ""), F.lit(False))
     checks = (
         decrypt_tokens(requests.distinct(), key)

@@ -17,8 +17,6 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key even where that costs the next operator one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Of a repeated JSON member the last one counts, as it does in a browser.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # An ingest run compiles more classes than the default cache keeps between stream batches.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for each Column operation dominates the planning of wide tables.

@@ -9,13 +9,13 @@ from datetime import date, timedelta
 
 import pytest
 
-from pitchlake.league import directory, scoreboard, snapshots, standings
+from pitchlake.league import directory, landed, scoreboard, snapshots, standings
 from pitchlake.league.feeds import REFUSALS
 from pitchlake.plans.catalogue import sql_definitions
 from pitchlake.plans.league import queries
 from pitchlake.sources.warehouse import Warehouse
 from pitchlake.streaming.scoreboard import ScoreboardStream
-from tests.support import as_rows, at, rows, run_sql, table
+from tests.support import as_rows, at, rows, run_sql, settings, table
 
 NOON = at("2024-06-01T12:00")
 
@@ -197,7 +197,7 @@ def test_publishing_stamps_the_last_readable_body_and_leaves_other_seasons(spark
     published = snapshots.publish_snapshots(later, "leaders", str(tmp_path))
 
     assert rows(published, "fetch_id", "member_names") == [(2, ",Year,a,updatedAt,year")]
-    written = {path.name: json.loads(path.read_bytes()) for path in tmp_path.glob("*/*")}
+    written = {path.name: json.loads(path.read_bytes()) for path in tmp_path.glob("*/*.json")}
     stamps = {"year": "2024", "updatedAt": "2024-06-01T12:02:00.000Z"}
     assert written == {
         "2023-league-leaders.json": {"year": "2023", "updatedAt": "2024-06-01T12:00:00.000Z"},
@@ -221,3 +221,37 @@ def test_published_sample_documents_are_their_bodies_with_stamps(spark, data_dir
     }
     found = rows(query(spark, data_dir), "season", "document")
     assert {season: json.loads(document) for season, document in found} == expected
+
+
+def test_a_document_keeps_extreme_numbers_and_never_goes_back_in_time(spark, tmp_path):
+    members = f'"huge": 1e400, "long": {10**44 + 1}, "twice": {{"a": 1, "a": 2}}'
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        for first, body in ((9, f"{{{members}}}"), (1, {"older": True})):
+            fetched = fetches(spark, "standings", [body], first)
+            current = snapshots.publish_snapshots(fetched, "standings", str(tmp_path))
+    assert rows(current, "fetch_id") == [(9,)]
+    document = (tmp_path / "standings" / "2024-standings.json").read_text()
+    assert all(member in document for member in members.split(", ", 2))
+
+
+def test_landed_files_load_in_any_order_and_only_once(spark, tmp_path):
+    def board(status):
+        game = {"gameid": 1, "hometeam": {}, "awayteam": {}, "gamestatus": {"status": status}}
+        return json.dumps({"games": [game]}, indent=1)
+
+    landing, site = str(tmp_path / "landing"), tmp_path / "site"
+    for first, status, bodies in ((5, "FINAL", [{"new": 1}, None]), (0, "SCHEDULED", [{"old": 1}])):
+        scores = fetches(spark, "scoreboard", [board(status)], first)
+        landed.land_fetches(scores.union(fetches(spark, "leaders", bodies, first + 1)), landing)
+        landed.load_feeds(spark, landing, str(site))
+    files = sorted(site.rglob("*"))
+    landed.load_feeds(spark, landing, str(site))
+
+    assert sorted(site.rglob("*")) == files
+    contents = landed.site_contents(spark, str(site))
+    assert rows(contents, "item_key", "fetch_id", "game_status", "member_names") == [
+        ("1", 5, "FINAL", None),
+        ("league-leaders/2024-league-leaders.json", 6, None, "new,updatedAt,year"),
+    ]
+    refusals = spark.read.parquet(str(site / "leaders_refusals"))
+    assert rows(refusals, "fetch_id", "reason") == [(7, "unreadable_body")]
