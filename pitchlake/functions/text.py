@@ -29,9 +29,10 @@ def like_pattern(pattern: Column) -> Column:
     """A user's search pattern in the form that ``LIKE`` accepts.
 
     In a search, a backslash makes any next character literal and a last one stands for itself.
-    Spark allows it only before ``%``, ``_`` and another backslash.
+    Spark allows it only before ``%``, ``_`` and another backslash. A run of ``%`` becomes one,
+    since each would multiply the time that matching takes.
     """
-    return F.regexp_replace(pattern, r"(?s)(\\[%_\\])|\\(.)|(\\)\z", "$1$2$3$3")
+    return F.regexp_replace(pattern, r"(?s)(\\[%_\\])|\\(.)|(\\)\z|%(?=%)", "$1$2$3$3")
 
 
 def literal_runs(pattern: Column) -> Column:

@@ -4,6 +4,8 @@ The single searches take their endpoint's parameters as keyword arguments. Given
 saved search that its description names.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.operators.staging import use_all_cores
@@ -11,6 +13,7 @@ from pitchlake.search import bulk, bulk_pitches, exports, single
 from pitchlake.search.requests import validate_requests
 from pitchlake.session import scratch_folder
 from pitchlake.sources.tables import load_table, load_tables
+from pitchlake.sources.warehouse import Warehouse
 
 
 def search_pitches(spark: SparkSession, data_dir: str, **parameters: object) -> DataFrame:
@@ -22,8 +25,12 @@ def search_pitches(spark: SparkSession, data_dir: str, **parameters: object) ->
         "date_range_end": "2024-11-30",
         "page": 2,
     }
-    pitches = load_table(spark, data_dir, "pitches")
-    return exports.compact(single.search_pitches(pitches, **parameters or saved))
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.pitches.partitions():
+        source = [warehouse.pitches.read(), warehouse.months_dated]
+    else:
+        source = [load_table(spark, data_dir, "pitches")]
+    return exports.compact(single.search_pitches(*source, **parameters or saved))
 
 
 def search_players(spark: SparkSession, data_dir: str, **parameters: object) -> DataFrame:
@@ -96,5 +103,23 @@ def page_all_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_pitches_json(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write and return every pitch as a JSON object."""
     documents = exports.pitch_documents(use_all_cores(load_table(spark, data_dir, "pitches")))
-    exports.write_documents(documents, out or scratch_folder(spark, "export"))
+    exports.write_documents(documents, out or scratch_folder(spark, "export"), "pitch")
     return documents
+
+
+def export_league_json(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    entities: str = "game,ballpark,team,player",
+) -> DataFrame:
+    """Write and return the games, ballparks, teams and players, or some of them, as JSON."""
+    tables = load_tables(spark, data_dir, "games", "players", "teams", "ballparks")
+    documents, chosen = exports.league_documents(*tables), dict.fromkeys(entities.split(","))
+    if unknown := chosen.keys() - documents.keys():
+        raise ValueError(f"cannot export {sorted(unknown)}; choose from {list(documents)}")
+    folder = out or scratch_folder(spark, "export")
+    for entity in chosen:
+        exports.write_documents(documents[entity], folder, entity)
+    labelled = (documents[entity].selectExpr(f"'{entity}' AS entity", "*") for entity in chosen)
+    return reduce(DataFrame.union, labelled)

@@ -1,13 +1,16 @@
 """Answers to all logged player, game, team and ballpark searches in one run."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake import views
 from pitchlake.functions.ids import fingerprint
 from pitchlake.functions.numbers import ceil_div
-from pitchlake.operators.ordering import take_ranges
-from pitchlake.operators.staging import materialize
+from pitchlake.operators.joins import broadcast_if_small, join_summary
+from pitchlake.operators.ordering import number_rows, ranges_by_block, take_ranges
+from pitchlake.operators.staging import checkpoint
 from pitchlake.search.endpoints import (
     BALLPARK_SEARCH,
     GAME_SEARCH,
@@ -16,7 +19,7 @@ from pitchlake.search.endpoints import (
     Endpoint,
 )
 from pitchlake.search.requests import valid_requests
-from pitchlake.search.term_index import match_searches
+from pitchlake.search.term_index import match_searches, passes_filters
 
 
 def answer_player_searches(requests: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
@@ -58,27 +61,57 @@ def answer_directory_searches(
 def _answer(
     requests: DataFrame, rows: DataFrame, endpoint: Endpoint, columns: list[str]
 ) -> DataFrame:
-    """Requests with equal filters and order are one search, which is matched and sorted once."""
+    """Requests with equal filters and order are one search, which is matched once.
+
+    The table is ranked once in each direction and cut into blocks. Matches are only counted, per
+    search and block; those of the few blocks that hold a page are then found again and sorted.
+    """
     operands = (
         rule.operand(F.col("given")[rule.name]).alias(rule.name) for rule in endpoint.filters
     )
-    asked = materialize(
+    asked = checkpoint(
         requests.withColumn("operands", F.struct(*operands)).withColumn(
             "search_id", fingerprint("operands", "descending")
         )
     )
     searches = asked.select("search_id", "operands", "descending").distinct()
-    matches = match_searches(rows, searches, endpoint.filters)
-    ranges = asked.selectExpr(
+    rows = _in_blocks(checkpoint(rows), endpoint)
+    in_order = Window.partitionBy("search_id").orderBy("block")
+    blocks = checkpoint(
+        match_searches(rows, searches, endpoint.filters)
+        .groupBy("search_id", F.get("blocks", F.col("descending").cast("int")).alias("block"))
+        .count()
+        .withColumn("before", F.sum("count").over(in_order) - F.col("count"))
+    )
+    totals = blocks.groupBy("search_id").agg(F.sum("count").alias("total"))
+    pages = join_summary(asked, totals, ["search_id"]).selectExpr(
         "request_id",
-        "search_id",
+        *searches.columns,
         "given.limit",
+        "total",
         "first_place AS first_rank",
-        "last_place AS last_rank",
+        "least(last_place, total) AS last_rank",
+    )
+    ranges = ranges_by_block(pages, blocks, "search_id")
+    ranges = checkpoint(ranges.withColumn("slot", fingerprint("search_id", "block")))
+    wanted = ranges.select("slot", "block", "operands", "descending").distinct()
+    matches = (
+        rows.withColumn("block", F.explode("blocks"))
+        .join(broadcast_if_small(wanted), "block")
+        .where(passes_filters(endpoint.filters))
     )
     return take_ranges(
-        matches.select("search_id", "descending", *columns),
-        ranges,
-        "search_id",
+        matches.select("slot", "descending", *columns),
+        ranges.drop(*searches.columns).withColumnRenamed("total", "matches"),
+        "slot",
         endpoint.ordering(F.col("descending")),
-    ).withColumnRenamed("rank", "place")
+    ).selectExpr("request_id", "before + rank AS place", "matches AS total", "limit", *columns)
+
+
+def _in_blocks(rows: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Add ``blocks``: the row's block in ascending order, an even number, and in descending."""
+    size = math.isqrt(rows.count()) + 1
+    ranked = number_rows(rows, endpoint.ordering(F.lit(False)), "rising")
+    ranked = number_rows(ranked, endpoint.ordering(F.lit(True)), "falling")
+    blocks = F.expr(f"array(2 * (rising DIV {size}), 2 * (falling DIV {size}) + 1)")
+    return ranked.withColumn("blocks", blocks).drop("rising", "falling")

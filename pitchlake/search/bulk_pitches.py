@@ -1,12 +1,16 @@
 """Answers to all logged pitch searches in one run.
 
-Pitch filters are equalities, and requests use few different combinations of them. For each
-combination in use, a pitch takes on the ``criteria`` of the one search that would find it, so that
-an equality join matches it. A first pass counts matches per criteria and day. That settles totals
-and date ranges, and tells which days hold each page. A second pass sorts those days alone.
+Pitch filters are equalities. For a combination of filters, a pitch takes on the ``criteria`` of the
+one search that would find it, so that an equality join matches it. That happens in two steps, to
+keep the fan-out small: first for the four ids, at most sixteen ways, keeping only the ids that
+someone asks for; then for just those combinations of the other filters that go with these ids.
+
+A first pass counts matches per criteria and day. That settles totals and date ranges, and tells
+which days hold each page. A second pass sorts those days alone.
 """
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,18 +20,19 @@ from pitchlake.functions.columns import all_present, constant_array
 from pitchlake.functions.ids import fingerprint
 from pitchlake.functions.numbers import ceil_div
 from pitchlake.operators.joins import broadcast_if_small, join_summary
-from pitchlake.operators.ordering import take_ranges
+from pitchlake.operators.ordering import ranges_by_block, take_ranges
 from pitchlake.operators.staging import distinct_values, materialize
-from pitchlake.search.endpoints import PITCH_SEARCH, PITCH_SORT_COLUMNS, pitch_ordering
+from pitchlake.search.endpoints import PITCH_SEARCH, PITCH_SORT_COLUMNS, Filter, pitch_ordering
 from pitchlake.search.requests import valid_requests
 
-_DATE_RANGE = ["date_range_start", "date_range_end"]
+_ID_FILTERS = [rule for rule in PITCH_SEARCH.filters if rule.name.endswith("_id")]
+_OTHER_FILTERS = [rule for rule in PITCH_SEARCH.filters if not rule.name.endswith("_id")]
 
 
 def count_pitch_matches(requests: DataFrame, pitches: DataFrame) -> DataFrame:
     """The ``total`` of matches and the ``pages`` of each valid pitch search."""
     requests = _with_criteria(requests)
-    days = _matches_per_day(_offers(pitches, requests), requests)
+    days = materialize(_matches_per_day(_by_ids(pitches, requests), requests))
     pages = ceil_div(F.col("total"), F.col("limit")).alias("pages")
     return _with_totals(requests, days).select("request_id", "total", pages)
 
@@ -35,63 +40,107 @@ def count_pitch_matches(requests: DataFrame, pitches: DataFrame) -> DataFrame:
 def answer_pitch_searches(requests: DataFrame, pitches: DataFrame) -> DataFrame:
     """The page of each valid pitch search: every ``place`` on it, with the pitch's sort columns."""
     requests = _with_criteria(requests)
-    offers = _offers(pitches, requests)
+    offers = _by_ids(pitches, requests)
     days = materialize(_matches_per_day(offers, requests))
-    ranges = materialize(_ranges_within_days(_with_totals(requests, days), days))
+    pages = _with_totals(requests, days).selectExpr(
+        "*",
+        "passed_over + first_place AS first_rank",
+        "passed_over + least(last_place, total) AS last_rank",
+    )
+    ranges = materialize(
+        ranges_by_block(pages, days.where("count > 0"), "criteria").withColumn(
+            "day_id", fingerprint("criteria", "pitch_date", "descending")
+        )
+    )
 
-    wanted_days = ranges.select("criteria", "pitch_date", "descending", "day_id").distinct()
-    matches = join_summary(offers, broadcast_if_small(wanted_days), ["criteria", "pitch_date"])
+    on_wanted_days = _with_combinations(offers, ranges, ["ids", "pitch_date"])
+    wanted = ranges.select("criteria", "pitch_date", "descending", "day_id").distinct()
+    matches = join_summary(
+        _by_criteria(on_wanted_days), broadcast_if_small(wanted), ["criteria", "pitch_date"]
+    )
     found = take_ranges(
         matches.select("day_id", "descending", *PITCH_SORT_COLUMNS),
-        ranges.select("request_id", "day_id", "earlier", "first_rank", "last_rank"),
+        ranges.select("request_id", "day_id", "before", "passed_over", "first_rank", "last_rank"),
         "day_id",
         pitch_ordering(F.col("descending")),
     )
-    return found.selectExpr("request_id", "earlier + rank AS place", *PITCH_SORT_COLUMNS)
+    place = "before + rank - passed_over AS place"
+    return found.selectExpr("request_id", place, *PITCH_SORT_COLUMNS)
 
 
-def _presence(values: list[Column]) -> Column:
+def _presence(values: Sequence[Column]) -> Column:
     """The bit set of the values that are not null."""
     bits = (F.shiftleft(value.isNotNull().cast("int"), bit) for bit, value in enumerate(values))
     return reduce(operator.add, bits)
 
 
 def _with_criteria(requests: DataFrame) -> DataFrame:
-    """The valid requests, with their filters' values as ``criteria`` and their ``combination``."""
-    given = [F.col("given")[rule.name].alias(rule.name) for rule in PITCH_SEARCH.filters]
-    return materialize(
-        valid_requests(requests, PITCH_SEARCH)
-        .withColumns({name: F.col("given")[name] for name in ("limit", *_DATE_RANGE)})
-        .withColumns({"criteria": F.struct(*given), "combination": _presence(given)})
-        .drop("given")
-    )
-
-
-def _offers(pitches: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each pitch once per combination in use for which it has values, with those as ``criteria``.
-
-    A combination is a bit set over thirteen filters, so at most 8,192 are collected.
-    """
-    filters, combination = PITCH_SEARCH.filters, F.col("combination")
-    in_use = constant_array(distinct_values(requests, "combination"), "int")
-    criteria = (
-        F.when(F.getbit(combination, F.lit(bit)) == 1, rule.subject).alias(rule.name)
+    """The valid requests, with their filters' values and combinations, and their date range."""
+    given = F.col("given")
+    ids = [given[rule.name].alias(rule.name) for rule in _ID_FILTERS]
+    others = [given[rule.name].alias(rule.name) for rule in _OTHER_FILTERS]
+    start, end = given["date_range_start"], given["date_range_end"]
+    columns = {
+        "limit": given["limit"],
+        "after_day": F.when(all_present(start, end), F.date_sub(start, 1)),
+        "last_day": F.when(all_present(start, end), end),
+        "ids": F.struct(*ids),
+        "criteria": F.struct(F.struct(*ids).alias("ids"), F.struct(*others).alias("others")),
+        "id_combination": _presence(ids),
+        "combination": _presence(others),
+    }
+    return materialize(valid_requests(requests, PITCH_SEARCH).withColumns(columns).drop("given"))
+
+
+def _masked(rows: DataFrame, filters: Sequence[Filter], bit_sets: Column, into: str) -> DataFrame:
+    """Each row once per bit set of filters for which it has values, with those as a struct."""
+    used = F.col("_used")
+    values = (
+        F.when(F.getbit(used, F.lit(bit)) == 1, rule.subject).alias(rule.name)
         for bit, rule in enumerate(filters)
     )
     return (
-        pitches.withColumn("present", _presence([rule.subject for rule in filters]))
-        .withColumn("combination", F.explode(in_use))
-        .where(combination.bitwiseAND(F.col("present")) == combination)
-        .select(F.struct(*criteria).alias("criteria"), *PITCH_SORT_COLUMNS)
+        rows.withColumn("_used", F.explode(bit_sets))
+        .where(used.bitwiseAND(_presence([rule.subject for rule in filters])) == used)
+        .withColumn(into, F.struct(*values))
+        .drop("_used")
     )
 
 
+def _by_ids(pitches: DataFrame, requests: DataFrame) -> DataFrame:
+    in_use = constant_array(distinct_values(requests, "id_combination"), "int")
+    return _masked(pitches, _ID_FILTERS, in_use, "ids")
+
+
+def _with_combinations(rows: DataFrame, requests: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys some request has, with the ``combinations`` that those requests use."""
+    in_use = F.sort_array(F.collect_set("combination")).alias("combinations")
+    return join_summary(rows, broadcast_if_small(requests.groupBy(*keys).agg(in_use)), keys)
+
+
+def _by_criteria(rows: DataFrame) -> DataFrame:
+    masked = _masked(rows, _OTHER_FILTERS, F.col("combinations"), "others")
+    return masked.withColumn("criteria", F.struct("ids", "others"))
+
+
 def _matches_per_day(offers: DataFrame, requests: DataFrame) -> DataFrame:
-    """For the criteria asked for, each day's ``count`` of matches and the number ``before`` it."""
+    """For the criteria asked for, each day's ``count`` of matches and the number ``before`` it.
+
+    The ends of the requests' date ranges get a row even without a match, and so does the null day.
+    """
+    asked_ids = broadcast_if_small(requests.select("ids").distinct())
+    ends = requests.selectExpr("criteria", "explode(array(after_day, last_day))", "0L")
     by_day = Window.partitionBy("criteria").orderBy(F.asc_nulls_last("pitch_date"))
     return (
-        offers.groupBy("criteria", "pitch_date")
+        join_summary(offers, asked_ids, ["ids"], "left_semi")
+        .groupBy("ids", *(rule.subject for rule in _OTHER_FILTERS))
         .count()
+        .transform(_with_combinations, requests, ["ids"])
+        .transform(_by_criteria)
+        .select("criteria", "pitch_date", "count")
+        .union(ends)
+        .groupBy("criteria", "pitch_date")
+        .agg(F.sum("count").alias("count"))
         .join(requests.select("criteria").distinct(), "criteria", "left_semi")
         .withColumn("before", F.sum("count").over(by_day) - F.col("count"))
     )
@@ -99,27 +148,9 @@ def _matches_per_day(offers: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _with_totals(requests: DataFrame, days: DataFrame) -> DataFrame:
     """Add the ``total`` of matches, and how many more its date range has ``passed_over``."""
-    search = ["criteria", *_DATE_RANGE]
-    in_range = ~all_present(*_DATE_RANGE) | F.col("pitch_date").between(*map(F.col, _DATE_RANGE))
-    totals = (
-        requests.select(*search)
-        .distinct()
-        .transform(join_summary, days, ["criteria"])
-        .where(in_range)
-        .groupBy(*search)
-        .agg(F.sum("count").alias("total"), F.min("before").alias("passed_over"))
-    )
-    return join_summary(requests, totals, search, "left").fillna({"total": 0})
-
-
-def _ranges_within_days(requests: DataFrame, days: DataFrame) -> DataFrame:
-    """Cut each request's page into one range of ranks per day that holds a part of it."""
-    earlier = F.col("earlier")
-    return (
-        join_summary(requests, days, ["criteria"])
-        .withColumn("earlier", F.col("before") - F.col("passed_over"))
-        .withColumn("first_rank", F.greatest(F.col("first_place") - earlier, F.lit(1)))
-        .withColumn("last_rank", F.least(F.least("last_place", "total") - earlier, "count"))
-        .where(F.isnotnull("passed_over") & (F.col("first_rank") <= F.col("last_rank")))
-        .withColumn("day_id", fingerprint("criteria", "pitch_date", "descending"))
-    )
+    through = days.selectExpr("criteria", "pitch_date", "before + count")
+    for day, matches in (("after_day", "passed_over"), ("last_day", "reached")):
+        requests = join_summary(requests, through.toDF("criteria", day, matches), ["criteria", day])
+    passed_over = F.when(F.isnotnull("after_day"), F.col("passed_over")).otherwise(0)
+    total = F.greatest(F.col("reached") - passed_over, F.lit(0))
+    return requests.withColumns({"passed_over": passed_over, "total": total})

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from pitchlake.domains import Domain
 from pitchlake.functions.columns import once_per_row
-from pitchlake.functions.json_values import is_absent_or_null, json_cast, json_string, parse_object
+from pitchlake.functions.json_values import (
+    accept_repeated_members,
+    is_absent_or_null,
+    json_cast,
+    json_string,
+    parse_object,
+)
 from pitchlake.operators.joins import join_summary
 from pitchlake.search.endpoints import ENDPOINTS, Endpoint, TeamName
 
@@ -67,6 +73,7 @@ def _checked(
     """Distinct requests with their parsed ``members`` and the ``offenders`` among those."""
     domains = {name: rule for endpoint in endpoints for name, rule in endpoint.domains.items()}
     members = ", ".join(f"`{name}`: variant" for name in domains)
+    accept_repeated_members(requests.sparkSession)
     parsed = parse_object(F.coalesce("params", F.lit("{}")), f"struct<{members}>")
     rows = (
         requests.select("request_id", "endpoint", "params")

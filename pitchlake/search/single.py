@@ -5,7 +5,7 @@ Each function takes its endpoint's parameters as optional keyword arguments, and
 ``place`` in the full result, counted from 1.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -27,23 +27,34 @@ from pitchlake.search.endpoints import (
 )
 
 
-def search_pitches(pitches: DataFrame, **parameters: object) -> DataFrame:
+def search_pitches(
+    pitches: DataFrame,
+    folders_dated: Callable[[date, date], Column] = lambda first, last: F.lit(True),
+    /,
+    **parameters: object,
+) -> DataFrame:
     """A page of pitches with every column, NaN as null, and the ``total`` of matches.
 
     A date range applies only if both its ends are given. Pitches are sorted by day first, so a
     count per day, which reads only the filtered columns, tells which days the page lies in. The
-    other columns are then read for those days alone.
+    other columns are then read for those days alone. ``folders_dated`` gives a filter that skips
+    the partitions without a pitch in a range of days, as ``Warehouse.months_dated`` does.
     """
     given = PITCH_SEARCH.check(parameters)
     day = F.col("pitch_date")
     matches = pitches.where(PITCH_SEARCH.condition(given))
     if "date_range_start" in given and "date_range_end" in given:
-        matches = matches.where(day.between(given["date_range_start"], given["date_range_end"]))
+        ends = given["date_range_start"], given["date_range_end"]
+        matches = matches.where(day.between(*ends) & folders_dated(*ends))
+    if "date" in given:
+        matches = matches.where(folders_dated(given["date"], given["date"]))
 
     per_day = dict(matches.groupBy(day).count().collect())
     skip = (given["page"] - 1) * given["limit"]
     days, earlier = _days_of_page(per_day, skip, given["limit"])
     on_these_days = day.isin([d for d in days if d]) | (day.isNull() & F.lit(None in days))
+    if days and None not in days:
+        on_these_days &= folders_dated(min(days), max(days))
 
     # Rows that tie on the search's order go by their other columns, so paging is repeatable.
     order = [*pitch_ordering(F.lit(given["order"] == "DESC")), *map(F.asc_nulls_last, PITCHES)]

@@ -35,15 +35,19 @@ def match_searches(rows: DataFrame, searches: DataFrame, filters: Sequence[Filte
         .agg(F.min_by("term", F.struct("count", "term")).alias("term"))
         .join(searches, "search_id")
     )
-    operands = F.col("operands")
-    passes = (operands[rule.name].isNull() | rule.holds(operands[rule.name]) for rule in filters)
     return (
         offered.join(broadcast_if_small(anchored), "term")
-        .where(all_of(passes))
+        .where(passes_filters(filters))
         .drop("term", "operands")
     )
 
 
+def passes_filters(filters: Sequence[Filter]) -> Column:
+    """Whether a row passes every filter for which ``operands`` has a value."""
+    given = F.col("operands")
+    return all_of(given[rule.name].isNull() | rule.holds(given[rule.name]) for rule in filters)
+
+
 def _each_term(terms: Sequence[Column]) -> Column:
     """One row per distinct term. Everything has the term 0, for searches that demand no other."""
     return F.explode(F.array_distinct(F.concat(F.array(F.lit(0)), *terms))).alias("term")

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from pitchlake.operators import ordering
 from pitchlake.schemas import PITCHES
 from pitchlake.search import bulk, bulk_pitches, exports, single
 from pitchlake.search.endpoints import InvalidSearch
@@ -242,7 +243,7 @@ def test_exported_documents_read_back_unchanged(spark, tmp_path):
         "angle": float("-inf"),
     }
     documents = exports.pitch_documents(table(spark, "pitches", [pitch, pitch]))
-    exports.write_documents(documents, str(tmp_path / "out"))
+    exports.write_documents(documents, str(tmp_path), "out")
 
     lines = [
         line
@@ -253,3 +254,36 @@ def test_exported_documents_read_back_unchanged(spark, tmp_path):
     expected = dict.fromkeys(PITCHES) | pitch | changed
     assert [list(json.loads(line).items()) for line in lines] == [list(expected.items())] * 2
     assert rows(documents, "null_members") == [(165,)] * 2
+
+
+def test_many_broad_searches_sort_only_the_blocks_of_their_pages(spark, monkeypatch):
+    names = [f"Name {n:04d}" for n in range(2500)]
+    players = table(spark, "players", [(f"p{n}", name) for n, name in enumerate(names)])
+    asked = [{"player_name": "%" * n + "Name", "limit": "3", "page": str(n)} for n in range(1, 61)]
+    sorted_rows = []
+
+    def counting(matches, *arguments):
+        sorted_rows.append(matches.count())
+        return ordering.take_ranges(matches, *arguments)
+
+    monkeypatch.setattr(bulk, "take_ranges", counting)
+    log = request_log(spark, [("players", parameters) for parameters in asked])
+    answers = bulk.answer_player_searches(log, players, table(spark, "teams"))
+    assert rows(answers, "request_id", "place", "player_name", "total") == [
+        (n // 3, n + 1, names[n], 2500) for n in range(180)
+    ]
+    assert sorted_rows[0] <= 60 * 2 * 51
+
+
+def test_hundreds_of_filter_combinations_are_counted_right(spark):
+    values = {"game_id": IDS[0], "pitcher_id": IDS[1], "batter_id": IDS[2], "inning": 3, "outs": 1}
+    values |= {"balls": 2, "strikes": 0, "top_or_bottom": "Top"}
+    # Each pitch lacks one of the values, so a search finds one for each filter that it omits.
+    pitches = table(spark, "pitches", [values | {name: None} for name in values])
+    asked = [
+        {name: str(value) for bit, (name, value) in enumerate(values.items()) if used >> bit & 1}
+        for used in range(256)
+    ]
+    log = request_log(spark, [("pitches", parameters) for parameters in asked])
+    totals = rows(bulk_pitches.count_pitch_matches(log, pitches), "request_id", "total")
+    assert totals == [(used, 8 - used.bit_count()) for used in range(256)]
