@@ -1,27 +1,24 @@
-"""Widget suggestions from what users with the same favourites launch.
+"""Widget suggestions from what users of the same taste launch.
 
-Each user joins the audiences of their few favourite widgets, and a widget scores by the share of
-those audiences that launch it. Unlike counting all pairs of a user's widgets, or scoring every user
-against every widget, this takes work in proportion to the history.
+Users are grouped by k-means on their whole histories, with rarely tried widgets counting for more.
+Each group ranks all widgets by how many of its members have tried them, and then by how many users
+have at all. Unlike counting all pairs of a user's widgets, or scoring every user against every
+widget, this takes work in proportion to the history.
 """
 
 from datetime import datetime
 
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.times import as_utc
-from pitchlake.operators.joins import join_summary
 from pitchlake.operators.ordering import first_rows, take_ranges
 from pitchlake.operators.staging import materialize
 
-_FAVOURITES = 3
-
-# Shares are taken as if an audience had this many more members, to temper the small ones.
-_AUDIENCE_PRIOR = 5
-
-# Everyone is also in the audience with a null id. It barely counts, but fills up short lists.
-_EVERYONE_WEIGHT = 0.01
+_HASHED_WIDGETS = 2**12
 
 _PAIR = ["user_id", "widget_id"]
 
@@ -32,30 +29,48 @@ def launch_history(launches: DataFrame, until: datetime) -> DataFrame:
     return known.groupBy(*_PAIR).agg(F.count("*").alias("launches"))
 
 
-def suggest_widgets(history: DataFrame, count: int = 5) -> DataFrame:
+def suggest_widgets(history: DataFrame, count: int = 5, tastes: int = 32) -> DataFrame:
     """For each user, ``count`` widgets that they have not tried, or all there are, by ``place``.
 
     ``history`` comes from :func:`launch_history`. It is read several times, so materialize it.
     """
-    members = materialize(_audiences(history))
-    sizes = members.groupBy("audience").agg(F.count("*").alias("size"))
-    shares = (
-        history.join(members, "user_id")
-        .groupBy("audience", "widget_id")
-        .count()
-        .transform(join_summary, sizes, ["audience"])
-        .select("audience", "widget_id", F.expr(f"count / (size + {_AUDIENCE_PRIOR}) AS share"))
+    users = materialize(taste_groups(history, tastes))
+    fans = history.join(users, "user_id").groupBy("taste", "widget_id").count()
+    rankings = (
+        history.groupBy("widget_id")
+        .agg(F.count("*").alias("users"))
+        .withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(tastes - 1))))
+        .join(fans, ["taste", "widget_id"], "left")
     )
-    # That far down an audience's list, enough widgets are left whichever ones the user has tried.
-    ranges = members.withColumns({"first_rank": F.lit(1), "last_rank": F.col("tried") + count})
-    scores = (
-        take_ranges(shares, ranges, "audience", [F.desc("share"), "widget_id"])
-        .join(history, _PAIR, "left_anti")
-        .groupBy(*_PAIR)
-        .agg(F.sum((F.col("share") * F.col("weight")).cast("decimal(24, 12)")).alias("score"))
+    # A user has one ranking, so this far down it lie their best untried widgets, exactly.
+    ranges = users.withColumns({"first_rank": F.lit(1), "last_rank": F.col("tried") + count})
+    order = [F.desc_nulls_last("count"), F.desc("users"), "widget_id"]
+    untried = take_ranges(rankings, ranges, "taste", order).join(history, _PAIR, "left_anti")
+    return first_rows(untried, ["user_id"], ["rank"], count).select("user_id", "place", "widget_id")
+
+
+def taste_groups(history: DataFrame, tastes: int) -> DataFrame:
+    """Each user's ``taste``, a number below ``tastes``, and the number of widgets ``tried``."""
+    mentions = F.array_repeat("widget_id", (1 + F.log2("launches")).cast("int"))
+    users = materialize(
+        history.groupBy("user_id").agg(
+            F.count("*").alias("tried"), F.flatten(F.collect_list(mentions)).alias("widgets")
+        )
     )
-    best = first_rows(scores, ["user_id"], [F.desc("score"), "widget_id"], count)
-    return best.select("user_id", "place", "widget_id")
+    alike = users.selectExpr("user_id", "tried", "0 AS taste")
+    if users.isEmpty():
+        return alike
+    stages = [
+        HashingTF(inputCol="widgets", outputCol="counts", numFeatures=_HASHED_WIDGETS),
+        IDF(inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+    ]
+    users = Pipeline(stages=stages).fit(users).transform(users)
+    groups = users.select("features").distinct().limit(tastes).count()
+    if groups < 2:
+        return alike
+    model = KMeans(k=groups, seed=0, maxIter=10, predictionCol="taste").fit(users)
+    return model.transform(users).select(*alike.columns)
 
 
 def hit_rate(suggestions: DataFrame, history: DataFrame, launches: DataFrame) -> DataFrame:
@@ -76,14 +91,3 @@ def hit_rate(suggestions: DataFrame, history: DataFrame, launches: DataFrame) ->
         .agg(F.bool_or(F.isnotnull("place")).cast("int").alias("hit"))
         .agg(F.count("*").alias("test_users"), F.avg("hit").alias("hit_share"))
     )
-
-
-def _audiences(history: DataFrame) -> DataFrame:
-    """Each user's audiences, with the ``weight`` of each and the number of widgets ``tried``."""
-    favourites = first_rows(history, ["user_id"], [F.desc("launches"), "widget_id"], _FAVOURITES)
-    users = history.groupBy("user_id").agg(F.count("*").alias("tried"))
-    return (
-        favourites.join(users, "user_id")
-        .selectExpr("user_id", "tried", "widget_id AS audience", "sqrt(launches) AS weight")
-        .unionByName(users.withColumn("weight", F.lit(_EVERYONE_WEIGHT)), allowMissingColumns=True)
-    )

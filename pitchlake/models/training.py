@@ -71,7 +71,7 @@ def fit_saved_model(
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
         VectorAssembler(inputCols=names, outputCol="features"),
     ]
-    Pipeline(stages=[*preparation, *stages]).fit(train).save(f"{folder}/model")
+    Pipeline(stages=[*preparation, *stages]).fit(train).write().overwrite().save(f"{folder}/model")
     return PipelineModel.load(f"{folder}/model")
 
 
@@ -105,5 +105,5 @@ def report_squared_error(scored: DataFrame, prediction: str, folder: str) -> Non
 def write_report(figures: DataFrame, folder: str) -> None:
     """Write one row of figures as JSON to ``<folder>/report``, and log it."""
     figures = checkpoint(figures)
-    figures.write.json(f"{folder}/report")
+    figures.write.json(f"{folder}/report", mode="overwrite")
     log.info("%s: %s", folder, figures.first().asDict())

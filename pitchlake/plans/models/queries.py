@@ -56,7 +56,8 @@ def estimate_hit_distance(
 def cluster_pitch_shapes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Group pitches into families by speed, spin and movement, and write the families' centres."""
     clustered = pitch_shapes.cluster_shapes(load_table(spark, data_dir, "pitches"))
-    pitch_shapes.cluster_centres(clustered).write.json(f"{_folder(spark, out)}/centres")
+    centres = pitch_shapes.cluster_centres(clustered)
+    centres.write.json(f"{_folder(spark, out)}/centres", mode="overwrite")
     return clustered
 
 
