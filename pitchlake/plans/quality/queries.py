@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.operators.staging import materialize
-from pitchlake.quality import audits, duplicates, identities, readings
+from pitchlake.quality import audits, duplicates, identities, readings, repairs
 from pitchlake.session import scratch_folder
-from pitchlake.sources.tables import load_table, load_tables
+from pitchlake.sources.storage import same_place
+from pitchlake.sources.tables import load_table, load_tables, save_table
 from pitchlake.sources.warehouse import WAREHOUSE_TABLES, Warehouse
 
 
@@ -43,7 +44,7 @@ def audit_count_progression(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_pitches(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the pitches with one row per key, set the rest aside, and return each key's fate."""
     outcome = duplicates.deduplicate_pitches(load_table(spark, data_dir, "pitches"))
-    outcome.write(out or scratch_folder(spark, "deduplicated"))
+    outcome.write(_apart(spark, data_dir, out))
     return outcome.report
 
 
@@ -75,16 +76,28 @@ def merge_misspelt_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_player_merges(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write players and pitches with misspelt players merged, and list who went into whom."""
-    folder = out or scratch_folder(spark, "merged")
+    folder = _apart(spark, data_dir, out)
     players, pitches = load_tables(spark, data_dir, "players", "pitches")
     groups = materialize(identities.misspelt_player_groups(players))
     merged = groups.where("player_id != surviving_id")
-    identities.with_surviving_ids(pitches, groups).write.parquet(f"{folder}/pitches.parquet")
-    players.join(merged, "player_id", "left_anti").write.parquet(f"{folder}/players.parquet")
+    save_table(identities.with_surviving_ids(pitches, groups), folder, "pitches")
+    save_table(players.join(merged, "player_id", "left_anti"), folder, "players")
     survivors = players.selectExpr("player_id AS surviving_id", "player_name AS surviving_name")
     named = players.join(merged, "player_id").join(survivors, "surviving_id")
     return named.select("player_id", "player_name", "surviving_id", "surviving_name")
 
 
+def merge_repeated_keys(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the warehouse with rows that share a natural key merged, and list each row's fate."""
+    return repairs.merge_repeated_keys(_tables(spark, data_dir), _apart(spark, data_dir, out))
+
+
+def _apart(spark: SparkSession, data_dir: str, out: str | None) -> str:
+    """The folder for repaired tables, which must not replace the tables they are made from."""
+    if out and same_place(spark, out, data_dir):
+        raise ValueError("the repaired tables need a folder of their own")
+    return out or scratch_folder(spark, "repaired")
+
+
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: load_table(spark, data_dir, name) for name in WAREHOUSE_TABLES}

@@ -37,6 +37,11 @@ def run_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return appearances.run_expectancy(_pitches(spark, data_dir))
 
 
+def pitch_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each pitcher's pitch types cost or saved in expected runs, season by season."""
+    return appearances.run_values(_pitches(spark, data_dir))
+
+
 def batting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batter's season line."""
     return seasons.batting_lines(plate_appearances(spark, data_dir))

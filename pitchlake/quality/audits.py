@@ -19,7 +19,7 @@ FOREIGN_KEYS = {
     "ballparks": {"home_team_id": "teams"},
 }
 
-_ID_COLUMNS = {
+ID_COLUMNS = {
     "games": "game_id",
     "players": "player_id",
     "teams": "team_id",
@@ -70,7 +70,7 @@ def dangling_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     known = _union(
         tables[name].selectExpr(f"'{name}' AS target", f"{column} AS id", "true AS known")
-        for name, column in _ID_COLUMNS.items()
+        for name, column in ID_COLUMNS.items()
     )
     dangling = F.isnotnull("id") & F.isnull("known")
     return (

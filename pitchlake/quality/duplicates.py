@@ -26,8 +26,8 @@ class Deduplication:
 
     def write(self, folder: str) -> None:
         """Write the new tables ``pitches.parquet`` and ``set_aside.parquet`` into the folder."""
-        self.cleaned.write.parquet(f"{folder}/pitches.parquet")
-        self.set_aside.write.parquet(f"{folder}/set_aside.parquet")
+        self.cleaned.write.parquet(f"{folder}/pitches.parquet", mode="overwrite")
+        self.set_aside.write.parquet(f"{folder}/set_aside.parquet", mode="overwrite")
 
 
 def deduplicate_pitches(pitches: DataFrame) -> Deduplication:

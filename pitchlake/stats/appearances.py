@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.domains import HALVES, HITS, PLAY_RESULTS
-from pitchlake.operators.windows import running_sum
+from pitchlake.domains import HALVES, HITS, PITCH_TYPES, PLAY_RESULTS
+from pitchlake.operators.staging import checkpoint
+from pitchlake.operators.windows import previous_value, running_sum
 from pitchlake.schemas import PITCH_KEY
 
 UNFINISHED = "Unfinished"
 
 _HALF_INNING = ["game_id", "inning", "top_or_bottom"]
 _APPEARANCE = [*_HALF_INNING, "pa_of_inning"]
+_STATE = ["outs", "balls", "strikes"]
 
 # Far more pitches than a half inning has. Only rows filed under a wrong game need a second block.
 _BLOCK_SIZE = 4096
@@ -101,12 +103,50 @@ def run_expectancy(pitches: DataFrame) -> DataFrame:
     """Per state of outs, balls and strikes, the mean runs scored from that pitch to the end of the
     half inning, and the share of pitches after which any are.
     """
-    state = ["outs", "balls", "strikes"]
+    return _expectancy(_pitches_in_blocks(pitches))
+
+
+def run_values(pitches: DataFrame) -> DataFrame:
+    """Per season, pitcher and pitch type, the runs scored plus the change in runs expected.
+
+    A pitch leads from its own state to that of the half inning's next pitch, or to none expected.
+    Pitches next to a state without an expectancy are left out. Below 0 favours the pitcher.
+    """
+    described = ["pitcher_id", "pitch_date", "auto_pitch_type"]
+    merged = checkpoint(_pitches_in_blocks(pitches, *described))
+    # There are 36 states.
+    expected = checkpoint(_expectancy(merged).select(F.struct(*_STATE), "expected_runs"))
+    backwards = {"keys": _HALF_INNING, "block": "block", "order_by": [-F.col("number")]}
+    return (
+        merged.withColumn("state", F.struct(*_STATE))
+        .withColumn("number", F.col("pitch_number").cast("bigint"))
+        .transform(previous_value, "state", **backwards, into="next_state")
+        .join(F.broadcast(expected.toDF("state", "before")), "state")
+        .join(F.broadcast(expected.toDF("next_state", "after")), "next_state", "left")
+        .withColumn("after", F.when(F.isnull("next_state"), 0.0).otherwise(F.col("after")))
+        .dropna(subset=[*described, "after"])
+        .where(F.col("auto_pitch_type").isin(*PITCH_TYPES))
+        .groupBy(F.year("pitch_date").alias("season"), "pitcher_id", "auto_pitch_type")
+        .agg(
+            F.count("*").alias("pitch_count"),
+            F.sum(F.zeroifnull("runs_scored")).alias("runs"),
+            F.sum("before").alias("expected_before"),
+            F.sum("after").alias("expected_after"),
+        )
+        .withColumn("run_value", F.expr("round(runs + expected_after - expected_before, 9)"))
+    )
+
+
+def _pitches_in_blocks(pitches: DataFrame, *columns: str) -> DataFrame:
+    """Distinct pitches with their state, in blocks that count from the half inning's end."""
+    key, kept = [*_HALF_INNING, "pitch_number"], [*_STATE, "runs_scored", *columns]
+    merged = distinct_pitches(_in_halves(pitches), key, kept)
+    return merged.withColumn("block", -F.floor(F.col("pitch_number") / _BLOCK_SIZE))
+
+
+def _expectancy(merged: DataFrame) -> DataFrame:
     return (
-        _in_halves(pitches)
-        .transform(distinct_pitches, [*_HALF_INNING, "pitch_number"], [*state, "runs_scored"])
-        .withColumn("block", -F.floor(F.col("pitch_number") / _BLOCK_SIZE))
-        .transform(
+        merged.transform(
             running_sum,
             F.col("runs_scored"),
             keys=_HALF_INNING,
@@ -115,7 +155,7 @@ def run_expectancy(pitches: DataFrame) -> DataFrame:
             into="runs_to_come",
         )
         .where(F.col("outs").between(0, 2) & is_live_count())
-        .groupBy(*state)
+        .groupBy(*_STATE)
         .agg(
             F.count("*").alias("pitch_count"),
             F.avg("runs_to_come").alias("expected_runs"),
