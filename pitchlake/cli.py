@@ -1,26 +1,29 @@
-"""The command line: list and run queries, and start or load a warehouse."""
+"""The command line: list and run queries, and run the jobs that keep stored tables current."""
 
 import argparse
 import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pitchlake.league.directory import seed_league
+from pitchlake.league.landed import load_feeds
 from pitchlake.plans.catalogue import all_queries
+from pitchlake.plans.security.queries import TOKEN_KEY_VARIABLE
 from pitchlake.search.endpoints import InvalidSearch
 from pitchlake.session import get_session
 from pitchlake.sources.database import Database, import_warehouse
 from pitchlake.sources.documents import read_documents
 from pitchlake.sources.landing import LandingZone
-from pitchlake.sources.tables import path_exists
+from pitchlake.sources.storage import path_exists
+from pitchlake.sources.tables import load_table
 from pitchlake.sources.warehouse import Warehouse
-from pitchlake.streaming.tracking import TrackingStream
-from pitchlake.tracking.ingest import Ingest
+from pitchlake.streaming.tracking import FolderStream, TrackingStream
+from pitchlake.tracking.ingest import Ingest, retry_rejected
+from pitchlake.usage.metrics import MetricsTable
 
 # Secrets come from the environment, since arguments show up in process lists.
-TOKEN_KEY_VARIABLE = "PITCHLAKE_TOKEN_KEY"
 PASSWORD_VARIABLE = "PITCHLAKE_DB_PASSWORD"
 
 _PARSERS: dict[object, Callable[[str], object]] = {
@@ -71,7 +74,18 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--warehouse", required=True)
     mode = ingest.add_mutually_exclusive_group()
     mode.add_argument("--follow", metavar="INTERVAL", help="keep running, as in '1 minute'")
-    mode.add_argument("--retry-rejected", action="store_true", help="try rejected files again")
+    mode.add_argument(
+        "--retry-rejected", action="store_true", help="load the files that lacked a team or park"
+    )
+
+    feeds = command("feeds", _feeds)
+    feeds.add_argument("--landing", required=True, help="root of the feeds' folders of JSON files")
+    feeds.add_argument("--site", required=True, help="folder of the scores and the documents")
+
+    metrics = command("metrics", _metrics)
+    metrics.add_argument("--data", required=True, help="folder with the widget_launches table")
+    metrics.add_argument("--site", required=True, help="folder of the metrics table")
+    metrics.add_argument("--as-of", type=datetime.fromisoformat, help="the run's time, if not now")
 
     seed = command("seed", _seed)
     seed.add_argument("--directory", required=True, help="JSON file, or a folder of them")
@@ -123,27 +137,42 @@ def _parameters(query: Callable, given: dict[str, str]) -> dict[str, object]:
         signature.bind_partial(**values)
     except (TypeError, ValueError) as error:
         raise UsageError(f"{query.__name__}: {error}") from error
-    if "key" in given:
+    if "key" in given or ("key" in types and TOKEN_KEY_VARIABLE not in os.environ):
         raise UsageError(f"pass the token key in {TOKEN_KEY_VARIABLE}")
-    if "key" in types and TOKEN_KEY_VARIABLE in os.environ:
-        values["key"] = os.fsencode(os.environ[TOKEN_KEY_VARIABLE])
     return values
 
 
 def _ingest(options: argparse.Namespace) -> None:
     """Load a landing zone's new tracking files into a warehouse."""
     spark = get_session()
-    zone, warehouse = LandingZone(spark, options.landing), Warehouse(spark, options.warehouse)
-    if not path_exists(spark, zone.root):
-        raise UsageError(f"there is no folder {zone.root}")
+    zone = LandingZone(spark, _existing(options.landing))
+    job = Ingest(zone, Warehouse(spark, options.warehouse))
     if options.follow:
-        if not path_exists(spark, zone.notices_dir):
-            raise UsageError(f"--follow needs arrival notices in {zone.notices_dir}")
-        TrackingStream(zone, warehouse).follow(options.follow).awaitTermination()
+        stream = TrackingStream if path_exists(spark, zone.notices_dir) else FolderStream
+        stream(zone, job.warehouse).follow(options.follow).awaitTermination()
+    elif options.retry_rejected:
+        retry_rejected(spark, zone.root, options.warehouse)
     else:
-        job = Ingest(zone, warehouse)
-        job.load(zone.arrivals(), options.retry_rejected)
-        job.decisions().groupBy("decision", "reject_reason").count().sort("decision").show()
+        job.load(zone.arrivals())
+    job.decisions().groupBy("decision", "reject_reason").count().sort("decision").show()
+
+
+def _feeds(options: argparse.Namespace) -> None:
+    """Bring the scores, standings and leaders up to date from landed JSON files."""
+    load_feeds(get_session(), _existing(options.landing), options.site)
+
+
+def _metrics(options: argparse.Namespace) -> None:
+    """Add one run to the stored usage metrics."""
+    spark = get_session()
+    launches = load_table(spark, options.data, "widget_launches")
+    MetricsTable(spark, options.site).refresh(launches, options.as_of or datetime.now(UTC))
+
+
+def _existing(folder: str) -> str:
+    if not path_exists(get_session(), folder):
+        raise UsageError(f"there is no folder {folder}")
+    return folder
 
 
 def _seed(options: argparse.Namespace) -> None:

@@ -10,6 +10,3 @@ FIRST_METRICS_RUN = datetime(2023, 1, 2, tzinfo=UTC)
 # Models learn from what came before these times and are tested on the rest.
 PITCH_MODELS_TEST_FROM = date(2024, 7, 1)
 SUGGESTIONS_TEST_FROM = datetime(2025, 4, 1, tzinfo=UTC)
-
-# The made-up key of the sample data. It protects nothing; pass your own.
-SAMPLE_TOKEN_KEY = b"example-only-token-key-000000000"

@@ -1,37 +1,48 @@
-"""Queries on token checks."""
+"""Queries on token checks. Without a ``key``, they take it from the environment."""
+
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.plans.defaults import SAMPLE_TOKEN_KEY
 from pitchlake.security import tokens
 from pitchlake.session import scratch_folder
 from pitchlake.sources.tables import load_tables
 from pitchlake.streaming.tokens import TokenVerdictStream
 
+TOKEN_KEY_VARIABLE = "PITCHLAKE_TOKEN_KEY"
+
 _TABLES = ("token_requests", "user_sessions")
 
 
-def audit_tokens(spark: SparkSession, data_dir: str, key: bytes = SAMPLE_TOKEN_KEY) -> DataFrame:
+def audit_tokens(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
     """The verdict on every logged token check."""
-    verdicts = tokens.token_verdicts(*load_tables(spark, data_dir, *_TABLES), key)
+    verdicts = tokens.token_verdicts(*load_tables(spark, data_dir, *_TABLES), _key(key))
     return verdicts.select("request_id", "status", "reason", "sid")
 
 
 def audit_expired_sessions(
-    spark: SparkSession, data_dir: str, key: bytes = SAMPLE_TOKEN_KEY
+    spark: SparkSession, data_dir: str, key: bytes | None = None
 ) -> DataFrame:
     """The sessions whose tokens were accepted after expiry, which the check does not look at."""
     requests, sessions = load_tables(spark, data_dir, *_TABLES)
-    return tokens.uses_after_expiry(tokens.token_verdicts(requests, sessions, key))
+    return tokens.uses_after_expiry(tokens.token_verdicts(requests, sessions, _key(key)))
 
 
 def stream_token_denials(
-    spark: SparkSession, data_dir: str, out: str | None = None, key: bytes = SAMPLE_TOKEN_KEY
+    spark: SparkSession, data_dir: str, out: str | None = None, key: bytes | None = None
 ) -> DataFrame:
     """Build and return hourly counts per verdict from the checks as a stream, with restarts."""
     requests, sessions = load_tables(spark, data_dir, *_TABLES)
     # The inbox holds the logged tokens, so it is kept apart from the outputs.
     inbox = scratch_folder(spark, "token-inbox")
-    job = TokenVerdictStream(sessions, key, inbox, out or scratch_folder(spark, "verdicts"))
+    folder = out or scratch_folder(spark, "verdicts")
+    job = TokenVerdictStream(sessions, _key(key), inbox, folder)
     job.replay(requests, "requested_at")
     return job.read()
+
+
+def _key(given: bytes | None) -> bytes:
+    key = given or os.fsencode(os.environ.get(TOKEN_KEY_VARIABLE, ""))
+    if not key:
+        raise ValueError(f"pass the token key, or set {TOKEN_KEY_VARIABLE}")
+    return key

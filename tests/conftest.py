@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from pitchlake.plans.security.queries import TOKEN_KEY_VARIABLE
 from pitchlake.session import get_session
 
 # Jobs this small end before the optimizing compiler pays off, and it would take most of the CPU.
@@ -37,10 +38,24 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The mid-sized sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
     """The largest sample tables, which have enough rows to assess models and sketches."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_tables("sf0.1")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def token_key() -> Iterator[None]:
+    """The made-up key of the sample tokens."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(TOKEN_KEY_VARIABLE, "example-only-token-key-000000000")
+        yield
+
+
+def sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)

@@ -3,10 +3,11 @@
 import json
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from pitchlake.cli import TOKEN_KEY_VARIABLE, main
 from pitchlake.plans.catalogue import all_queries
-from tests.support import rows, table
+from tests.support import at, data_folder, rows, table
 from tests.tracking_files import TEAMS, files, key, new_league, pitch_text
 
 
@@ -72,3 +73,38 @@ def test_mistakes_are_explained(spark, data_dir, capsys, arguments, complaint):
     with pytest.raises(SystemExit):
         main(["run", *arguments, "--data", data_dir])
     assert complaint in capsys.readouterr().err
+
+
+def test_the_token_key_is_required(spark, data_dir, capsys, monkeypatch):
+    monkeypatch.delenv(TOKEN_KEY_VARIABLE)
+    with pytest.raises(SystemExit):
+        main(["run", "audit_tokens", "--data", data_dir])
+    assert TOKEN_KEY_VARIABLE in capsys.readouterr().err
+
+
+def test_a_plain_folder_can_be_followed(spark, tmp_path, monkeypatch):
+    def stop_when_idle(stream):
+        stream.processAllAvailable()
+        stream.stop()
+
+    zone, warehouse = new_league(spark, tmp_path)
+    zone.put(files(spark, {key(): pitch_text({})}))
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", stop_when_idle)
+    main(["ingest", "--landing", zone.root, "--warehouse", warehouse.root, "--follow", "1 second"])
+    assert warehouse.pitches.read().count() == 1
+
+
+def test_landed_json_is_published(spark, tmp_path):
+    dropped = tmp_path / "landing" / "standings" / "season=2024" / "2024-06" / "today.json"
+    dropped.parent.mkdir(parents=True)
+    dropped.write_text('{"first": "Oaks"}')
+    main(["feeds", "--landing", str(tmp_path / "landing"), "--site", str(tmp_path / "site")])
+    document = json.loads((tmp_path / "site" / "standings" / "2024-standings.json").read_text())
+    assert (document["first"], document["year"]) == ("Oaks", "2024")
+
+
+def test_one_command_makes_one_metrics_run(spark, tmp_path):
+    folder = data_folder(tmp_path, widget_launches=[(1, 1, at("2024-06-01"))])
+    main(["metrics", "--data", folder, "--site", f"{folder}/site", "--as-of", "2024-06-02"])
+    stored = spark.read.parquet(f"{folder}/site/widget_metrics")
+    assert rows(stored, "total_launches", "run_at") == [(1, at("2024-06-02"))] * 4
