@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import binary_column, contiguous, flat_bytes, run_offsets
 
-BLOCK_BYTES = 2 * 2**20
+MIN_BLOCK_BYTES = 2 * 2**20
+MAX_BLOCK_BYTES = 32 * 2**20
 NOBODY = np.iinfo(np.int64).max
 
 _BLOCKS_PER_BUCKET = 3
@@ -48,9 +49,9 @@ class Block:
 class Tally:
     """One count of uniformly distributed 64-bit keys.
 
-    A *sieve* sends only 32 bits of a key beyond its bucket. It overcounts about one key in 4,000
-    and never undercounts, so it cheaply rules out the keys that occur once. A *census* sends whole
-    keys with a number for their holder, and also finds each key's least holder.
+    A *sieve* sends only 32 bits of a key beyond its bucket. It overcounts under one key in a
+    hundred and never undercounts, so it cheaply rules out the keys that occur once. A *census*
+    sends whole keys with a number for their holder, and also finds each key's least holder.
     """
 
     name: str
@@ -159,11 +160,17 @@ class Blocks:
 
     Rows without an id are left out. All passes within one plan share one shuffle of the text. A
     task's memory follows the block size, or the longest document if that is larger.
+
+    There is a parcel for each block and bucket, so parcels thin out as the corpus grows. Unless a
+    size is given, blocks therefore grow with its square root, from 2 MB up to 64 GB of text to 32
+    MB at 16 TB. That keeps about thirty word windows in a parcel.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, docs: DataFrame, block_bytes: int | None = None):
         docs = docs.select(F.col("doc_id").cast("bigint"), "text").dropna(subset="doc_id")
         self.text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        balanced = math.isqrt(64 * self.text_bytes)
+        block_bytes = block_bytes or min(max(balanced, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self.count = max(math.ceil(self.text_bytes / block_bytes), cores)
         buckets = math.ceil(self.count / _BLOCKS_PER_BUCKET)

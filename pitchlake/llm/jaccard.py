@@ -33,7 +33,7 @@ from pitchlake.llm.arrays import (
     window_hashes,
     window_starts,
 )
-from pitchlake.llm.blocks import BLOCK_BYTES, NOBODY, Block, Blocks, Repeats
+from pitchlake.llm.blocks import NOBODY, Block, Blocks, Repeats
 from pitchlake.llm.shards import whole_groups
 from pitchlake.llm.skip_join import Sets, Threshold, similar_sets
 from pitchlake.llm.words import split_words
@@ -54,7 +54,7 @@ def near_duplicate_groups(
     width: int = 5,
     similarity: float = 0.75,
     cell_sets: int = CELL_SETS,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Group documents that are linked, directly or through others, by ``similarity`` or more.
 
@@ -87,7 +87,7 @@ def similar_pairs(
     width: int = 5,
     similarity: float = 0.75,
     cell_sets: int = CELL_SETS,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Every pair of different shingle sets with ``similarity`` or more, and who has which set.
 

@@ -15,14 +15,14 @@ from pitchlake.llm.arrays import (
     window_hashes,
     window_starts,
 )
-from pitchlake.llm.blocks import BLOCK_BYTES, Block, Blocks
+from pitchlake.llm.blocks import Block, Blocks
 from pitchlake.llm.words import split_words
 
 _RESULT = f"doc_id bigint, n_words bigint, n_removed bigint, spans {SPANS}, kept string"
 
 
 def remove_repeated_windows(
-    docs: DataFrame, width: int = 13, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, width: int = 13, block_bytes: int | None = None
 ) -> DataFrame:
     """Remove every run of ``width`` words that also occurs in a document with a smaller id.
 

@@ -42,12 +42,14 @@ from pitchlake.llm.arrays import (
     window_minima,
     window_starts,
 )
-from pitchlake.llm.blocks import BLOCK_BYTES, NOBODY, Block, Blocks, Repeats
+from pitchlake.llm.blocks import MIN_BLOCK_BYTES, NOBODY, Block, Blocks, Repeats
 from pitchlake.llm.shards import whole_groups
 from pitchlake.llm.suffix_array import permuted_lcp, suffix_array
 
 _PAGE_BYTES = 4096
 _SLICE_WINDOWS = 2**16
+_WINDOWS_AT_ONCE = 2**22
+_RUNS_AT_ONCE = 2**18
 _SHARD_BYTES = 2**20
 
 # A segment stands for ``windows`` consecutive windows. Without content, they are known repeats.
@@ -60,7 +62,7 @@ def remove_repeated_strings(
     min_bytes: int = 100,
     whole_characters: bool = False,
     hot_count: int = 256,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = MIN_BLOCK_BYTES,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts earlier.
 
@@ -153,7 +155,7 @@ class _Text:
         """All windows by anchor, in amounts that stay bounded however long a document is."""
         held = self._anchor_runs(0)
         for first in range(_SLICE_WINDOWS, len(self.data), _SLICE_WINDOWS):
-            if first % (2 * BLOCK_BYTES) == 0 or len(held.keys) > 4 * _SLICE_WINDOWS:
+            if first % _WINDOWS_AT_ONCE == 0 or len(held.keys) > _RUNS_AT_ONCE:
                 yield held
                 held = self._anchor_runs(first)
             else:
