@@ -5,9 +5,7 @@ ranked by how rare its entropy is. One that outranks its neighbours often enough
 Features go into a chain of small Bloom filters, and two digests are compared by their common bits.
 """
 
-import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -163,23 +161,25 @@ def _likeness(digest: bytes, other: bytes) -> float:
     """Each filter of the smaller digest scores its best match, and counts by the bits it has."""
     if not digest or not other:
         return 0.0
-    (size, smaller), (_, larger) = sorted([_filters(digest), _filters(other)])
+    by_bits = sorted([digest, other], key=lambda data: (int.from_bytes(data).bit_count(), data))
+    smaller, larger = (np.frombuffer(data, ("<u8", FILTER_BYTES // 8)) for data in by_bits)
     # After an insertion, what was in one filter lies in two neighbouring ones.
-    larger += [one | following for one, following in pairwise(larger)]
-    best = (own.bit_count() * max(_overlap(own, theirs) for theirs in larger) for own in smaller)
-    return sum(best) / max(size, 1)
+    larger = np.concatenate([larger, larger[1:] | larger[:-1]])
+    sizes, other_sizes = _bits_set(smaller).tolist(), _bits_set(larger)
+    best = (
+        size * _overlap(_bits_set(own & larger), size, other_sizes).max(initial=0)
+        for own, size in zip(smaller, sizes, strict=True)
+    )
+    return sum(best) / max(sum(sizes), 1)
 
 
-def _filters(digest: bytes) -> tuple[int, list[int]]:
-    starts = range(0, len(digest), FILTER_BYTES)
-    filters = [int.from_bytes(digest[start : start + FILTER_BYTES]) for start in starts]
-    return sum(map(int.bit_count, filters)), filters
+def _bits_set(filters: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(filters).sum(axis=1, dtype=float)
 
 
-def _overlap(bits: int, other_bits: int) -> float:
+def _overlap(common: np.ndarray, size: float, other_sizes: np.ndarray) -> np.ndarray:
     """The common bits beyond what chance gives at three deviations, as a share of the most."""
-    fewer, more = sorted([bits.bit_count(), other_bits.bit_count()])
-    expected = fewer * more / _FILTER_BITS
-    deviation = math.sqrt(expected * (1 - more / _FILTER_BITS) * (1 - fewer / _FILTER_BITS))
-    by_chance = min(expected + 3 * deviation, fewer - 0.5)
-    return max((bits & other_bits).bit_count() - by_chance, 0) / (fewer - by_chance)
+    most, filled = np.minimum(size, other_sizes), other_sizes / _FILTER_BITS
+    deviation = np.sqrt(size * (1 - size / _FILTER_BITS) * filled * (1 - filled))
+    by_chance = np.minimum(size * filled + 3 * deviation, most - 0.5)
+    return (common - by_chance) / (most - by_chance)
