@@ -51,12 +51,14 @@ class Tally:
 
     A *sieve* sends only 32 bits of a key beyond its bucket. It overcounts under one key in a
     hundred and never undercounts, so it cheaply rules out the keys that occur once. A *census*
-    sends whole keys with a number for their holder, and also finds each key's least holder.
+    sends whole keys with a number for their holder, and also finds each key's least holder. With
+    ``spare_first``, a key's least holder is not told about it, unless its block has the key again.
     """
 
     name: str
     buckets: int
     code_type: type
+    spare_first: bool = False
 
     def report(self, block: Block, keys: np.ndarray, holders: np.ndarray | None = None) -> pa.Table:
         """The parcels in which a block reports occurrences of keys."""
@@ -79,10 +81,13 @@ class Tally:
         key_of = np.empty(len(codes), np.int32)
         key_of[order] = np.repeat(np.arange(len(runs) - 1, dtype=np.int32), np.diff(runs))
         totals = np.add.reduceat(counts[order], runs[:-1], dtype=np.int64)
-        repeated = np.flatnonzero((totals > 1)[key_of])
-        key_of = key_of[repeated]
+        is_news = (totals > 1)[key_of]
         least = np.minimum.reduceat(holders[order], runs[:-1])[key_of] if len(holders) else None
-        offsets = repeated.searchsorted(offsets)
+        if self.spare_first:
+            is_news &= (holders > least) | (counts > 1)
+        repeated = np.flatnonzero(is_news)
+        key_of, offsets = key_of[repeated], repeated.searchsorted(offsets)
+        least = None if least is None else least[repeated]
         buckets, blocks = parcels["bucket"].to_numpy(), parcels["block"].to_numpy()
         replies = self._parcels(buckets, blocks, offsets, codes[repeated], totals[key_of], least)
         return replies.filter(np.diff(offsets) > 0)

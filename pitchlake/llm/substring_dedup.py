@@ -1,5 +1,7 @@
 """Removal of word windows that an earlier document already has."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -41,7 +43,7 @@ def remove_repeated_windows(
     if width < 1:
         raise ValueError("width must be positive")
     blocks = Blocks(docs, block_bytes)
-    sieve, census = blocks.sieve, blocks.census
+    sieve, census = blocks.sieve, replace(blocks.census, spare_first=True)
 
     def report_all(block: Block) -> pa.Table:
         return sieve.report(block, _Windows(block, width).hashes)
