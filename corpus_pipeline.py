@@ -22,6 +22,7 @@ from pitchlake.llm.suffix_dedup import remove_repeated_strings
 from pitchlake.operators.joins import broadcast_if_small, never_broadcast
 from pitchlake.operators.staging import checkpoint, use_all_cores
 from pitchlake.session import get_session, scratch_folder
+from pitchlake.sources.storage import matching_names
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -97,15 +98,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``; each writes Parquet to a new folder under ``out``."""
-    out = out or scratch_folder(spark, "corpus")
+    """Apply the stages to ``documents``, writing each one's result to ``<out>/run-<n>/<stage>``.
+
+    Runs are numbered from 1, so another attempt neither stumbles over nor removes an earlier one.
+    """
+    folder = _next_run_folder(spark, out or scratch_folder(spark, "corpus"))
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{out}/{name}", compression="zstd")
-        docs = spark.read.parquet(f"{out}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
+def _next_run_folder(spark: SparkSession, out: str) -> str:
+    numbers = (name.removeprefix("run-") for name in matching_names(spark, f"{out}/run-*"))
+    return f"{out}/run-{max(map(int, filter(str.isdecimal, numbers)), default=0) + 1}"
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     doc_ids = broadcast_if_small(checkpoint(dropped.select("doc_id"))).alias("dropped")
     named = docs.where(F.isnotnull("doc_id")).alias("doc")
