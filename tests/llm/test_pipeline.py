@@ -19,7 +19,7 @@ def write_tables(spark, folder, labels=(), items=()) -> str:
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect_beside_an_abandoned_run(spark, tmp_path):
     rng = random.Random(0)
     texts = {n: prose(rng, 200) for n in range(100)}
     junk = range(0, 100, 5)
@@ -30,12 +30,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
     docs = documents(spark, texts.items()).withColumn("n_chars", F.length("text").cast("bigint"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     write_tables(spark, tmp_path, [(n, int(n not in junk)) for n in range(80)], [(1, item)])
+    docs.limit(1).write.parquet(abandoned := f"{tmp_path}/out/run-1/quality")
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
 
+    assert spark.read.parquet(abandoned).count() == 1
     kept = set(texts)
     for (name, _), gone in zip(corpus_pipeline.STAGES, [junk, [82, 83], [], [91]], strict=False):
-        stage = spark.read.parquet(f"{tmp_path}/out/{name}")
+        stage = spark.read.parquet(f"{tmp_path}/out/run-2/{name}")
         kept -= set(gone)
         assert stage.dtypes == docs.dtypes
         assert rows(stage, "doc_id") == [(n,) for n in sorted(kept)]
