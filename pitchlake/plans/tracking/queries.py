@@ -116,7 +116,7 @@ def admit_tracking_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_games(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write and return the game table with new games added and verified ones promoted."""
     stored, games = load_table(spark, data_dir, "games"), _warehouse(spark, out).games
-    files = admission.assign_games(_identified(spark, data_dir), stored)
+    files = checkpoint(admission.assign_games(_identified(spark, data_dir), stored))
     games.replace(admission.register_games(stored, files))
     return with_stored_id(games.read(), stored, "game_id").select(
         "stored_game_id", *GAME_KEY, "ballpark_id", "verified"

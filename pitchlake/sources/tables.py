@@ -92,10 +92,16 @@ class Table:
             nothing.write.parquet(folder, mode="overwrite")
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``rows`` fall into with ``combine(stored, rows)``."""
+        """Replace the partitions that ``rows`` fall into with ``combine(stored, rows)``.
+
+        Without rows, no file is touched.
+        """
         rows = checkpoint(rows)
-        merged = combine(self.read_partitions_of(rows), rows)
-        self.replace(merged.hint("rebalance", *self.partition_by))
+        if self.partition_by:
+            merged = combine(self.read_partitions_of(rows), rows)
+            self.replace(merged.hint("rebalance", *self.partition_by))
+        elif not rows.isEmpty():
+            self.replace(combine(self.read(), rows).hint("rebalance"))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert the rows, each replacing any stored row of its key. A key fixes its partition."""
