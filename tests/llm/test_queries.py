@@ -1,5 +1,6 @@
 """The queries on the sample tables."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,14 +17,19 @@ def test_query_equals_its_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize(
-    ("query", "truth", "right", "least"),
-    [
-        (queries.quality_scores, "labels", "predicted = quality", 0.95),
-        (queries.toxicity_scores, "labels", "predicted = toxic", 0.95),
-        (queries.languages, "documents", "lang_pred = lang", 0.95),
-    ],
+    ("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
 )
-def test_held_out_accuracy(spark, large_data_dir, query, truth, right, least):
+def test_held_out_accuracy_recall_and_calibration(spark, large_data_dir, query, label):
     held_out = query(spark, large_data_dir).where("held_out")
-    judged = held_out.join(queries.load(spark, large_data_dir, truth), "doc_id")
-    assert judged.agg(F.avg(F.expr(right).cast("int"))).first()[0] >= least
+    judged = held_out.join(queries.load(spark, large_data_dir, "labels"), "doc_id")
+    truth, predicted, scores = np.array(rows(judged, label, "predicted", "score")).T
+    assert np.mean(predicted == truth) >= 0.95
+    assert min(np.mean(predicted[truth == value] == value) for value in (0, 1)) >= 0.9
+    assert scores.mean() == pytest.approx(truth.mean(), abs=0.02)
+    assert np.mean((scores - truth) ** 2) < truth.var() / 5
+
+
+def test_held_out_languages(spark, large_data_dir):
+    held_out = queries.languages(spark, large_data_dir).where("held_out")
+    judged = held_out.join(queries.load(spark, large_data_dir, "documents"), "doc_id")
+    assert judged.agg(F.avg(F.expr("int(lang_pred = lang)"))).first()[0] >= 0.95
