@@ -12,8 +12,8 @@ from pitchlake.league.feeds import ANY_OBJECT, REFUSALS, read_bodies, record_ref
 from pitchlake.league.scoreboard import Scoreboard
 from pitchlake.league.snapshots import PUBLISHED_NAMES, publish_snapshots, published
 from pitchlake.operators.staging import materialize, temporary_stages
+from pitchlake.sources.layers import LayeredTable
 from pitchlake.sources.objects import list_objects, read_objects, subfolders, write_objects
-from pitchlake.sources.tables import Table
 
 LANDED_FEEDS = ("scoreboard", *PUBLISHED_NAMES)
 
@@ -40,7 +40,7 @@ def load_feeds(spark: SparkSession, landing_dir: str, site_dir: str) -> None:
     Only a later fetch replaces anything, so files may land in any order. Unreadable ones are set
     aside. Files are marked as done last of all, and every step before that can be repeated.
     """
-    done = Table(spark, f"{site_dir}/loaded_feed_files", {"key": "string"})
+    done = LayeredTable(spark, f"{site_dir}/loaded_feed_files", {"key": "string"})
     folders = subfolders(spark, landing_dir, depth=3)
     folders = [folder for folder in folders if folder.partition("/")[0] in LANDED_FEEDS]
     new = list_objects(spark, landing_dir, folders).join(done.read(), "key", "left_anti")
@@ -50,10 +50,10 @@ def load_feeds(spark: SparkSession, landing_dir: str, site_dir: str) -> None:
             return
         Scoreboard(spark, site_dir).update(documents)
         for feed in PUBLISHED_NAMES:
-            refusals = Table(spark, f"{site_dir}/{feed}_refusals", REFUSALS)
+            refusals = LayeredTable(spark, f"{site_dir}/{feed}_refusals", REFUSALS)
             record_refusals(_unreadable(documents, feed), refusals)
             publish_snapshots(documents, feed, site_dir)
-        done.append_new(documents, ["key"])
+        done.add(documents)
 
 
 def site_contents(spark: SparkSession, site_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pitchlake.operators.ordering import sort_into_slices
 from pitchlake.operators.staging import checkpoint, concurrently
 from pitchlake.operators.windows import previous_value, running_sum
 from pitchlake.sources.layers import LayeredTable
-from pitchlake.sources.tables import Table
 
 _BODY = "struct<games: variant, schedule: variant>"
 
@@ -100,7 +99,7 @@ class Scoreboard:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._scores = LayeredTable(spark, f"{folder}/scores", _STORED_SCORES, _newest)
-        self.refusals = Table(spark, f"{folder}/scoreboard_refusals", REFUSALS)
+        self.refusals = LayeredTable(spark, f"{folder}/scoreboard_refusals", REFUSALS)
 
     def update(self, documents: DataFrame) -> None:
         """Apply fetches, in any order and any number of times: only a newer entry replaces one."""

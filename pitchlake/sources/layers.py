@@ -21,8 +21,8 @@ class LayeredTable:
 
     Rows go into a small top layer. When that overflows, it is merged into the first deeper layer
     with room, each eight times as large as the one above. ``resolve`` reduces the rows of any
-    layers to the valid ones. It must not mind seeing a row twice, which makes repeated updates
-    harmless.
+    layers to the valid ones, by default all that differ. It must not mind seeing a row twice, which
+    makes repeated updates harmless.
     """
 
     def __init__(
@@ -30,7 +30,7 @@ class LayeredTable:
         spark: SparkSession,
         path: str,
         schema: Schema,
-        resolve: Callable[[DataFrame], DataFrame],
+        resolve: Callable[[DataFrame], DataFrame] = DataFrame.distinct,
         partition_by: Sequence[str] = (),
         top_rows: int = TOP_LAYER_ROWS,
     ):

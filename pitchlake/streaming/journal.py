@@ -20,7 +20,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
         columns = {**schema, "day": "date", "batch": "bigint", "month": "string"}
-        self._table = LayeredTable(spark, path, columns, lambda facts: facts.distinct(), ["month"])
+        self._table = LayeredTable(spark, path, columns, partition_by=["month"])
 
     def record(self, facts: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's facts, and return them in a form that is cheap to read again."""

@@ -255,3 +255,12 @@ def test_landed_files_load_in_any_order_and_only_once(spark, tmp_path):
     ]
     refusals = spark.read.parquet(str(site / "leaders_refusals"))
     assert rows(refusals, "fetch_id", "reason") == [(7, "unreadable_body")]
+
+
+def test_refusals_of_many_updates_share_one_file(spark, tmp_path):
+    board = scoreboard.Scoreboard(spark, str(tmp_path))
+    for fetch_id in (1, 2, 3, 2):
+        fetch = {"fetch_id": fetch_id, "feed": "scoreboard", "fetched_at": at("2024-07-01")}
+        board.update(table(spark, "feed_documents", [fetch]))
+    assert rows(board.refusals.read(), "fetch_id") == [(1,), (2,), (3,)]
+    assert len(board.refusals.read().inputFiles()) == 1
