@@ -3,12 +3,16 @@
 After Roussev, "Data Fingerprinting with Similarity Digests" (2010). Every window of 64 bytes is
 ranked by how rare its entropy is. One that outranks its neighbours often enough is a *feature*.
 Features go into a chain of small Bloom filters, and two digests are compared by their common bits.
+
+In a title or a single sentence, one edit touches every such window. Short texts therefore get
+features from narrower windows, chosen in the same way.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
@@ -30,8 +34,9 @@ FEATURE_BYTES = 64
 ENTROPY_CLASSES = 1001
 FILTER_BYTES = 256
 
-_NEIGHBOURHOOD = 64
-_MIN_WINS = 16
+# Each window width, and the size in bytes from which a text does without it.
+_WIDTHS = {FEATURE_BYTES: np.inf, 16: 256, 4: 64}
+_MIN_WIN_SHARE = 0.25
 _FEATURES_PER_FILTER = 160
 _BITS_PER_FEATURE = 5
 _FILTER_BITS = 8 * FILTER_BYTES
@@ -48,15 +53,16 @@ def entropy_ranks(docs: DataFrame) -> np.ndarray:
 
     Digests are only comparable if they were made with the same ranks, so keep these with them.
     Ties go to the higher entropy, which also settles the ranks of an empty table. Every row counts,
-    null and short texts have no windows, and only ``text`` is read.
+    texts that are null or under eight bytes have no windows, and only ``text`` is read.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(ENTROPY_CLASSES + 1, np.int64)
         for batch in batches:
             for part in portions(batch["text"]):
-                classes = entropy_classes(*flat_bytes(batch["text"][part]))
-                totals += np.bincount(classes, minlength=len(totals))
+                for width, _, data, offsets in _by_width(batch["text"][part]):
+                    classes = entropy_classes(data, offsets, width)
+                    totals += np.bincount(classes, minlength=len(totals))
         yield pa.record_batch({"entropy": np.arange(ENTROPY_CLASSES), "windows": totals[:-1]})
 
     partial_counts = docs.select("text").mapInArrow(count, "entropy bigint, windows bigint")
@@ -88,43 +94,58 @@ def likeness(digest: Column | str, other: Column | str) -> Column:
     return F.arrow_udf(compare, "double")(digest, other)
 
 
-def entropy_classes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each window's entropy in thousandths of the greatest, or ``ENTROPY_CLASSES`` if none fits."""
+def _by_width(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each window width with the rows that it serves, their bytes end to end, and the offsets.
+
+    A text needs room for two windows side by side, or all its features would say much the same.
+    """
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    for width, too_long in _WIDTHS.items():
+        rows = np.flatnonzero((sizes >= 2 * width) & (sizes < too_long))
+        yield width, rows, *flat_bytes(texts.take(rows))
+
+
+def entropy_classes(
+    data: np.ndarray, offsets: np.ndarray, width: int = FEATURE_BYTES
+) -> np.ndarray:
+    """Each window's entropy in thousandths of six bits, or ``ENTROPY_CLASSES`` if none fits."""
     classes = np.empty(len(data), np.uint16)
-    for first in range(0, len(data) - FEATURE_BYTES + 1, _SLICE):
-        own = _entropies(data[first : first + _SLICE + FEATURE_BYTES - 1])
+    for first in range(0, len(data) - width + 1, _SLICE):
+        own = _entropies(data[first : first + _SLICE + width - 1], width)
         classes[first : first + len(own)] = own
-    ends = np.maximum(offsets[1:] - FEATURE_BYTES + 1, offsets[:-1])
+    ends = np.maximum(offsets[1:] - width + 1, offsets[:-1])
     classes[outside(offsets[:-1], ends, len(data))] = ENTROPY_CLASSES
     return classes
 
 
-def _entropies(data: np.ndarray) -> np.ndarray:
+def _entropies(data: np.ndarray, width: int) -> np.ndarray:
     """Slide a window along: a byte joins its equals before it, and leaves those after it."""
     before, after = np.zeros((2, len(data)), np.uint8)
-    for distance in range(1, FEATURE_BYTES):
+    for distance in range(1, width):
         equal = (data[distance:] == data[:-distance]).view(np.uint8)
         before[distance:] += equal
         after[:-distance] += equal
     changes = _GAINS.take(before)
-    changes[FEATURE_BYTES:] -= _GAINS.take(after[:-FEATURE_BYTES])
-    shortfall = changes.cumsum()[FEATURE_BYTES - 1 :]
-    return (_GAINS.sum() - shortfall) * (ENTROPY_CLASSES - 1) // _GAINS.sum()
+    changes[width:] -= _GAINS.take(after[:-width])
+    information = _GAINS[:width].sum() - changes.cumsum()[width - 1 :]
+    return information * (FEATURE_BYTES // width * (ENTROPY_CLASSES - 1)) // _GAINS.sum()
 
 
-def feature_starts(classes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The windows that are the rarest of their neighbourhood often enough."""
-    margin = _NEIGHBOURHOOD - 1
+def feature_starts(
+    classes: np.ndarray, ranks: np.ndarray, width: int = FEATURE_BYTES
+) -> np.ndarray:
+    """The windows that are often enough the rarest of ``width`` windows in a row."""
+    margin = width - 1
     keys = np.append(ranks, ENTROPY_CLASSES).astype(np.uint32) << _POSITION_BITS
     padded = np.pad(classes, margin, constant_values=ENTROPY_CLASSES)
     wins = np.zeros(len(padded), np.uint8)
     for first in range(0, len(padded) - margin, _SLICE):
         entrants = keys.take(padded[first : first + _SLICE + margin])
         entrants |= np.arange(len(entrants), dtype=np.uint32)
-        winners = window_minima(entrants, _NEIGHBOURHOOD)
+        winners = window_minima(entrants, width)
         runs = run_offsets(winners)
         wins[first:][winners[runs[:-1]] % 2**_POSITION_BITS] += np.diff(runs).astype(np.uint8)
-    return np.flatnonzero((wins >= _MIN_WINS) & (padded < ENTROPY_CLASSES)) - margin
+    return np.flatnonzero((wins >= _MIN_WIN_SHARE * width) & (padded < ENTROPY_CLASSES)) - margin
 
 
 def _digests(texts: pa.Array, ranks: np.ndarray) -> pa.Array:
@@ -140,15 +161,15 @@ def _digests(texts: pa.Array, ranks: np.ndarray) -> pa.Array:
 
 
 def _features(texts: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash of each text's distinct features, in reading order."""
-    data, offsets = flat_bytes(texts)
-    starts = feature_starts(entropy_classes(data, offsets), ranks)
-    windows = sliding_window_view(np.pad(data, (0, FEATURE_BYTES)), FEATURE_BYTES)[starts]
-    hashes = np.zeros(len(starts), np.uint64)
-    for limb in windows.view("<u8").T:
-        hashes = mix(hashes + limb)
-    rows = offsets.searchsorted(starts, "right") - 1
-    distinct = np.sort(np.unique(hashes ^ mix(rows), return_index=True)[1])
+    """The row and hash of each text's distinct features, by width and then in reading order."""
+    found = []
+    for width, served, data, offsets in _by_width(texts):
+        starts = feature_starts(entropy_classes(data, offsets, width), ranks, width)
+        rows = served[offsets.searchsorted(starts, "right") - 1]
+        found.append((rows, _hash_windows(data, starts, width)))
+    rows, hashes = map(np.concatenate, zip(*found, strict=True))
+    distinct = np.unique(hashes ^ mix(rows), return_index=True)[1]
+    distinct = distinct[np.lexsort((distinct, rows[distinct]))]
     rows, hashes = rows[distinct], hashes[distinct]
 
     bare = np.flatnonzero(np.bincount(rows, minlength=len(texts)) == 0)
@@ -157,6 +178,14 @@ def _features(texts: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(rows, places, bare), np.insert(hashes, places, whole)
 
 
+def _hash_windows(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    windows = sliding_window_view(np.pad(data, (0, width)), width)[starts]
+    hashes = np.full(len(starts), width << 32, np.uint64)
+    for limb in windows.view(f"<u{min(width, 8)}").T:
+        hashes = mix(hashes + limb)
+    return hashes
+
+
 def _likeness(digest: bytes, other: bytes) -> float:
     """Each filter of the smaller digest scores its best match, and counts by the bits it has."""
     if not digest or not other:

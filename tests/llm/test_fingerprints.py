@@ -35,6 +35,14 @@ def test_sliding_entropy_equals_its_definition():
     assert set(classes[-63:]) == {ENTROPY_CLASSES}
 
 
+@pytest.mark.parametrize("width", [4, 16])
+def test_narrow_windows_are_classed_on_the_same_scale(width):
+    data = np.frombuffer(bytes(range(width)) + b"ab" * width + bytes(width), np.uint8)
+    classes = entropy_classes(data, np.array([0, len(data)]), width)
+    bits = [math.log2(width), 1, 0]
+    assert classes[[0, width, -width]].tolist() == [int(1000 * entropy / 6) for entropy in bits]
+
+
 def test_features_are_the_windows_that_win_often_enough():
     ranks = np.random.default_rng(0).permutation(ENTROPY_CLASSES)
     classes = classes_of(prose(random.Random(0), 400).encode())
@@ -78,6 +86,21 @@ def test_likeness_follows_the_shared_part(spark):
         assert low <= forwards == backwards <= high and to_nothing == 0
 
 
+def test_short_texts_stay_alike_when_their_end_changes(spark):
+    rng = random.Random(0)
+    records = []
+    for size in [24, 48, 63, 80, 120, 255] * 20:
+        text, other = prose(rng, 99)[:size], prose(rng, 99)[:size]
+        # The edit is a little longer, so at 63 and 255 bytes it has one window width less.
+        records.append((size, text, text[: size - size // 4] + other[: size // 4 + 2], other))
+    texts = table(spark, "size int, text string, edited string, other string", records)
+    ranks = entropy_ranks(texts)
+    own, edited, other = (fingerprint(name, ranks) for name in ("text", "edited", "other"))
+    scores = texts.withColumns({"near": likeness(own, edited), "far": likeness(own, other)})
+    medians = rows(scores.groupBy("size").agg(F.median("near"), F.median("far")))
+    assert len(medians) == 6 and all(near > 0.4 and far < 0.1 for _, near, far in medians)
+
+
 def test_a_digest_depends_on_its_text_alone(spark):
     rng = random.Random(0)
     texts = [prose(rng, words) for words in [1, 10, 11, 12, 14, 50, 900, 30_000]] * 4
