@@ -22,7 +22,8 @@ class LayeredTable:
     Rows go into a small top layer. When that overflows, it is merged into the first deeper layer
     with room, each eight times as large as the one above. ``resolve`` reduces the rows of any
     layers to the valid ones, by default all that differ. It must not mind seeing a row twice, which
-    makes repeated updates harmless.
+    makes repeated updates harmless. Files are sorted by ``sort_by``, so that a filter on those
+    columns skips most of their pages.
     """
 
     def __init__(
@@ -33,17 +34,23 @@ class LayeredTable:
         resolve: Callable[[DataFrame], DataFrame] = DataFrame.distinct,
         partition_by: Sequence[str] = (),
         top_rows: int = TOP_LAYER_ROWS,
+        sort_by: Sequence[str] = (),
     ):
         self._table = Table(spark, path, {**schema, "layer": "int"}, [*partition_by, "layer"])
         self._resolve, self._partition_by, self._top_rows = resolve, partition_by, top_rows
+        self._sort_by = sort_by
 
     def read(self) -> DataFrame:
         """The valid rows."""
         return self._resolve(self._table.read().drop("layer"))
 
-    def read_partitions(self, values: Iterable[object]) -> DataFrame:
-        """The valid rows of some partitions."""
-        return self._resolve(self._table.read_partitions(values).drop("layer"))
+    def read_partitions(self, values: Iterable[object], where: Column | str = "true") -> DataFrame:
+        """The valid rows of some partitions, resolved among the stored ones that meet ``where``."""
+        return self._resolve(self._table.read_partitions(values).where(where).drop("layer"))
+
+    def partitions(self) -> list[str]:
+        """The values of the top-level partitions that have been written."""
+        return self._table.partitions()
 
     def add(self, rows: DataFrame) -> None:
         """Add rows, which are read more than once."""
@@ -58,13 +65,25 @@ class LayeredTable:
         target = next(layer for layer, total in totals if total <= self._top_rows * _GROWTH**layer)
 
         merged = self._resolve(both.where(F.col("layer") <= target).drop("layer"))
-        merged = merged.hint("rebalance", *self._partition_by)
-        table.replace(merged.withColumn("layer", F.lit(target)))
+        merged = merged.withColumn("layer", F.lit(target)).hint("rebalance", *self._partition_by)
+        if self._sort_by:
+            merged = merged.sortWithinPartitions(*table.partition_by, *self._sort_by)
+        table.replace(merged)
         for *partition, layer, _ in sizes:
             if layer < target:
                 table.clear((*partition, layer))
 
 
+def greatest_per_key(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Resolve rows whose values only ever grow, so that the order of updates does not matter."""
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        greatest = (F.max(name).alias(name) for name in rows.columns if name not in keys)
+        return rows.groupBy(*keys).agg(*greatest).select(*rows.columns)
+
+    return resolve
+
+
 class MonthBounds:
     """For each month folder of another table, the least and greatest value that it may hold.
 

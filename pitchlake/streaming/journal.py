@@ -1,7 +1,5 @@
 """The facts that a stream has seen so far, kept so that results can be worked out again."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
         columns = {**schema, "day": "date", "batch": "bigint", "month": "string"}
-        self._table = LayeredTable(spark, path, columns, partition_by=["month"])
+        self._table = LayeredTable(spark, path, columns, partition_by=["month"], sort_by=["day"])
 
     def record(self, facts: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's facts, and return them in a form that is cheap to read again."""
@@ -28,14 +26,10 @@ class Journal:
         self._table.add(facts.withColumn("batch", F.lit(batch_id)))
         return facts
 
-    def read_months(self, months: Iterable[str]) -> DataFrame:
-        """All facts, of any batch, in the months written YYYY-MM."""
-        return self._table.read_partitions(months)
-
     def read_days_of(self, facts: DataFrame) -> DataFrame:
         """All facts, of any batch, on the days that ``facts`` fall on."""
         days = [day.isoformat() for day in distinct_values(facts, "day")]
-        return self.read_months({day[:7] for day in days}).where(_on_days(days))
+        return self._table.read_partitions({day[:7] for day in days}, _on_days(days))
 
 
 def _on_days(days: list[str]) -> Column:

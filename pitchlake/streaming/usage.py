@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.times import month_label, utc_date
 from pitchlake.operators.joins import join_summary, upsert
-from pitchlake.operators.staging import checkpoint, distinct_values
+from pitchlake.operators.staging import checkpoint
 from pitchlake.schemas import WIDGET_LAUNCHES
-from pitchlake.sources.layers import MonthBounds
-from pitchlake.sources.tables import Table
+from pitchlake.sources.layers import LayeredTable, MonthBounds, greatest_per_key
 from pitchlake.streaming.job import StreamJob
 from pitchlake.streaming.journal import Journal
 from pitchlake.usage import activity
@@ -32,6 +31,7 @@ _VISITS = {
     "launches": "bigint",
     "widget_count": "bigint",
     "absorbed": "boolean",
+    "last_day": "date",
     "month": "string",
 }
 
@@ -44,13 +44,17 @@ class DailyUsageStream(StreamJob):
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, f"{folder}/daily_usage_progress")
         self._journal = Journal(spark, f"{folder}/user_days", _USER_DAYS)
-        self._daily = Table(spark, f"{folder}/daily_usage", _DAILY_USAGE, ["month"])
+        latest = greatest_per_key("widget_id", "launch_date")
+        self._daily = LayeredTable(spark, f"{folder}/daily_usage", _DAILY_USAGE, latest, ["month"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         facts = self._journal.record(activity.user_days(batch), batch_id)
         recounted = activity.daily_usage(self._journal.read_days_of(facts))
-        month = month_label("launch_date")
-        self._daily.upsert(recounted.withColumn("month", month), ["widget_id", "launch_date"])
+        touched = facts.selectExpr("widget_id AS widget", "day").distinct()
+        changed = recounted.join(
+            touched, F.expr("widget_id <=> widget AND launch_date = day"), "left_semi"
+        )
+        self._daily.add(checkpoint(changed.withColumn("month", month_label("launch_date"))))
 
     def read(self) -> DataFrame:
         """The daily table."""
@@ -62,6 +66,7 @@ class VisitStream(StreamJob):
 
     A late launch can join a visit to an earlier one. The later visit then stays in the table,
     marked ``absorbed``: a batch that is replayed after half a write still finds how far it reached.
+    A visit can only grow or be absorbed, so a batch just adds the versions that it has formed.
     """
 
     schema = WIDGET_LAUNCHES
@@ -69,7 +74,10 @@ class VisitStream(StreamJob):
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, f"{folder}/visits_progress")
         self._journal = Journal(spark, f"{folder}/user_slots", _USER_SLOTS)
-        self._visits = Table(spark, f"{folder}/visits", _VISITS, ["month"])
+        latest = greatest_per_key(*_VISIT_KEY)
+        self._visits = LayeredTable(
+            spark, f"{folder}/visits", _VISITS, latest, ["month"], sort_by=["last_day"]
+        )
         self._bounds = MonthBounds(spark, f"{folder}/visit_times", "timestamp")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -78,15 +86,19 @@ class VisitStream(StreamJob):
         outdated = checkpoint(self._visits_near(spans))
         widened = spans.union(outdated.select("user_id", "started_at", "ended_at"))
         formed = checkpoint(activity.visits(self._facts_within(widened))).withColumns(
-            {"absorbed": F.lit(False), "month": month_label(utc_date("started_at"))}
+            {
+                "absorbed": F.lit(False),
+                "last_day": utc_date("ended_at"),
+                "month": month_label(utc_date("started_at")),
+            }
         )
         absorbed = outdated.withColumn("absorbed", F.lit(True))
         self._bounds.widen(formed.select("month", "started_at", "ended_at"))
-        self._visits.upsert(upsert(absorbed, formed, _VISIT_KEY), _VISIT_KEY)
+        self._visits.add(checkpoint(upsert(absorbed, formed, _VISIT_KEY)))
 
     def read(self) -> DataFrame:
         """The visits, those still open included."""
-        return self._visits.read().where(~F.col("absorbed")).drop("absorbed", "month")
+        return self._visits.read().where(~F.col("absorbed")).drop("absorbed", "last_day", "month")
 
     def _visits_near(self, spans: DataFrame) -> DataFrame:
         """The stored visits that lie within the gap of their user's spans, or between them."""
@@ -94,8 +106,9 @@ class VisitStream(StreamJob):
         reach = spans.agg(F.unix_micros(F.min("first_at")), F.unix_micros(F.max("last_at"))).first()
         earliest, latest = (F.timestamp_micros(F.lit(micros)) for micros in reach)
         far_off = self._bounds.months_outside(earliest - gap, latest + gap)
+        months = set(self._visits.partitions()) - set(far_off)
         return (
-            self._visits.read_partitions(set(self._visits.partitions()) - set(far_off))
+            self._visits.read_partitions(months, F.col("last_day") >= utc_date(earliest - gap))
             .transform(join_summary, _extents(spans), ["user_id"])
             .where(F.col("ended_at") >= F.col("since") - gap)
             .where(F.col("started_at") <= F.col("until") + gap)
@@ -105,18 +118,17 @@ class VisitStream(StreamJob):
     def _facts_within(self, spans: DataFrame) -> DataFrame:
         """Each user's facts from the start of their first span to the end of their last."""
         return (
-            self._journal.read_months(_months(spans))
+            self._journal.read_days_of(_days(spans))
             .transform(join_summary, _extents(spans), ["user_id"])
             .where(F.col("first_at").between(F.col("since"), F.col("until")))
         )
 
 
-def _months(spans: DataFrame) -> list[str]:
-    """The months that spans reach into."""
+def _days(spans: DataFrame) -> DataFrame:
+    """Each ``day`` that spans reach into."""
     numbers = F.sequence(*(F.unix_date(utc_date(end)) for end in ("first_at", "last_at")))
-    days = spans.select(F.explode(numbers).alias("day"))
-    month = month_label(F.date_from_unix_date("day"))
-    return distinct_values(days.select(month.alias("month")), "month")
+    days = spans.select(F.explode(numbers).alias("number"))
+    return days.select(F.date_from_unix_date("number").alias("day"))
 
 
 def _extents(spans: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ import random
 from collections import defaultdict
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from pitchlake.plans.catalogue import sql_definitions
 from pitchlake.plans.usage import queries
+from pitchlake.sources.layers import TOP_LAYER_ROWS
 from pitchlake.sources.tables import Table
 from pitchlake.streaming.usage import DailyUsageStream, VisitStream
 from pitchlake.usage import activity, metrics
@@ -179,6 +181,25 @@ def test_a_late_launch_joins_visits_even_if_its_batch_dies_halfway(
     assert rows(job.read()) == [(1, midnight - 50 * minute, midnight + 75 * minute, 6, 2)]
 
 
+@pytest.mark.parametrize("stream", [DailyUsageStream, VisitStream])
+def test_a_small_batch_rewrites_nothing_of_a_large_month(spark, tmp_path, stream):
+    size = TOP_LAYER_ROWS + 1
+    moment = F.timestamp_seconds(int(NOW.timestamp()) + F.col("id") % 20 * 86_400)
+    history = spark.range(size).select("id", "id", moment).toDF(*stream.schema)
+    job = stream(spark, str(tmp_path / "inbox"), str(tmp_path))
+    job.apply(history, 0)
+    before = set(tmp_path.glob("*/month=*/**/part-*"))
+    job.apply(launches(spark, [(0, 0, NOW + TICK)]), 1)
+    after = set(tmp_path.glob("*/month=*/**/part-*"))
+
+    assert before < after
+    assert sum(pq.read_metadata(path).num_rows for path in after - before) == 2
+    assert job.read().count() == size
+    for path in tmp_path.glob("user_*/**/part-*"):
+        days = pq.ParquetFile(path).read()["day"].to_pylist()
+        assert days == sorted(days)
+
+
 @pytest.mark.parametrize("per_day", [(10, 10, 10), (27, 1, 1, 1), (1, 1, 1, 27), (29, 1), (30,)])
 def test_a_replay_runs_one_batch_per_stretch_and_delivers_nothing_twice(spark, tmp_path, per_day):
     days = [NOW + timedelta(days=n) for n in range(len(per_day))]
