@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.operators.staging import checkpoint
+from pitchlake.sources.storage import claim_output
 
 log = logging.getLogger(__name__)
 
@@ -71,8 +72,9 @@ def fit_saved_model(
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
         VectorAssembler(inputCols=names, outputCol="features"),
     ]
-    Pipeline(stages=[*preparation, *stages]).fit(train).write().overwrite().save(f"{folder}/model")
-    return PipelineModel.load(f"{folder}/model")
+    path = claim_output(train.sparkSession, f"{folder}/model")
+    Pipeline(stages=[*preparation, *stages]).fit(train).write().overwrite().save(path)
+    return PipelineModel.load(path)
 
 
 def learn_chance(examples: DataFrame, features: Sequence[str], into: str, folder: str) -> DataFrame:
@@ -105,5 +107,5 @@ def report_squared_error(scored: DataFrame, prediction: str, folder: str) -> Non
 def write_report(figures: DataFrame, folder: str) -> None:
     """Write one row of figures as JSON to ``<folder>/report``, and log it."""
     figures = checkpoint(figures)
-    figures.write.json(f"{folder}/report", mode="overwrite")
+    figures.write.json(claim_output(figures.sparkSession, f"{folder}/report"), mode="overwrite")
     log.info("%s: %s", folder, figures.first().asDict())

@@ -10,6 +10,7 @@ from pitchlake.operators.staging import materialize
 from pitchlake.plans.defaults import PITCH_MODELS_TEST_FROM as TEST_FROM
 from pitchlake.plans.defaults import SUGGESTIONS_TEST_FROM
 from pitchlake.session import scratch_folder
+from pitchlake.sources.storage import claim_output
 from pitchlake.sources.tables import load_table
 
 
@@ -57,7 +58,7 @@ def cluster_pitch_shapes(spark: SparkSession, data_dir: str, out: str | None = N
     """Group pitches into families by speed, spin and movement, and write the families' centres."""
     clustered = pitch_shapes.cluster_shapes(load_table(spark, data_dir, "pitches"))
     centres = pitch_shapes.cluster_centres(clustered)
-    centres.write.json(f"{_folder(spark, out)}/centres", mode="overwrite")
+    centres.write.json(claim_output(spark, f"{_folder(spark, out)}/centres"), mode="overwrite")
     return clustered
 
 

@@ -10,6 +10,7 @@ from pitchlake.operators.cleaning import scrub_nan
 from pitchlake.operators.joins import join_summary, without_keys
 from pitchlake.operators.staging import materialize
 from pitchlake.schemas import PITCH_KEY
+from pitchlake.sources.tables import save_table
 
 
 @dataclass(frozen=True)
@@ -26,8 +27,8 @@ class Deduplication:
 
     def write(self, folder: str) -> None:
         """Write the new tables ``pitches.parquet`` and ``set_aside.parquet`` into the folder."""
-        self.cleaned.write.parquet(f"{folder}/pitches.parquet", mode="overwrite")
-        self.set_aside.write.parquet(f"{folder}/set_aside.parquet", mode="overwrite")
+        save_table(self.cleaned, folder, "pitches")
+        save_table(self.set_aside, folder, "set_aside")
 
 
 def deduplicate_pitches(pitches: DataFrame) -> Deduplication:

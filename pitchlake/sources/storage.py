@@ -26,6 +26,23 @@ def matching_names(spark: SparkSession, glob: str) -> list[str]:
     return sorted(found.getPath().getName() for found in file_system.globStatus(pattern) or ())
 
 
+def claim_output(spark: SparkSession, path: str) -> str:
+    """Return ``path`` as the place of an output that a rerun may replace.
+
+    The first claim leaves an empty, hidden marker beside it, ahead of any write that could fail.
+    Whatever lies at a path without a marker is someone else's, and raises ``FileExistsError``.
+    """
+    file_system, location = _resolve(spark, path)
+    marker = spark._jvm.org.apache.hadoop.fs.Path(
+        location.getParent(), f".{location.getName()}.output"
+    )
+    if not file_system.exists(marker):
+        if file_system.exists(location):
+            raise FileExistsError(f"{path} is not an earlier output; choose another folder")
+        file_system.create(marker).close()
+    return path
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the running job has made itself."""
     file_system, location = _resolve(spark, path)

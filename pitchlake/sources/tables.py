@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchlake.operators.joins import upsert, without_keys
 from pitchlake.operators.staging import checkpoint, distinct_values
 from pitchlake.schemas import TABLES, Schema, ddl
-from pitchlake.sources.storage import matching_names, path_exists
+from pitchlake.sources.storage import claim_output, matching_names, path_exists
 
 # A table without partitions is kept in this single one, so that it is replaced in the same way.
 _WHOLE_TABLE = "edition"
@@ -30,8 +30,11 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def save_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Write the table ``<data_dir>/<name>.parquet`` anew, and return it as written."""
-    path = f"{data_dir}/{name}.parquet"
+    """Write the table ``<data_dir>/<name>.parquet`` anew, and return it as written.
+
+    A table that was put there in any other way is refused rather than replaced.
+    """
+    path = claim_output(rows.sparkSession, f"{data_dir}/{name}.parquet")
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

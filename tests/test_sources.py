@@ -19,9 +19,9 @@ from pitchlake.sources.database import Database, import_warehouse, read_table, s
 from pitchlake.sources.landing import LandingZone
 from pitchlake.sources.layers import LayeredTable
 from pitchlake.sources.objects import read_objects, write_objects
-from pitchlake.sources.tables import Table, load_table
+from pitchlake.sources.tables import Table, load_table, save_table
 from pitchlake.sources.warehouse import WAREHOUSE_TABLES, Warehouse
-from tests.support import at, rows, table
+from tests.support import at, data_folder, rows, table
 
 NOTES = {"k": "int", "v": "string", "part": "string"}
 
@@ -168,6 +168,18 @@ def test_replacing_a_table_with_no_rows_empties_it(spark, tmp_path):
     assert rows(stored.read()) == []
 
 
+def test_a_saved_table_replaces_its_earlier_self_and_nothing_else(spark, tmp_path):
+    folder = data_folder(tmp_path, teams=[{"team_id": "theirs"}])
+    with pytest.raises(FileExistsError):
+        save_table(table(spark, "teams"), folder, "teams")
+    assert rows(load_table(spark, folder, "teams"), "team_id") == [("theirs",)]
+
+    with pytest.raises(Exception, match="cut short"):
+        save_table(spark.range(1).selectExpr("int(raise_error('cut short')) AS id"), folder, "own")
+    for size in (2, 1):
+        assert save_table(spark.range(size), folder, "own").count() == size
+
+
 def test_small_updates_leave_the_deep_layers_alone(spark, tmp_path):
     newest = partial(keep_last, keys=["k"], order_by=["v"])
     stored = LayeredTable(spark, str(tmp_path), NOTES, newest, top_rows=2)
