@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import all_of
+from pitchlake.session import parallelism
 
 _BROADCAST_BYTES = 32 * 2**20
+_CHUNK_ROWS = 2000
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -43,6 +45,32 @@ def join_summary(
     return rows.join(summary.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def join_many_to_many(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """An inner join on a key that may be common on both sides, which are read more than once.
+
+    ``others`` is broadcast if it fits. Otherwise both sides of a key are cut into chunks, and each
+    pair of chunks is a join key of its own. Adaptive execution would not split such a key, because
+    it goes by the bytes that a task reads and not by the pairs that they make.
+    """
+    if fits_broadcast(others):
+        return rows.join(F.broadcast(others), key)
+    cell, chunks = ["_row", "_column"], F.ceil(F.count("*") / _CHUNK_ROWS)
+    heights = rows.groupBy(key).agg(chunks.alias("_row"))
+    widths = others.groupBy(key).agg(chunks.alias("_column"))
+    grids = heights.join(never_broadcast(widths), key)
+
+    def in_cells(side: DataFrame, own: str, across: str) -> DataFrame:
+        return (
+            join_summary(side, never_broadcast(grids), [key])
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
+            .withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
+            .repartition(parallelism(side.sparkSession), key, *cell)
+        )
+
+    partners = never_broadcast(in_cells(others, *reversed(cell)))
+    return in_cells(rows, *cell).join(partners, [key, *cell]).drop(*cell)
+
+
 def smallest_ids(table: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
     """The id that each natural key stands for: the smallest, where a key is stored twice."""
     return table.dropna(subset=list(keys)).groupBy(*keys).agg(F.min(id_column).alias(id_column))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchlake import views
 from pitchlake.functions.ids import fingerprint
 from pitchlake.functions.numbers import ceil_div
-from pitchlake.operators.joins import broadcast_if_small, join_summary
+from pitchlake.operators.joins import join_many_to_many, join_summary
 from pitchlake.operators.ordering import number_rows, ranges_by_block, take_ranges
 from pitchlake.operators.staging import checkpoint
 from pitchlake.search.endpoints import (
@@ -97,7 +97,7 @@ def _answer(
     wanted = ranges.select("slot", "block", "operands", "descending").distinct()
     matches = (
         rows.withColumn("block", F.explode("blocks"))
-        .join(broadcast_if_small(wanted), "block")
+        .transform(join_many_to_many, wanted, "block")
         .where(passes_filters(endpoint.filters))
     )
     return take_ranges(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import all_of
 from pitchlake.functions.text import literal_runs
-from pitchlake.operators.joins import broadcast_if_small, join_summary
+from pitchlake.operators.joins import join_many_to_many, join_summary
 from pitchlake.operators.staging import checkpoint
 from pitchlake.search.endpoints import Filter, Match
 
@@ -36,7 +36,7 @@ def match_searches(rows: DataFrame, searches: DataFrame, filters: Sequence[Filte
         .join(searches, "search_id")
     )
     return (
-        offered.join(broadcast_if_small(anchored), "term")
+        join_many_to_many(offered, anchored, "term")
         .where(passes_filters(filters))
         .drop("term", "operands")
     )
