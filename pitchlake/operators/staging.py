@@ -1,6 +1,6 @@
 """Control over where a plan is cut, and over how many tasks take its next step."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
@@ -62,13 +62,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
+def use_all_cores(scan: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, ahead of costly work per row.
 
-    A large table has enough splits and is not shuffled.
+    A large table has enough splits and is not shuffled. Work that depends on the order of its rows
+    must give ``order_by``, since a task that is run again may fetch them in another order.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    if scan.rdd.getNumPartitions() >= cores:
+        return scan
+    dealt = scan.repartition(cores)
+    return dealt.sortWithinPartitions(*order_by) if order_by else dealt
 
 
 def distinct_values(rows: DataFrame, column: str) -> list:
