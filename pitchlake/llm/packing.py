@@ -21,6 +21,8 @@ from pitchlake.llm.arrays import list_column, offsets_of
 from pitchlake.llm.tokenizing import TOKEN_TYPE, Encoder
 from pitchlake.llm.words import portions
 
+PACKING_ORDER = ("doc_id", "text")
+
 _ID_BYTES = TOKEN_TYPE.itemsize
 _ENCODE_BYTES = 4 * 2**20
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -44,6 +46,9 @@ def pack_documents(
     sequences, it cuts up the emptiest to top up the fullest; so only its last sequence is short.
     That one is padded to ``length`` with zeros, unless its length is a power of two already.
 
+    The sequences follow from the order of a task's rows. So that a lost task is recomputed exactly,
+    pass a stored table, or sort shuffled rows by ``PACKING_ORDER`` within their partitions.
+
     Returns per sequence ``sequence_id``, ``n_tokens`` without padding, ``ids`` as little-endian
     32-bit integers, and its ``pieces``; see :func:`sequence_pieces`.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitchlake.llm.decontamination import find_contamination
 from pitchlake.llm.jaccard import near_duplicate_groups
 from pitchlake.llm.language import fit_language_model
-from pitchlake.llm.packing import pack_documents, sequence_pieces
+from pitchlake.llm.packing import PACKING_ORDER, pack_documents, sequence_pieces
 from pitchlake.llm.quality import fit_quality_model
 from pitchlake.llm.substring_dedup import remove_repeated_windows
 from pitchlake.llm.suffix_dedup import remove_repeated_strings
@@ -54,7 +54,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
-    docs = use_all_cores(load(spark, data_dir, "documents"))
+    docs = use_all_cores(load(spark, data_dir, "documents"), PACKING_ORDER)
     pieces = sequence_pieces(pack_documents(docs, tokenizer or default_tokenizer()))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"

@@ -7,13 +7,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from pitchlake.llm.packing import Piece, SumOfSquaresPacker, pack_documents, sequence_pieces
-from pitchlake.llm.queries import default_tokenizer
+from pitchlake.llm.queries import default_tokenizer, packed_pieces
 from pitchlake.llm.tokenizing import Encoder
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import physical_plan, rows
@@ -85,3 +86,11 @@ def test_every_odd_row_is_packed_and_an_empty_table_gives_nothing(spark):
     packed = rows(pieces.where("start = 0"), "doc_id")
     assert Counter(packed) == Counter(row[:1] for row in ODD_ROWS)
     assert rows(pack_documents(documents(spark, []), default_tokenizer())) == []
+
+
+def test_shuffled_documents_are_packed_in_the_order_of_their_ids(spark, tmp_path):
+    doc_ids = random.Random(0).sample(range(200), 200)
+    stored = pa.table({"doc_id": doc_ids, "text": ["a"] * 200})
+    pq.write_table(stored, tmp_path / "documents.parquet")
+    placed = rows(packed_pieces(spark, str(tmp_path)), "sequence_id", "offset", "doc_id")
+    assert len(placed) == 200 and placed == sorted(placed, key=lambda row: (row[0], row[2]))
