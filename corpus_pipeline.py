@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.decontamination import find_contamination
 from pitchlake.llm.jaccard import near_duplicate_groups
-from pitchlake.llm.packing import pack_documents, sequence_pieces
+from pitchlake.llm.packing import PACKING_ORDER, pack_documents, sequence_pieces
 from pitchlake.llm.quality import fit_quality_model
 from pitchlake.llm.queries import GOOD_FROM, default_tokenizer, in_fold, load
 from pitchlake.llm.suffix_dedup import remove_repeated_strings
@@ -85,7 +85,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is a single end token, and repeated rows are packed as often as they occur.
     """
-    return sequence_pieces(pack_documents(use_all_cores(docs), default_tokenizer()))
+    return sequence_pieces(pack_documents(use_all_cores(docs, PACKING_ORDER), default_tokenizer()))
 
 
 STAGES = [
