@@ -100,10 +100,15 @@ def page_all_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.page_index(load_table(spark, data_dir, "pitches"))
 
 
-def export_pitches_json(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write and return every pitch as a JSON object."""
+def export_pitches_json(
+    spark: SparkSession, data_dir: str, out: str | None = None, compression: str = "gzip"
+) -> DataFrame:
+    """Write and return every pitch as a JSON object.
+
+    Member names fill most of each line, so files are compressed unless ``compression`` is 'none'.
+    """
     documents = exports.pitch_documents(use_all_cores(load_table(spark, data_dir, "pitches")))
-    exports.write_documents(documents, out or scratch_folder(spark, "export"), "pitch")
+    exports.write_documents(documents, out or scratch_folder(spark, "export"), "pitch", compression)
     return documents
 
 
