@@ -7,8 +7,12 @@ someone asks for; then for just those combinations of the other filters that go
 
 A first pass counts matches per criteria and day. That settles totals and date ranges, and tells
 which days hold each page. A second pass sorts those days alone.
+
+What nobody asks for is sieved out by 64-bit hashes, which can be broadcast long after the values
+cannot. A collision only lets surplus rows through: requests meet their matches on the values.
 """
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -24,10 +28,13 @@ from pitchlake.operators.ordering import ranges_by_block, take_ranges
 from pitchlake.operators.staging import distinct_values, materialize
 from pitchlake.search.endpoints import PITCH_SEARCH, PITCH_SORT_COLUMNS, Filter, pitch_ordering
 from pitchlake.search.requests import valid_requests
+from pitchlake.session import parallelism
 
 _ID_FILTERS = [rule for rule in PITCH_SEARCH.filters if rule.name.endswith("_id")]
 _OTHER_FILTERS = [rule for rule in PITCH_SEARCH.filters if not rule.name.endswith("_id")]
 
+_OFFERS_PER_TASK = 250_000
+
 
 def count_pitch_matches(requests: DataFrame, pitches: DataFrame) -> DataFrame:
     """The ``total`` of matches and the ``pages`` of each valid pitch search."""
@@ -107,15 +114,23 @@ def _masked(rows: DataFrame, filters: Sequence[Filter], bit_sets: Column, into:
     )
 
 
+def _sieved(rows: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    """The rows whose key hashes like that of some request."""
+    asked = broadcast_if_small(requests.select(F.xxhash64(key).alias("_hash")).distinct())
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    return join_summary(hashed, asked, ["_hash"], "left_semi").drop("_hash")
+
+
 def _by_ids(pitches: DataFrame, requests: DataFrame) -> DataFrame:
     in_use = constant_array(distinct_values(requests, "id_combination"), "int")
-    return _masked(pitches, _ID_FILTERS, in_use, "ids")
+    return _sieved(_masked(pitches, _ID_FILTERS, in_use, "ids"), requests, "ids")
 
 
 def _with_combinations(rows: DataFrame, requests: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose keys some request has, with the ``combinations`` that those requests use."""
+    """The rows whose keys hash like some requests', with the ``combinations`` that those use."""
     in_use = F.sort_array(F.collect_set("combination")).alias("combinations")
-    return join_summary(rows, broadcast_if_small(requests.groupBy(*keys).agg(in_use)), keys)
+    asked = broadcast_if_small(requests.groupBy(F.xxhash64(*keys).alias("_hash")).agg(in_use))
+    return join_summary(rows.withColumn("_hash", F.xxhash64(*keys)), asked, ["_hash"]).drop("_hash")
 
 
 def _by_criteria(rows: DataFrame) -> DataFrame:
@@ -128,20 +143,22 @@ def _matches_per_day(offers: DataFrame, requests: DataFrame) -> DataFrame:
 
     The ends of the requests' date ranges get a row even without a match, and so does the null day.
     """
-    asked_ids = broadcast_if_small(requests.select("ids").distinct())
+    # Few offers of one split are alike, so counting them there would hold nearly all in memory.
+    alike = ["ids", *(rule.subject for rule in _OTHER_FILTERS)]
+    tasks = max(parallelism(offers.sparkSession), math.ceil(offers.count() / _OFFERS_PER_TASK))
     ends = requests.selectExpr("criteria", "explode(array(after_day, last_day))", "0L")
     by_day = Window.partitionBy("criteria").orderBy(F.asc_nulls_last("pitch_date"))
     return (
-        join_summary(offers, asked_ids, ["ids"], "left_semi")
-        .groupBy("ids", *(rule.subject for rule in _OTHER_FILTERS))
+        offers.repartition(tasks, *alike)
+        .groupBy(*alike)
         .count()
         .transform(_with_combinations, requests, ["ids"])
         .transform(_by_criteria)
+        .transform(_sieved, requests, "criteria")
         .select("criteria", "pitch_date", "count")
         .union(ends)
         .groupBy("criteria", "pitch_date")
         .agg(F.sum("count").alias("count"))
-        .join(requests.select("criteria").distinct(), "criteria", "left_semi")
         .withColumn("before", F.sum("count").over(by_day) - F.col("count"))
     )
 

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -107,3 +108,17 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def task_counts(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block ends, has the number of tasks of each stage started in it."""
+    context = spark.sparkContext
+
+    def next_stage() -> int:
+        return context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).first()
+
+    counts, first = [], next_stage()
+    yield counts
+    stages = map(context.statusTracker().getStageInfo, range(first + 1, next_stage()))
+    counts += [stage.numTasks for stage in stages if stage]
