@@ -4,6 +4,9 @@ import json
 import uuid
 from datetime import date
 
+import pytest
+
+from pitchlake.operators import joins
 from pitchlake.search import bulk_pitches
 from tests.support import rows, table, task_counts
 
@@ -24,3 +27,15 @@ def test_more_pitches_are_counted_by_more_tasks(spark, monkeypatch):
         totals = rows(bulk_pitches.count_pitch_matches(log.coalesce(1), pitches.coalesce(1)))
     assert totals == [(0, 200, 10), (1, 1, 1)]
     assert max(stages) >= 40
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_pages_are_exact_where_filters_hash_alike(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(bulk_pitches, "_OFFERS_PER_TASK", 1)
+    # Hashes skip nulls, so the same values under other names collide.
+    seen = [{who: PLAYER, n: 1} for who in ("pitcher_id", "batter_id") for n in ("outs", "balls")]
+    pitches = table(spark, "pitches", [{**row, "pitch_number": n} for n, row in enumerate(seen)])
+    searches = {"pitcher_id": PLAYER, "outs": "1"}, {"batter_id": PLAYER, "balls": "1"}
+    pages = bulk_pitches.answer_pitch_searches(search_log(spark, *searches), pitches)
+    assert rows(pages, "request_id", "place", "pitch_number") == [(0, 1, 0), (1, 1, 3)]
