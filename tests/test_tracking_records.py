@@ -41,6 +41,14 @@ def parse_one(header, cell):
     return record["parsed"][cell_type][0], record["reason"]
 
 
+def test_long_files_are_parsed_one_by_one_and_short_ones_together():
+    long, short = pitch_text({"Notes": "x" * 2**20}, {}), pitch_text({}, {})
+    texts = [long, long, short, short, short]
+    batch = pa.record_batch({"file_kind": ["pitch"] * 5, "csv_text": texts})
+    parsed = csv_batches.parse_files([batch], {"pitch": PITCH_FILE.headers_by_type})
+    assert [part["record_number"].to_pylist() for part in parsed] == [[1, 2], [1, 2], [1, 2] * 3]
+
+
 def test_layouts_have_the_vendors_headers():
     assert (len(set(PITCH_HEADERS)), len(set(POSITIONING_HEADERS))) == (150, 28)
     assert {"PositionAt110X", "HitTrajectoryXc0", "vz0", "Top/Bottom"} < set(PITCH_HEADERS)
