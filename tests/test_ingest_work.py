@@ -1,5 +1,7 @@
 """The work that an ingest avoids. The files are made up for the tests."""
 
+from datetime import date
+
 from pitchlake.plans.tracking.queries import _deliveries
 from pitchlake.streaming.tracking import FolderStream
 from tests.support import at, rows, table, task_counts
@@ -22,3 +24,18 @@ def test_deliveries_are_cut_by_time_and_then_by_key(spark):
     landed = [(name, at(f"2024-07-0{day}"), name) for day, name in zip("122223", "fabcde")]
     deliveries = _deliveries(table(spark, "tracking_files", landed), 3)
     assert list(map(rows, deliveries)) == [sorted(landed[n : n + 2]) for n in (0, 2, 4)]
+
+
+def test_games_that_await_other_files_are_stored_in_other_parts(spark, tmp_path):
+    _, warehouse = new_league(spark, tmp_path)
+    games = [
+        {"game_id": f"g{n}", "game_date": date(2024, 6, 1), "verified": n % 4 < 2}
+        for n in range(400)
+    ]
+    pitches = [
+        {"game_id": f"g{n}", "inning": n % 4, "detected_shift": None if n % 2 else "Left"}
+        for n in range(400)
+    ]
+    warehouse.store_pitches(table(spark, "pitches", pitches), table(spark, "games", games))
+    parts = warehouse.pitches.read().groupBy("inning", "part").count()
+    assert rows(parts) == [(0, 0, 100), (1, -1, 100), (2, -2, 100), (3, -3, 100)]
