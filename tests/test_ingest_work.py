@@ -1,11 +1,14 @@
 """The work that an ingest avoids. The files are made up for the tests."""
 
+import re
 from datetime import date
 
 from pitchlake.plans.tracking.queries import _deliveries
 from pitchlake.streaming.tracking import FolderStream
-from tests.support import at, rows, table, task_counts
-from tests.tracking_files import files, key, new_league
+from pitchlake.tracking.ingest import Ingest
+from pitchlake.tracking.merge import _last_records
+from tests.support import at, physical_plan, rows, settings, table, task_counts
+from tests.tracking_files import VERIFIED, files, key, new_league, pitch_text
 
 
 def test_a_watched_folder_starts_no_task_per_file(spark, tmp_path, monkeypatch):
@@ -39,3 +42,27 @@ def test_games_that_await_other_files_are_stored_in_other_parts(spark, tmp_path)
     warehouse.store_pitches(table(spark, "pitches", pitches), table(spark, "games", games))
     parts = warehouse.pitches.read().groupBy("inning", "part").count()
     assert rows(parts) == [(0, 0, 100), (1, -1, 100), (2, -2, 100), (3, -3, 100)]
+
+
+def test_the_neighbours_of_a_corrected_game_are_not_shuffled(spark, tmp_path):
+    zone, warehouse = new_league(spark, tmp_path)
+    games = [(f"g{n}", "t-oak", "t-elm", "b-grove", False, date(2024, 6, 29), n) for n in (1, 2)]
+    warehouse.games.replace(table(spark, "games", games))
+    pitches = [{"game_id": f"g{n}", "pitch_number": 1, "rel_speed": 80.0} for n in (1, 2)]
+    warehouse.store_pitches(table(spark, "pitches", pitches), warehouse.games.read())
+    zone.put(arrivals := files(spark, {key(VERIFIED): pitch_text({"RelSpeed": "95"})}))
+    run = Ingest(zone, warehouse).start_run(arrivals)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert re.search("BroadcastHashJoin .*LeftAnti", physical_plan(run._new_parts))
+        assert rows(run._new_parts, "game_id", "rel_speed") == [("g1", 95), ("g2", 80)]
+
+
+def test_the_last_record_of_a_pitch_is_found_with_one_sort(spark):
+    schema = (
+        "game_id string, pitch_number int, game_month string, file_kind string, decision string,"
+        " arrived_at timestamp, parsed string, file_key string, player_ids array<string>"
+    )
+    versions = [("insert", at("2024-07-01"), "first"), ("update", at("2024-07-02"), "second")]
+    last = _last_records(table(spark, schema, [("g", 1, "2024-06", "pitch", *v) for v in versions]))
+    assert physical_plan(last).count("Sort [") == 1
+    assert rows(last, "game_month", "pitch.parsed") == [("2024-06", "second")]
