@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.columns import all_present, constant_array
 from pitchlake.functions.ids import fingerprint
 from pitchlake.functions.numbers import ceil_div
-from pitchlake.operators.joins import broadcast_if_small, join_summary
+from pitchlake.operators.joins import broadcast_if_small, join_summary, never_broadcast
 from pitchlake.operators.ordering import ranges_by_block, take_ranges
 from pitchlake.operators.staging import distinct_values, materialize
 from pitchlake.search.endpoints import PITCH_SEARCH, PITCH_SORT_COLUMNS, Filter, pitch_ordering
@@ -165,7 +165,8 @@ def _matches_per_day(offers: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _with_totals(requests: DataFrame, days: DataFrame) -> DataFrame:
     """Add the ``total`` of matches, and how many more its date range has ``passed_over``."""
-    through = days.selectExpr("criteria", "pitch_date", "before + count")
+    # Criteria repeat day after day, so the files are tiny beside the hash table they would make.
+    through = never_broadcast(days.selectExpr("criteria", "pitch_date", "before + count"))
     for day, matches in (("after_day", "passed_over"), ("last_day", "reached")):
         requests = join_summary(requests, through.toDF("criteria", day, matches), ["criteria", day])
     passed_over = F.when(F.isnotnull("after_day"), F.col("passed_over")).otherwise(0)

@@ -8,7 +8,7 @@ import pytest
 
 from pitchlake.operators import joins
 from pitchlake.search import bulk_pitches
-from tests.support import rows, table, task_counts
+from tests.support import physical_plan, rows, table, task_counts
 
 PLAYER = str(uuid.UUID(int=1, version=4))
 
@@ -39,3 +39,11 @@ def test_pages_are_exact_where_filters_hash_alike(spark, monkeypatch, broadcast_
     searches = {"pitcher_id": PLAYER, "outs": "1"}, {"batter_id": PLAYER, "balls": "1"}
     pages = bulk_pitches.answer_pitch_searches(search_log(spark, *searches), pitches)
     assert rows(pages, "request_id", "place", "pitch_number") == [(0, 1, 0), (1, 1, 3)]
+
+
+def test_no_task_holds_the_daily_counts_of_all_searches(spark):
+    pitches = table(spark, "pitches", [{"pitch_date": date(2024, 6, day)} for day in range(1, 31)])
+    week = {"date_range_start": "2024-06-08", "date_range_end": "2024-06-14"}
+    totals = bulk_pitches.count_pitch_matches(search_log(spark, {}, week), pitches)
+    assert "BroadcastHashJoin" not in physical_plan(totals)
+    assert rows(totals) == [(0, 30, 2), (1, 7, 1)]
