Shuffle only the games that merge_repeated_keys has to repair

Symptom: merge_repeated_keys shuffled 326 MB for 46 MB of input.
Evidence: 263 MB was every pitch, with all 170 columns, on its way to the player lookup, although only 67,473 of 507,062 pitches lie in games that may name a merged row.
Fix: Find those games from the id columns, broadcast them as a list of at most 2^20 hash buckets, and redirect only their pitches. The others go straight from the scan to the output.
Effect: at 1 GB of input CPU 836 -> 624 s, shuffle 3.50 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.17 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 274 -> 170 MB; at 6 GB of input CPU 2619 -> 2038 s, shuffle 22.14 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 7.17 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 375 -> 274 MB; with hot keys, at 1 GB of input CPU 856 -> 552 s, shuffle 3.85 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.19 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 274 -> 171 MB.

@@ -15,6 +15,9 @@ from pitchlake.sources.tables import save_table
 
 _MERGED_AWAY = "stored_id != surviving_id"
 
+# Games to repair are listed by bucket, so the list can be broadcast however many games there are.
+_GAME_BUCKETS = 2**20
+
 
 def merge_repeated_keys(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Write the five tables to ``folder`` with one team, ballpark, game and player per natural key.
@@ -39,7 +42,12 @@ def merge_repeated_keys(tables: Mapping[str, DataFrame], folder: str) -> DataFra
                 verified = table.groupBy("surviving_id").agg(F.max("verified").alias("verified"))
                 table = join_summary(table.drop("verified"), verified, ["surviving_id"])
             table = table.where(f"NOT {_MERGED_AWAY}").select(*tables[name].columns)
-        repaired[name] = save_table(_redirected(name, table, groups), folder, name)
+        if name == "pitches":
+            affected, intact = _split_pitches(table, groups)
+            table = intact.unionByName(_redirected(name, affected, groups))
+        else:
+            table = _redirected(name, table, groups)
+        repaired[name] = save_table(table, folder, name)
 
     labelled = (rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in groups.items())
     fates, references = reduce(DataFrame.union, labelled), checkpoint(_references(repaired))
@@ -64,6 +72,23 @@ def _groups(name: str, table: DataFrame) -> DataFrame:
     )
 
 
+def _split_pitches(
+    pitches: DataFrame, groups: Mapping[str, DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The pitches of the games that may name a row merged away, and those that surely do not.
+
+    Redirecting shuffles a pitch with all its columns, and the latter can be spared that.
+    """
+    bucket = F.pmod(F.hash("game_id"), F.lit(_GAME_BUCKETS))
+    ids = F.explode(F.array(*FOREIGN_KEYS["pitches"]))
+    named = pitches.select(bucket.alias("_bucket"), ids.alias("stored_id")).distinct()
+    gone = groups["games"].union(groups["players"]).where(_MERGED_AWAY).select("stored_id")
+    outdated = named.join(broadcast_if_small(gone), "stored_id", "left_semi")
+    buckets = F.broadcast(checkpoint(outdated.select("_bucket").distinct()))
+    listed = bucket == F.col("_bucket")
+    return pitches.join(buckets, listed, "left_semi"), pitches.join(buckets, listed, "left_anti")
+
+
 def _redirected(name: str, table: DataFrame, groups: Mapping[str, DataFrame]) -> DataFrame:
     """The table with each reference to a row that was merged away naming its survivor."""
     for target in dict.fromkeys(FOREIGN_KEYS[name].values()):
