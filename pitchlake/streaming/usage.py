Form the visits of stream_widget_visits in one shuffle by user and day

Symptom: stream_widget_visits shuffled 304 MB for 11 MB of launches.
Evidence: About 175 MB went into forming visits. Each batch read its own facts back from the journal twice, deduplicated and joined them both times, and then regrouped them by slot, by user and by visit.
Fix: Take the batch's facts as they are, look up only those of other batches, and form visits within each user's day. Only visits near midnight go on to be linked across days. widget_visits shares the operator and now writes a checkpoint.
Effect: at 1 GB of input CPU 595 -> 630 s, shuffle 3.14 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.46 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2045 -> 1646 s, shuffle 19.08 -> 10.31 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 2.73 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 710 -> 594 s, shuffle 2.96 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.45 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -82,10 +82,13 @@ class VisitStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         slots = activity.user_slots(batch).withColumn("day", utc_date("first_at"))
-        spans = self._journal.record(slots, batch_id).select("user_id", "first_at", "last_at")
+        facts = self._journal.record(slots, batch_id)
+        spans = facts.select("user_id", "first_at", "last_at")
         outdated = checkpoint(self._visits_near(spans))
         widened = spans.union(outdated.select("user_id", "started_at", "ended_at"))
-        formed = checkpoint(activity.visits(self._facts_within(widened))).withColumns(
+        # The batch's own facts all lie within its spans, so only the others need looking up.
+        others = self._facts_within(widened).where(F.col("batch") != batch_id).select(facts.columns)
+        formed = checkpoint(activity.visits(facts.union(others))).withColumns(
             {
                 "absorbed": F.lit(False),
                 "last_day": utc_date("ended_at"),

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.times import EPOCH, periods_since, utc_date
+from pitchlake.operators.staging import checkpoint
 
 # A longer pause than this between two launches ends a visit.
 VISIT_GAP = timedelta(minutes=30)
 
+_SLOTS_PER_DAY = timedelta(days=1) // VISIT_GAP
+
 
 def user_days(launches: DataFrame) -> DataFrame:
     """The number of ``launches`` per widget, ``day`` and user."""
@@ -52,8 +55,49 @@ def user_slots(launches: DataFrame) -> DataFrame:
 def visits(facts: DataFrame) -> DataFrame:
     """Each user's visits, with their ``launches`` and ``widget_count``, from :func:`user_slots`.
 
-    The window sees one row per slot, 48 a day at most, even for a kiosk that never stops.
+    The facts are shuffled once, by user and day. Only what comes near midnight goes any further.
     """
+    pieces = checkpoint(_visits_by_day(facts))
+    complete = pieces.where(~F.col("near_midnight")).selectExpr(
+        "user_id", "first_at AS started_at", "last_at AS ended_at", "launches", "widget_count"
+    )
+    return complete.unionByName(_visits_across_days(pieces.where("near_midnight")))
+
+
+def _visits_by_day(facts: DataFrame) -> DataFrame:
+    """The visits if each day stood alone, with the ``slot`` in which they start.
+
+    One that has a day's first or last slot is ``near_midnight``, and may be part of a longer one.
+    It keeps a row per widget, so that a widget launched on several of the days can count once.
+    """
+    slot, day_start = F.col("slot"), F.col("day_start")
+    in_order = Window.partitionBy("user_id", "day_start").orderBy("first_at")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    all_day = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    continues = F.col("first_at") <= F.max("last_at").over(before) + F.lit(VISIT_GAP)
+    first_slot = F.max("opening").over(in_order)
+    last_of_day = first_slot == F.max("opening").over(all_day)
+    day_ends_late = F.max(slot).over(all_day) == day_start + _SLOTS_PER_DAY - 1
+    near_midnight = (first_slot == day_start) | (last_of_day & day_ends_late)
+    kept_widget = F.when(F.col("near_midnight"), F.col("widget_id")).alias("widget_id")
+    return (
+        facts.withColumn("day_start", slot - F.pmod(slot, F.lit(_SLOTS_PER_DAY)))
+        .withColumn("opening", F.when(continues, None).otherwise(slot))
+        .withColumns({"slot": first_slot, "near_midnight": near_midnight})
+        .groupBy("user_id", "day_start", "slot", "near_midnight", kept_widget)
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("launches").alias("launches"),
+            # Unlike count_distinct, this builds no hash tables of all of a task's rows.
+            F.size(F.collect_set("widget_id")).cast("bigint").alias("widget_count"),
+        )
+        .drop("day_start")
+    )
+
+
+def _visits_across_days(facts: DataFrame) -> DataFrame:
+    """The window sees one row per slot, two a day at most, even for a kiosk that never stops."""
     in_order = Window.partitionBy("user_id").orderBy("slot")
     continues = F.col("first_at") <= F.lag("last_at").over(in_order) + F.lit(VISIT_GAP)
     later_slots = (

@@ -1,8 +1,10 @@
 """Usage metrics, sketches, visits and their streams."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +16,16 @@ from pitchlake.sources.layers import TOP_LAYER_ROWS
 from pitchlake.sources.tables import Table
 from pitchlake.streaming.usage import DailyUsageStream, VisitStream
 from pitchlake.usage import activity, metrics
-from tests.support import as_rows, assert_same_rows, at, physical_plan, rows, run_sql, table
+from tests.support import (
+    as_rows,
+    assert_same_rows,
+    at,
+    data_folder,
+    physical_plan,
+    rows,
+    run_sql,
+    table,
+)
 
 NOW = at("2025-03-10")
 TICK = timedelta(microseconds=1)
@@ -132,6 +143,40 @@ def test_a_gap_of_exactly_thirty_minutes_continues_a_visit(spark):
     ]
 
 
+@pytest.mark.parametrize("query", [queries.widget_visits, queries.stream_widget_visits])
+def test_visits_around_midnight_count_each_widget_once(spark, tmp_path, query):
+    gap, chance = activity.VISIT_GAP, random.Random(3)
+    offsets = [n * gap + tick * TICK for n in range(-2, 3) for tick in (-1, 0, 1)]
+    log = [
+        (chance.choice([1, 2, None]), user, midnight + offset)
+        for user in range(1, 200)
+        for midnight in (at("1969-12-31"), at("2025-02-01"))
+        for offset in chance.choices(offsets, k=3)
+    ]
+    kiosk = [(n % 5, 0, NOW + n * gap) for n in range(-60, 60)]
+    odd = [(1, None, NOW), (1, 1, None), (None, None, None)]
+    folder = data_folder(tmp_path, widget_launches=[*log, *log[::7], *kiosk, *odd])
+    expected = run_sql(folder, sql_definitions()["widget_visits"], ["widget_launches"])
+    assert_same_rows(rows(query(spark, folder)), as_rows(expected))
+
+
+def test_no_launches_make_no_visits(spark):
+    assert rows(activity.visits(activity.user_slots(launches(spark, [])))) == []
+
+
+def test_a_batch_forms_visits_by_day_and_looks_up_only_other_batches(spark, tmp_path, monkeypatch):
+    batch = launches(spark, [(1, 1, NOW)])
+    staged = Mock(wraps=type(batch).checkpoint)
+    monkeypatch.setattr(type(batch), "checkpoint", lambda frame: staged(frame))
+    VisitStream(spark, str(tmp_path / "inbox"), str(tmp_path)).apply(batch, 7)
+
+    plans = [physical_plan(call.args[0]).split("Initial Plan")[-1] for call in staged.mock_calls]
+    [forming] = [plan for plan in plans if "FileScan" in plan]
+    assert forming.count("FileScan") == 1
+    assert re.search(r"NOT \(batch#\d+L = 7\)", forming)
+    assert forming.split("Union")[0].count("Exchange") == 1
+
+
 @pytest.mark.parametrize(
     ("stream", "in_one_pass"),
     [
